@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from starloom.functions import text
 from starloom.functions.dates import date_key, dim_date
 from starloom.functions.money import to_usd
-from starloom.operators.keys import assign_surrogate_key
+from starloom.operators import keys
 from starloom.operators.lookups import enrich_left, lookup_roles, lookup_surrogate, require_calendar
 from starloom.session import run_time as default_run_time
 from starloom.sources.readers import read_table_files
@@ -78,7 +78,7 @@ def build_dim_company(company: DataFrame, run_time=None) -> DataFrame:
         # order tie-breakers for offices that share an office_id
         F.struct(*[F.col(c) for c in company.columns if c != "office_id"]).alias("_row"),
     )
-    keyed = assign_surrogate_key(cleaned, "sk_company_id", ["office_id", "nk_company_id", "_row"])
+    keyed = keys.assign_surrogate_key(cleaned, "sk_company_id", ["office_id", "nk_company_id", "_row"])
     return _stamp(keyed, run_time).select(DIM_COMPANY_COLUMNS)
 
 
@@ -92,7 +92,7 @@ def build_dim_people(people: DataFrame, run_time=None) -> DataFrame:
         text.lower_trim("affiliation_name").alias("affiliation_name"),
         F.struct(*[F.col(c) for c in people.columns if c not in ("people_id", "object_id")]).alias("_row"),
     )
-    keyed = assign_surrogate_key(cleaned, "sk_people_id", ["people_id", "nk_people_id", "_row"])
+    keyed = keys.assign_surrogate_key(cleaned, "sk_people_id", ["people_id", "nk_people_id", "_row"])
     return _stamp(keyed, run_time).select(DIM_PEOPLE_COLUMNS)
 
 
@@ -108,7 +108,7 @@ def build_dim_funds(funds: DataFrame, run_time=None) -> DataFrame:
         text.blank_to_null("source_description").alias("fund_description"),
         F.struct(*[F.col(c) for c in funds.columns if c != "fund_id"]).alias("_row"),
     )
-    keyed = assign_surrogate_key(cleaned, "sk_fund_id", ["fund_id", "_row"])
+    keyed = keys.assign_surrogate_key(cleaned, "sk_fund_id", ["fund_id", "_row"])
     return _stamp(keyed, run_time).select(DIM_FUNDS_COLUMNS)
 
 
@@ -141,7 +141,7 @@ def build_bridge_company_people(
     )
     if finished_only:
         shaped = require_calendar(shaped, calendar, ["relationship_start_at", "relationship_end_at"])
-    keyed = assign_surrogate_key(
+    keyed = keys.assign_surrogate_key(
         shaped, "sk_company_people_id", ["relationship_id", "sk_people_id", "sk_company_id", "_row"]
     )
     return _stamp(keyed, run_time).select(BRIDGE_COLUMNS)
@@ -182,7 +182,7 @@ def build_fct_investments(
          "pre_money_valuation_usd", "post_money_valuation_usd"],
     )
     shaped = enriched.withColumn("dd_investment_id", F.col("investment_id"))
-    keyed = assign_surrogate_key(
+    keyed = keys.assign_surrogate_key(
         shaped, "sk_investment_id",
         ["investment_id", "sk_fund_id", "sk_company_id", "funding_round_id", "funded_object_id",
          "investor_object_id", "funded_at", "funding_round_type", "num_of_participants", "raised_amount_usd",
@@ -205,7 +205,7 @@ def build_fct_ipos(ipos: DataFrame, dim_company: DataFrame, run_time=None) -> Da
         text.lower_trim("source_description").alias("ipo_description"),
         F.struct(*[F.col(c) for c in ipos.columns if c != "ipo_id"]).alias("_row"),
     )
-    keyed = assign_surrogate_key(shaped, "sk_ipo_id", ["ipo_id", "sk_company_id", "_row"])
+    keyed = keys.assign_surrogate_key(shaped, "sk_ipo_id", ["ipo_id", "sk_company_id", "_row"])
     return _stamp(keyed, run_time).select(FCT_IPOS_COLUMNS)
 
 
@@ -229,7 +229,7 @@ def build_fct_acquisition(acquisition: DataFrame, dim_company: DataFrame, run_ti
         text.blank_to_null("source_description").alias("acquisition_description"),
         F.struct(*[F.col(c) for c in acquisition.columns if c != "acquisition_id"]).alias("_row"),
     )
-    keyed = assign_surrogate_key(
+    keyed = keys.assign_surrogate_key(
         shaped, "sk_acquisition_id", ["acquisition_id", "sk_acquiring_company_id", "sk_acquired_company_id", "_row"]
     )
     return _stamp(keyed, run_time).select(FCT_ACQUISITION_COLUMNS)
@@ -317,3 +317,10 @@ def fct_acquisition(spark: SparkSession, source_dir: str) -> DataFrame:
     rt = default_run_time()
     dc = build_dim_company(_src(spark, source_dir, "company"), rt)
     return build_fct_acquisition(_src(spark, source_dir, "acquisition"), dc, rt)
+
+
+def assign_surrogate_key(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Investments numbered 1..N by investment_id, densely and repeatably under any partitioning."""
+    inv = _src(spark, source_dir, "investments")
+    keyed = keys.assign_surrogate_key(inv.select("investment_id"), "surrogate_key", ["investment_id"])
+    return keyed.select("investment_id", "surrogate_key")
