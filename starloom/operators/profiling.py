@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starloom.sources.local import rows_frame
+
 
 def is_missing(df: DataFrame, column: str, kind: str = "missing") -> F.Column:
     """Missing test by type: NULL; also ``''`` for strings and NaN for floating columns.
@@ -39,7 +41,7 @@ def schema_rows(spark: SparkSession, table_name: str, df: DataFrame) -> DataFram
     fields = df.schema.fields
     rows = [(table_name, i + 1, f.name, f.dataType.simpleString(), len(fields)) for i, f in enumerate(fields)]
     schema = "table_name string, position int, column_name string, data_type string, column_count int"
-    return spark.createDataFrame(rows, schema)
+    return rows_frame(spark, rows, schema)
 
 
 def column_counts(table_name: str, df: DataFrame, kind: str = "missing") -> DataFrame:

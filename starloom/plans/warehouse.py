@@ -181,7 +181,7 @@ def build_fct_investments(
         ["funded_at", "funding_round_type", "num_of_participants", "raised_amount_usd",
          "pre_money_valuation_usd", "post_money_valuation_usd"],
     )
-    shaped = enriched.withColumn("dd_investment_id", F.col("investment_id"))
+    shaped = enriched.withColumn("dd_investment_id", F.col("investment_id").cast("long"))
     keyed = keys.assign_surrogate_key(
         shaped, "sk_investment_id",
         ["investment_id", "sk_fund_id", "sk_company_id", "funding_round_id", "funded_object_id",
@@ -220,7 +220,7 @@ def build_fct_acquisition(acquisition: DataFrame, dim_company: DataFrame, run_ti
     )
     shaped = joined.select(
         "acquisition_id",
-        F.col("acquisition_id").alias("dd_acquisition_id"),
+        F.col("acquisition_id").cast("long").alias("dd_acquisition_id"),
         "sk_acquiring_company_id",
         "sk_acquired_company_id",
         to_usd("price_amount", "price_currency_code").alias("price_amount_usd"),

@@ -14,6 +14,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from starloom.sources.local import rows_frame
+
 AUDIT_SCHEMA = T.StructType(
     [
         T.StructField("id", T.StringType()),
@@ -59,7 +61,7 @@ class AuditLog:
         if not self._pending:
             return
         rows, self._pending = self._pending, []
-        self.spark.createDataFrame(rows, AUDIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
+        rows_frame(self.spark, rows, AUDIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
 
     def read(self) -> DataFrame:
         self.flush()

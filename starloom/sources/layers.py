@@ -10,12 +10,15 @@ and never a partial one. The manifest is itself an append-only table.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starloom.sources.local import rows_frame
+
 MANIFEST_SCHEMA = T.StructType(
     [
         T.StructField("table_name", T.StringType()),
@@ -58,18 +61,37 @@ class Layer:
         )
         return {r["table_name"]: r["v"].asDict() for r in latest.collect()}
 
-    def write_version(self, name: str, df: DataFrame) -> dict:
-        """Write ``df`` as a new, unpublished version of ``name``."""
-        version = dt.datetime.now().strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
+    def write_version(
+        self, name: str, df: DataFrame, partition_by: list[str] | None = None, version: str | None = None
+    ) -> dict:
+        """Write ``df`` as a new, unpublished version of ``name``.
+
+        ``version`` names the version (a unique suffix is always added, so a
+        crashed attempt never collides with a later one).
+        """
+        stamp = dt.datetime.now().strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
+        version = f"{version}~{stamp}" if version else stamp
         path = f"{self.root}/{name}/v={version}"
-        df.write.mode("errorifexists").format(self.fmt).save(path)
+        writer = df.write.mode("errorifexists").format(self.fmt)
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.save(path)
         return {"table_name": name, "version": version, "path": path, "schema_json": df.schema.json()}
 
+    def derived_version(self, base: dict, name: str, sub_path: str, schema: T.StructType, empty: bool) -> dict:
+        """A version of ``name`` that is one partition folder of an already written version."""
+        return {
+            "table_name": name,
+            "version": base["version"],
+            "path": "" if empty else f"{base['path']}/{sub_path}",
+            "schema_json": schema.json(),
+        }
+
     def publish(self, versions: list[dict], tag: str | None = None) -> None:
         """Make written versions current, all in one manifest append."""
         now = dt.datetime.now()
         rows = [(v["table_name"], v["version"], v["path"], v["schema_json"], now, tag) for v in versions]
-        self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").json(self.manifest_path)
+        rows_frame(self.spark, rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").json(self.manifest_path)
 
     def replace(self, name: str, df: DataFrame, tag: str | None = None) -> dict:
         """Write and publish one table."""
@@ -81,14 +103,40 @@ class Layer:
         cur = self.current()
         if name not in cur:
             raise KeyError(f"table {name!r} has not been published in {self.root}")
-        v = cur[name]
-        schema = T.StructType.fromJson(__import__("json").loads(v["schema_json"]))
+        return self.read_version(cur[name])
+
+    def read_version(self, v: dict) -> DataFrame:
+        """Read a written version (published or not) with its recorded schema."""
+        schema = T.StructType.fromJson(json.loads(v["schema_json"]))
+        if not v["path"]:
+            return rows_frame(self.spark, [], schema)
         return self.spark.read.schema(schema).format(self.fmt).load(v["path"])
 
+    def committed_versions(self, prefix: str) -> dict[str, str]:
+        """Committed versions whose name starts with ``prefix``: ``{table/version-prefix: path}``.
+
+        A version counts as committed when its write job left ``_SUCCESS``;
+        versions of crashed attempts have none and are ignored.
+        """
+        glob = f"{self.root}/*/*/v={prefix}*/_SUCCESS"
+        try:
+            files = self.spark.read.format("binaryFile").load(glob).select("path").collect()
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                return {}
+            raise
+        out = {}
+        for r in files:
+            folder = r["path"].rsplit("/", 1)[0]
+            table = "/".join(folder.split("/")[-3:-1])
+            version = folder.rsplit("/v=", 1)[1].split("~", 1)[0]
+            out[f"{table}@{version}"] = folder
+        return out
+
     def tables(self) -> list[str]:
         return sorted(self.current())
 
     def empty_like(self, name: str) -> DataFrame:
         """An empty frame with the columns and types of the published ``name``."""
         df = self.read(name)
-        return self.spark.createDataFrame([], df.schema)
+        return rows_frame(self.spark, [], df.schema)
