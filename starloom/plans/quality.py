@@ -349,3 +349,26 @@ def build_fund_name_dedup(funds: DataFrame) -> DataFrame:
 def fund_name_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fund names shared by more than one fund."""
     return build_fund_name_dedup(read_table_files(spark, source_dir, "funds"))
+
+
+def source_profile_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The long profile of the nine sources, also saved as one dated JSON document."""
+    from starloom.session import new_work_dir
+
+    long_profile = source_profile(spark, source_dir)
+    write_profile_json(nest_profile(long_profile), new_work_dir(spark, "profile") + "/profile.json")
+    return long_profile
+
+
+def sink_profile_json(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The profile nested per table, written as one JSON document and read back."""
+    from starloom.session import new_work_dir
+
+    path = new_work_dir(spark, "profile") + "/profile.json"
+    write_profile_json(nest_profile(source_profile(spark, source_dir)), path)
+    doc = spark.read.json(path, schema=(
+        "created_by string, checking_date string, tables map<string, struct<row_count: bigint, "
+        "column_count: int, column_types: map<string, string>, missing_pct: map<string, double>>>"))
+    return doc.select(F.explode("tables").alias("table_name", "t")).select(
+        "table_name", "t.row_count", "t.column_count", "t.column_types", "t.missing_pct"
+    )

@@ -192,3 +192,5 @@ SELECT regexp_replace({lower_trim('name')}, ' {{2,}}', ' ', 'g') AS name_key, co
        count(DISTINCT object_id) AS managers, min(fund_id) AS first_fund_id
 FROM (SELECT DISTINCT * FROM funds) WHERE name IS NOT NULL GROUP BY 1 HAVING count(DISTINCT fund_id) >= 2
 """
+
+SOURCE_PROFILE_REPORT_SQL = SOURCE_PROFILE_SQL

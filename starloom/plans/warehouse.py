@@ -64,10 +64,9 @@ def _tiebreak(df: DataFrame, first: list[str]) -> list[str]:
     return first + [c for c in df.columns if c not in first and not c.startswith("_")]
 
 
-def build_dim_company(company: DataFrame, run_time=None) -> DataFrame:
-    """One cleaned row per distinct office row, keyed by office_id order."""
-    rows = company.distinct()
-    cleaned = rows.select(
+def company_attributes(rows: DataFrame) -> DataFrame:
+    """Cleaned company attributes of office rows, keeping office_id (and ``_row`` for ordering)."""
+    return rows.select(
         "office_id",
         F.col("object_id").alias("nk_company_id"),
         text.entity_type("object_id").alias("entity_type"),
@@ -76,8 +75,13 @@ def build_dim_company(company: DataFrame, run_time=None) -> DataFrame:
         text.blank_to_null("city").alias("city"),
         text.upper_code("country_code").alias("country_code"),
         # order tie-breakers for offices that share an office_id
-        F.struct(*[F.col(c) for c in company.columns if c != "office_id"]).alias("_row"),
+        F.struct(*[F.col(c) for c in rows.columns if c != "office_id"]).alias("_row"),
     )
+
+
+def build_dim_company(company: DataFrame, run_time=None) -> DataFrame:
+    """One cleaned row per distinct office row, keyed by office_id order."""
+    cleaned = company_attributes(company.distinct())
     keyed = keys.assign_surrogate_key(cleaned, "sk_company_id", ["office_id", "nk_company_id", "_row"])
     return _stamp(keyed, run_time).select(DIM_COMPANY_COLUMNS)
 

@@ -34,3 +34,29 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
 def run_time() -> dt.datetime:
     """The run time stamped on warehouse rows: fixed once per run on the driver."""
     return dt.datetime.now().replace(microsecond=0)
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (needed by the Python data sources).
+
+    On a cluster the package normally arrives with ``--py-files``; this adds
+    it once per session otherwise.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    key = "starloom.shipped"
+    if spark.conf.get(key, "false") == "true":
+        return
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="starloom-pyfiles-")
+    target = os.path.join(folder, "starloom.zip")
+    with zipfile.ZipFile(target, "w") as zf:
+        for base, _, files in os.walk(pkg):
+            for f in files:
+                if f.endswith(".py") or f.endswith(".sql"):
+                    full = os.path.join(base, f)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    spark.sparkContext.addPyFile(target)
+    spark.conf.set(key, "true")

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import parse_date_text
 from starloom.sources.tables import FEED_END, FEED_START, SOURCES
 
-# CSV options that keep text exactly: '' stays '' (written quoted), NULL stays NULL
-# (written as nothing), outer spaces are kept, quotes double, values may span lines.
+# CSV options that keep text exactly: '' stays '' (written as a quoted ""), NULL stays
+# NULL (written as nothing), outer spaces are kept, quotes double, values may span lines.
+# On reading, an unquoted empty field is NULL; the NUL sentinel keeps a quoted "" from
+# being taken for NULL.
 CSV_EXACT_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -36,6 +38,7 @@ def _csv_options(for_write: bool) -> dict:
         opts["quoteAll"] = "false"
     else:
         opts["emptyValue"] = ""
+        opts["nullValue"] = "\u0000"
     return opts
 
 
