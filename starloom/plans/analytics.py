@@ -168,7 +168,7 @@ STAGE_PAIRS = [("angel", "series-a"), ("series-a", "series-b"), ("series-b", "se
 
 
 def build_round_type_progression(rounds: DataFrame, pairs=STAGE_PAIRS) -> DataFrame:
-    dated = rounds.where(F.col("funded_at").isNotNull())
+    dated = rounds.where(F.col("funded_at").isNotNull() & F.col("object_id").isNotNull())
     types = sorted({t for p in pairs for t in p})
     aggs = []
     for t in types:
@@ -344,10 +344,11 @@ def exact_percentiles(df: DataFrame, group_col: str, value_col: str, tiebreak: s
     out = sizes
     for name, p in percentiles.items():
         target = sizes.select(
-            group_col, (F.col("_start") + F.ceil(F.lit(p) * F.col("_n")).cast("long") - 1).alias("_pos")
+            F.col(group_col).alias("_g"), (F.col("_start") + F.ceil(F.lit(p) * F.col("_n")).cast("long") - 1).alias("_pos")
         )
         picked = target.join(ranked.select("_pos", F.col(value_col).alias(name)), "_pos").drop("_pos")
-        out = out.join(picked, group_col, "left")
+        # NULL-safe: a NULL group is a group of its own
+        out = out.join(picked, out[group_col].eqNullSafe(picked["_g"]), "left").drop("_g")
     return out
 
 

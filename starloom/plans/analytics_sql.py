@@ -187,7 +187,7 @@ SELECT person_object_id, count(DISTINCT relationship_id) AS roles,
        count(DISTINCT relationship_object_id) AS organisations,
        count(DISTINCT relationship_id) FILTER (WHERE {lower_trim('is_past')} = 'false') AS current_roles,
        min({parse_date_text('start_at')}) AS earliest_start,
-       person_object_id IN (SELECT object_id FROM people WHERE object_id IS NOT NULL) AS known_person
+       coalesce(person_object_id IN (SELECT object_id FROM people WHERE object_id IS NOT NULL), false) AS known_person
 FROM r GROUP BY person_object_id
 """
 

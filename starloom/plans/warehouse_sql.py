@@ -20,7 +20,8 @@ FROM (SELECT DISTINCT * FROM company)
 """
 
 DIM_PEOPLE_SQL = f"""
-SELECT row_number() OVER (ORDER BY people_id, object_id) AS sk_people_id,
+SELECT row_number() OVER (ORDER BY people_id, object_id, first_name NULLS FIRST, last_name NULLS FIRST,
+                          birthplace NULLS FIRST, affiliation_name NULLS FIRST) AS sk_people_id,
        object_id AS nk_people_id,
        {concat_present(' ', clean_name('first_name'), clean_name('last_name'))} AS full_name,
        {lower_trim('affiliation_name')} AS affiliation_name
@@ -38,7 +39,8 @@ FROM (SELECT DISTINCT * FROM funds)
 """
 
 _BRIDGE_ROWS = f"""
-SELECT r.relationship_id, dc.sk_company_id, dp.sk_people_id,
+SELECT r.relationship_id, dc.sk_company_id, dp.sk_people_id, r.person_object_id, r.relationship_object_id,
+       r.start_at, r.end_at, r.sequence, r.title AS raw_title, r.created_at, r.updated_at,
        trim(lower(nullif(r.title, '.'))) AS title, r.is_past,
        {date_key_text('r.start_at')} AS relationship_start_at,
        {date_key_text('r.end_at')} AS relationship_end_at
@@ -47,15 +49,22 @@ JOIN ({DIM_COMPANY_SQL}) dc ON dc.nk_company_id = r.relationship_object_id
 JOIN ({DIM_PEOPLE_SQL}) dp ON dp.nk_people_id = r.person_object_id
 """
 
+# relationship_id, then sk_people_id; then the remaining columns break ties between repeated ids
+_BRIDGE_ORDER = (
+    "relationship_id, sk_people_id, sk_company_id, person_object_id NULLS FIRST, relationship_object_id NULLS FIRST, "
+    "start_at NULLS FIRST, end_at NULLS FIRST, is_past NULLS FIRST, sequence NULLS FIRST, raw_title NULLS FIRST, "
+    "created_at NULLS FIRST, updated_at NULLS FIRST"
+)
+
 BRIDGE_COMPANY_PEOPLE_SQL = f"""
-SELECT row_number() OVER (ORDER BY relationship_id, sk_people_id, sk_company_id) AS sk_company_people_id,
+SELECT row_number() OVER (ORDER BY {_BRIDGE_ORDER}) AS sk_company_people_id,
        sk_company_id, sk_people_id, title, is_past, relationship_start_at, relationship_end_at
 FROM ({_BRIDGE_ROWS})
 WHERE {in_calendar('relationship_start_at')} AND {in_calendar('relationship_end_at')}
 """
 
 BRIDGE_COMPANY_PEOPLE_ALL_ROLES_SQL = f"""
-SELECT row_number() OVER (ORDER BY relationship_id, sk_people_id, sk_company_id) AS sk_company_people_id,
+SELECT row_number() OVER (ORDER BY {_BRIDGE_ORDER}) AS sk_company_people_id,
        sk_company_id, sk_people_id, title, is_past, relationship_start_at, relationship_end_at
 FROM ({_BRIDGE_ROWS})
 """

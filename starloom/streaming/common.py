@@ -5,9 +5,11 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starloom.sources.layers import Layer
+from starloom.sources.local import rows_frame
 from starloom.sources.readers import _csv_options
 from starloom.sources.tables import SOURCES
 
@@ -41,9 +43,10 @@ def run_available(query: StreamingQuery) -> None:
 class BatchParts:
     """Append-only tables written once per micro-batch, safe against replays.
 
-    A micro-batch writes each part to ``<root>/<part>/b<batch>-<attempt>``. A
-    replayed batch whose part already committed (``_SUCCESS``) is skipped, and
-    a crashed attempt leaves only hidden temporary files, which readers ignore.
+    A micro-batch writes each part to ``<root>/<part>/batch=<batch>-<attempt>``,
+    so a part reads as one partitioned table. A replayed batch whose part
+    already committed (``_SUCCESS``) is skipped, and a crashed attempt leaves
+    only hidden temporary files, which readers ignore.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -53,7 +56,7 @@ class BatchParts:
     def committed(self, part: str, batch_id: int) -> bool:
         try:
             return self.spark.read.format("binaryFile").load(
-                f"{self.root}/{part}/b{batch_id}-*/_SUCCESS").limit(1).count() > 0
+                f"{self.root}/{part}/batch={batch_id}-*/_SUCCESS").limit(1).count() > 0
         except Exception as exc:
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 return False
@@ -65,14 +68,17 @@ class BatchParts:
         w = df.write.mode("errorifexists").format("parquet")
         if partition_by:
             w = w.partitionBy(*partition_by)
-        w.save(f"{self.root}/{part}/b{batch_id}-{uuid.uuid4().hex[:8]}")
+        w.save(f"{self.root}/{part}/batch={batch_id}-{uuid.uuid4().hex[:8]}")
 
     def read(self, part: str, schema) -> DataFrame:
+        """The part's rows from every committed batch, with ``schema``'s columns."""
         try:
-            return self.spark.read.schema(schema).parquet(f"{self.root}/{part}/*")
+            df = self.spark.read.parquet(f"{self.root}/{part}")
+            return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
         except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return self.spark.createDataFrame([], schema)
+            msg = str(exc)
+            if "PATH_NOT_FOUND" in msg or "does not exist" in msg or "UNABLE_TO_INFER_SCHEMA" in msg:
+                return rows_frame(self.spark, [], schema)
             raise
 
 

@@ -102,8 +102,9 @@ class DailyCounts:
         rows = classify_arrivals(batch)
         on_time = rows.where(F.col("status") == "on_time").select("event_day", "milestone_code", "milestone_id")
         self.parts.write("side", batch_id, rows.where(F.col("status") != "on_time").drop("close"))
-        self.parts.write("seen", batch_id, on_time.distinct().withColumn("event_month", _month("event_day")),
-                         partition_by=["event_month"])
+        if on_time.limit(1).count() > 0:  # an empty partitioned write would leave an unpartitioned file
+            self.parts.write("seen", batch_id, on_time.distinct().withColumn("event_month", _month("event_day")),
+                             partition_by=["event_month"])
         self.parts.write("clock", batch_id, rows.agg(F.max("arrival").cast("timestamp_ntz").alias("clock")))
         self.emit(batch_id, touched=on_time.select("event_day").distinct())
 
@@ -137,7 +138,8 @@ class DailyCounts:
         return c.join(latest, ["event_day", "_seq"]).select("event_day", "milestone_code", "milestones")
 
     def side(self) -> DataFrame:
-        return self.parts.spark.read.parquet(f"{self.parts.root}/side/*")
+        """Late and unreadable rows, with their status."""
+        return self.parts.spark.read.parquet(f"{self.parts.root}/side").drop("batch")
 
 
 def stream_daily_counts(stream: DataFrame, state: DailyCounts, checkpoint: str, available_now: bool = True):

@@ -7,8 +7,13 @@ from pyspark.sql import SparkSession
 from tests.oracle import data_dir
 
 
+REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+
+
 @pytest.fixture(scope="session")
 def spark():
+    # Python workers (data sources, grouped pandas functions) import the package from here
+    os.environ["PYTHONPATH"] = REPO + os.pathsep + os.environ.get("PYTHONPATH", "")
     s = (
         SparkSession.builder.master("local[*]")
         .appName("starloom-tests")
@@ -35,6 +40,11 @@ def sf0001():
     return data_dir("sf0.001")
 
 
+@pytest.fixture(scope="session")
+def odd():
+    return data_dir("odd")
+
+
 @pytest.fixture()
 def workdir():
     return tempfile.mkdtemp(prefix="starloom-test-")

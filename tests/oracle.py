@@ -16,6 +16,7 @@ SOURCE_TABLES = [
 
 
 def data_dir(sf: str) -> str:
+    """A table folder under $TEST_DATA_DIR (sf0.001, sf0.01, sf0.1 or odd)."""
     return os.path.join(os.environ["TEST_DATA_DIR"], sf)
 
 
