@@ -167,7 +167,7 @@ def stage_table(
     obs = Observation(f"stage-{name}")
     out = out.observe(obs, *_outcome_metrics())
     v = layer.write_version(f"outcome/{name}", out, partition_by=["_outcome"], version=version)
-    return _stage_result(name, layer, v, obs.get)
+    return _stage_result(name, layer, v, obs.get, version)
 
 
 def _outcome_metrics():
@@ -179,7 +179,7 @@ def _outcome_metrics():
     ]
 
 
-def _stage_result(name: str, layer: Layer, v: dict, c: dict) -> dict:
+def _stage_result(name: str, layer: Layer, v: dict, c: dict, step_version: str | None = None) -> dict:
     spec = SOURCES[name]
     written = layer.read_version(v)
     staged_cols = [n for n, _ in spec.staging_columns]
@@ -191,6 +191,7 @@ def _stage_result(name: str, layer: Layer, v: dict, c: dict) -> dict:
     )
     source_rows = int(c["copies"])
     return {
+        "step_version": step_version or v["version"],
         "outcome": v,
         "staged": sv,
         "quarantine": qv,
@@ -206,7 +207,7 @@ def _resume_stage(name: str, layer: Layer, path: str, version: str) -> dict:
     v = {"table_name": f"outcome/{name}", "version": version, "path": path,
          "schema_json": layer.spark.read.parquet(path).schema.json()}
     c = layer.read_version(v).agg(*_outcome_metrics()).first().asDict()
-    return _stage_result(name, layer, v, c)
+    return _stage_result(name, layer, v, c, version)
 
 
 def _step_version(run_id: str, *parts) -> str:
@@ -235,9 +236,15 @@ def run_staging(
     for name in LOAD_ORDER:
         spec = SOURCES[name]
         step = f"stage:{name}"
-        extract = sources.read(spark, name)
+        try:
+            extract = sources.read(spark, name)
+        except Exception as exc:
+            store.audit.record("sources", "extraction", "failed", spec.source_label, spec.file_name,
+                               f"{type(exc).__name__}: {exc}"[:2000])
+            store.audit.flush()
+            raise
         version = _step_version(run_id, step, _fingerprint(extract),
-                                {p: results[p]["outcome"]["version"] for p in _parents(name)})
+                                {p: results[p]["step_version"] for p in _parents(name)})
         found = done.get(f"outcome/{name}@{version}")
         if found:
             results[name] = _resume_stage(name, store.tables, found, version)
@@ -313,14 +320,14 @@ def run_warehouse(
     }
     for name in DIMENSIONS + DEPENDENT_TABLES:
         step = f"build:{name}"
-        versions = [staged[i]["staged"]["version"] if i in staged else results[i]["version"]["version"]
-                    for i in inputs[name]]
+        versions = [staged[i].get("step_version", staged[i]["staged"]["version"]) if i in staged
+                    else results[i]["step_version"] for i in inputs[name]]
         version = _step_version(run_id, step, versions)
         found = done.get(f"warehouse/{name}@{version}")
         if found:
             v = {"table_name": f"warehouse/{name}", "version": version, "path": found,
                  "schema_json": spark.read.parquet(found).schema.json()}
-            results[name] = {"version": v, "rows": store.tables.read_version(v).count()}
+            results[name] = {"version": v, "rows": store.tables.read_version(v).count(), "step_version": version}
         else:
             with store.audit.step("warehouse", "transform", "staging", name):
                 table = builders(name)()
@@ -328,7 +335,7 @@ def run_warehouse(
                 obs = Observation(f"load-{name}")
                 v = store.tables.write_version(
                     f"warehouse/{name}", table.observe(obs, F.count(F.lit(1)).alias("rows")), version=version)
-            results[name] = {"version": v, "rows": int(obs.get["rows"])}
+            results[name] = {"version": v, "rows": int(obs.get["rows"]), "step_version": version}
         if name in DIMENSIONS:
             dims[name] = store.tables.read_version(results[name]["version"])
         if stop_after == step:

@@ -113,21 +113,27 @@ class Layer:
         return self.spark.read.schema(schema).format(self.fmt).load(v["path"])
 
     def committed_versions(self, prefix: str) -> dict[str, str]:
-        """Committed versions whose name starts with ``prefix``: ``{table/version-prefix: path}``.
+        """Committed versions whose name starts with ``prefix``: ``{table@version-name: path}``.
 
-        A version counts as committed when its write job left ``_SUCCESS``;
-        versions of crashed attempts have none and are ignored.
+        Candidate version folders are found from their visible data files; a
+        folder counts as committed only when its write job left ``_SUCCESS``
+        (read by explicit path, since listings skip such files). Versions of
+        crashed attempts are ignored.
         """
-        glob = f"{self.root}/*/*/v={prefix}*/_SUCCESS"
         try:
-            files = self.spark.read.format("binaryFile").load(glob).select("path").collect()
+            files = (self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+                     .load(f"{self.root}/*/*/v={prefix}*").select("path").collect())
         except Exception as exc:
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 return {}
             raise
+        folders = {r["path"].split("/v=", 1)[0] + "/v=" + r["path"].split("/v=", 1)[1].split("/", 1)[0] for r in files}
         out = {}
-        for r in files:
-            folder = r["path"].rsplit("/", 1)[0]
+        for folder in sorted(folders):
+            try:
+                self.spark.read.text(f"{folder}/_SUCCESS").count()
+            except Exception:
+                continue
             table = "/".join(folder.split("/")[-3:-1])
             version = folder.rsplit("/v=", 1)[1].split("~", 1)[0]
             out[f"{table}@{version}"] = folder
