@@ -58,8 +58,8 @@ def co_membership_pagerank(
     node: str,
     group: str,
     damping: float = 0.85,
-    tol: float = 1e-9,
-    max_iterations: int = 200,
+    rel_tol: float = 5e-5,
+    max_iterations: int = 500,
 ) -> DataFrame:
     """PageRank on the weighted co-membership graph, computed on memberships only.
 
@@ -70,44 +70,56 @@ def co_membership_pagerank(
         sum_u s(u) w(u, v) / W(u) = sum_{r in R(v)} S(r) - |R(v)| * s(v) / W(v)
 
     where S(r) = sum_{u in r} s(u) / W(u). So one iteration is a sum per group
-    and a sum per node. Nodes with W = 0 spread their score evenly. Iterates
-    until the L1 change is below ``tol``. Returns (node, score).
+    and a sum per node. Nodes with W = 0 spread their score evenly. The walk
+    starts from the weighted-degree distribution, which is close to the fixed
+    point, and iterates until no score changes by more than ``rel_tol`` of
+    itself; the remaining error is then within about damping / (1 - damping)
+    times that. Each iteration's per-node scores are fixed with a reliable
+    checkpoint, which keeps the plan from growing. Returns (node, score).
     """
+    spark = members.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     nodes = members.select(node).where(F.col(node).isNotNull()).distinct()
     m = members.where(F.col(node).isNotNull() & F.col(group).isNotNull()).select(node, group).distinct()
     sizes = m.groupBy(group).agg(F.count(F.lit(1)).alias("_size"))
-    m = _cut(m.join(sizes, group))
-    deg = m.groupBy(node).agg(
-        F.count(F.lit(1)).alias("_groups"), F.sum(F.col("_size") - 1).alias("_w")
-    )
-    info = _cut(nodes.join(deg, node, "left").select(
+    m = m.join(sizes, group).where(F.col("_size") > 1).select(node, group)
+    # the static memberships, laid out once by group and once by node, so each iteration
+    # shuffles only its two sums
+    m_by_group = _cut(m.repartition(parts, group))
+    deg = m.groupBy(node).agg(F.count(F.lit(1)).alias("_groups"))
+    w = m.join(sizes, group).groupBy(node).agg(F.sum(F.col("_size") - 1).alias("_w"))
+    info = _cut(nodes.join(deg, node, "left").join(w, node, "left").select(
         node, F.coalesce("_groups", F.lit(0)).alias("_groups"), F.coalesce("_w", F.lit(0)).cast("double").alias("_w")
-    ))
+    ).repartition(parts, node))
     n = info.count()
     if n == 0:
         return info.select(node, F.lit(None).cast("double").alias("score"))
-    scores = info.select(node, "_groups", "_w", F.lit(1.0 / n).alias("score"))
-    for i in range(max_iterations):
+    total_w = info.agg(F.sum("_w")).first()[0] or 0.0
+    start = F.lit((1 - damping) / n) + (
+        F.lit(damping) * F.col("_w") / F.lit(total_w) if total_w > 0 else F.lit(damping / n))
+    scores = _cut(info.select(node, "_groups", "_w", start.alias("score")))
+    # mass of nodes without co-members, spread evenly; computed with each convergence check
+    dangling = scores.agg(F.coalesce(F.sum(F.when(F.col("_w") == 0, F.col("score"))), F.lit(0.0))).first()[0]
+    for _ in range(max_iterations):
         share = F.when(F.col("_w") > 0, F.col("score") / F.col("_w")).otherwise(F.lit(0.0))
-        dangling = scores.agg(F.coalesce(F.sum(F.when(F.col("_w") == 0, F.col("score"))), F.lit(0.0)).alias("_d"))
-        per_group = m.join(scores.select(node, share.alias("_s")), node).groupBy(group).agg(F.sum("_s").alias("_S"))
-        inflow = m.join(per_group, group).groupBy(node).agg(F.sum("_S").alias("_in"))
-        new = (
-            scores.join(inflow, node, "left")
-            .withColumn("_one", F.lit(1))
-            .join(F.broadcast(dangling.withColumn("_one", F.lit(1))), "_one")
-            .select(
-                node, "_groups", "_w",
-                (F.lit((1 - damping) / n) + F.lit(damping) * (
-                    F.coalesce(F.col("_in"), F.lit(0.0)) - F.col("_groups") * share + F.col("_d") / F.lit(n)
-                )).alias("score"),
-                F.col("score").alias("_old"),
-            )
+        shares = scores.where(F.col("_w") > 0).select(node, share.alias("_s"))
+        per_group = m_by_group.join(shares, node).groupBy(group).agg(F.sum("_s").alias("_S"))
+        inflow = m_by_group.join(per_group, group).groupBy(node).agg(F.sum("_S").alias("_in"))
+        new = scores.join(inflow, node, "left").select(
+            node, "_groups", "_w",
+            (F.lit((1 - damping) / n) + F.lit(damping) * (
+                F.coalesce(F.col("_in"), F.lit(0.0)) - F.col("_groups") * share + F.lit(dangling / n)
+            )).alias("score"),
+            F.col("score").alias("_old"),
         )
         new = _cut(new)
-        delta = new.agg(F.sum(F.abs(F.col("score") - F.col("_old")))).first()[0]
+        stats = new.agg(
+            F.max(F.abs(F.col("score") - F.col("_old")) / F.col("score")).alias("change"),
+            F.coalesce(F.sum(F.when(F.col("_w") == 0, F.col("score"))), F.lit(0.0)).alias("dangling"),
+        ).first()
+        dangling = stats["dangling"]
         scores = new.drop("_old")
-        if delta is not None and delta < tol:
+        if stats["change"] is not None and stats["change"] < rel_tol:
             break
     return scores.select(node, "score")
 

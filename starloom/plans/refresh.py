@@ -22,6 +22,7 @@ import hashlib
 import json
 from dataclasses import dataclass
 from functools import reduce
+from concurrent.futures import ThreadPoolExecutor
 from typing import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -215,6 +216,30 @@ def _step_version(run_id: str, *parts) -> str:
     return f"{run_id}.{fp}"
 
 
+def _waves(names: list[str], deps) -> list[list[str]]:
+    """Group names into waves whose members depend only on earlier waves."""
+    done: list[str] = []
+    waves = []
+    left = list(names)
+    while left:
+        wave = [n for n in left if all(d in done for d in deps(n))]
+        if not wave:
+            raise ValueError(f"circular dependencies among {left}")
+        waves.append(wave)
+        done += wave
+        left = [n for n in left if n not in wave]
+    return waves
+
+
+def _run_wave(fn, names: list[str], threads: int) -> dict:
+    """Run ``fn(name)`` for independent names as concurrent Spark jobs; re-raise the first failure."""
+    if threads <= 1 or len(names) == 1:
+        return {n: fn(n) for n in names}
+    with ThreadPoolExecutor(max_workers=min(threads, len(names))) as pool:
+        futures = {n: pool.submit(fn, n) for n in names}
+        return {n: f.result() for n, f in futures.items()}
+
+
 def run_staging(
     spark: SparkSession,
     sources: SourceSet,
@@ -222,18 +247,22 @@ def run_staging(
     run_id: str,
     run_time: dt.datetime,
     stop_after: str | None = None,
+    resume: bool = True,
+    threads: int = 4,
 ) -> dict[str, dict]:
-    """Stage every source, parents first; returns each table's step result.
+    """Stage every source, parents before children; returns each table's step result.
 
+    Tables without a reference between them are staged as concurrent jobs.
     A step's version name is derived from the run id and the step's inputs
     (the extract's files and the parent versions). A committed version with
     that name means the step already finished in an earlier attempt of this
     run, so it is reused instead of repeated.
     """
-    done = store.tables.committed_versions(f"{run_id}.")
+    done = store.tables.committed_versions(f"{run_id}.") if resume else {}
     results: dict[str, dict] = {}
     staged_frames: dict[str, DataFrame] = {}
-    for name in LOAD_ORDER:
+
+    def stage(name: str) -> dict:
         spec = SOURCES[name]
         step = f"stage:{name}"
         try:
@@ -247,18 +276,23 @@ def run_staging(
                                 {p: results[p]["step_version"] for p in _parents(name)})
         found = done.get(f"outcome/{name}@{version}")
         if found:
-            results[name] = _resume_stage(name, store.tables, found, version)
-        else:
-            with store.audit.step("sources", "extraction", spec.source_label, spec.file_name):
-                extract.schema  # binds the extract; its rows are read once, by the load
-            with store.audit.step("staging", "load", spec.source_label, name):
-                results[name] = stage_table(spark, name, extract, staged_frames, run_time, store.tables, version)
-        staged_frames[name] = store.tables.read_version(results[name]["staged"])
-        if stop_after == step:
-            store.audit.flush()
-            raise RunStopped(step)
+            return _resume_stage(name, store.tables, found, version)
+        with store.audit.step("sources", "extraction", spec.source_label, spec.file_name):
+            extract.schema  # binds the extract; its rows are read once, by the load
+        with store.audit.step("staging", "load", spec.source_label, name):
+            return stage_table(spark, name, extract, dict(staged_frames), run_time, store.tables, version)
+
+    for wave in _waves(LOAD_ORDER, _parents):
+        if stop_after and stop_after.startswith("stage:") and stop_after[6:] in wave:
+            wave = wave[: wave.index(stop_after[6:]) + 1]
+        results.update(_run_wave(stage, wave, threads))
+        for name in wave:
+            staged_frames[name] = store.tables.read_version(results[name]["staged"])
+            if stop_after == f"stage:{name}":
+                store.audit.flush()
+                raise RunStopped(stop_after)
     store.audit.flush()
-    return results
+    return {n: results[n] for n in LOAD_ORDER}
 
 
 def _parents(name: str) -> list[str]:
@@ -280,13 +314,15 @@ def run_warehouse(
     run_id: str,
     run_time: dt.datetime,
     stop_after: str | None = None,
+    resume: bool = True,
+    threads: int = 4,
 ) -> dict[str, dict]:
     """Build the seven tables from staged versions; dimensions first, then bridge and facts.
 
     The bridge and facts look up the dimension versions written in this run,
     read back from storage, so their keys are always this run's keys.
     """
-    done = store.tables.committed_versions(f"{run_id}.")
+    done = store.tables.committed_versions(f"{run_id}.") if resume else {}
     frames = {}
     for name in LOAD_ORDER:
         with store.audit.step("staging", "extraction", "staging_db", name):
@@ -318,7 +354,7 @@ def run_warehouse(
         "fct_investments": ["investments", "funding_rounds", "dim_company", "dim_funds"],
         "fct_ipos": ["ipos", "dim_company"], "fct_acquisition": ["acquisition", "dim_company"],
     }
-    for name in DIMENSIONS + DEPENDENT_TABLES:
+    def build(name: str) -> dict:
         step = f"build:{name}"
         versions = [staged[i].get("step_version", staged[i]["staged"]["version"]) if i in staged
                     else results[i]["step_version"] for i in inputs[name]]
@@ -327,20 +363,25 @@ def run_warehouse(
         if found:
             v = {"table_name": f"warehouse/{name}", "version": version, "path": found,
                  "schema_json": spark.read.parquet(found).schema.json()}
-            results[name] = {"version": v, "rows": store.tables.read_version(v).count(), "step_version": version}
-        else:
-            with store.audit.step("warehouse", "transform", "staging", name):
-                table = builders(name)()
-            with store.audit.step("warehouse", "load", "staging_db", name):
-                obs = Observation(f"load-{name}")
-                v = store.tables.write_version(
-                    f"warehouse/{name}", table.observe(obs, F.count(F.lit(1)).alias("rows")), version=version)
-            results[name] = {"version": v, "rows": int(obs.get["rows"]), "step_version": version}
-        if name in DIMENSIONS:
-            dims[name] = store.tables.read_version(results[name]["version"])
-        if stop_after == step:
-            store.audit.flush()
-            raise RunStopped(step)
+            return {"version": v, "rows": store.tables.read_version(v).count(), "step_version": version}
+        with store.audit.step("warehouse", "transform", "staging", name):
+            table = builders(name)()
+        with store.audit.step("warehouse", "load", "staging_db", name):
+            obs = Observation(f"load-{name}")
+            v = store.tables.write_version(
+                f"warehouse/{name}", table.observe(obs, F.count(F.lit(1)).alias("rows")), version=version)
+        return {"version": v, "rows": int(obs.get["rows"]), "step_version": version}
+
+    for wave in (DIMENSIONS, DEPENDENT_TABLES):
+        if stop_after and stop_after.startswith("build:") and stop_after[6:] in wave:
+            wave = wave[: wave.index(stop_after[6:]) + 1]
+        results.update(_run_wave(build, wave, threads))
+        for name in wave:
+            if name in DIMENSIONS:
+                dims[name] = store.tables.read_version(results[name]["version"])
+            if stop_after == f"build:{name}":
+                store.audit.flush()
+                raise RunStopped(stop_after)
     store.audit.flush()
     return results
 
@@ -370,11 +411,12 @@ def full_refresh(
     a stopped run resumes it: finished steps whose inputs are unchanged are
     reused, not repeated. Returns (layer, table_name, row_count).
     """
+    resume = run_id is not None
     run_id = run_id or dt.datetime.now().strftime("run-%Y%m%dT%H%M%S%f")
     run_time = run_time or default_run_time()
     try:
-        staged = run_staging(spark, sources, store, run_id, run_time, stop_after)
-        built = run_warehouse(spark, staged, store, run_id, run_time, stop_after)
+        staged = run_staging(spark, sources, store, run_id, run_time, stop_after, resume)
+        built = run_warehouse(spark, staged, store, run_id, run_time, stop_after, resume)
         versions = [staged[n][k] for n in LOAD_ORDER for k in ("staged", "quarantine")]
         versions += [built[n]["version"] for n in DIMENSIONS + DEPENDENT_TABLES]
         store.tables.publish(versions, tag=run_id)
@@ -391,8 +433,9 @@ def staging_refresh(
 
     Returns (table_name, source_rows, repeat_rows, quarantined_rows, staged_rows).
     """
+    resume = run_id is not None
     run_id = run_id or dt.datetime.now().strftime("stage-%Y%m%dT%H%M%S%f")
-    staged = run_staging(spark, sources, store, run_id, run_time or default_run_time())
+    staged = run_staging(spark, sources, store, run_id, run_time or default_run_time(), resume=resume)
     store.tables.publish([staged[n][k] for n in LOAD_ORDER for k in ("staged", "quarantine")], tag=run_id)
     rows = [(n, staged[n]["source_rows"], staged[n]["repeat_rows"], staged[n]["quarantined_rows"], staged[n]["staged_rows"])
             for n in LOAD_ORDER]
@@ -405,10 +448,11 @@ def warehouse_refresh(
     spark: SparkSession, store: WarehouseStore, run_id: str | None = None, run_time: dt.datetime | None = None
 ) -> DataFrame:
     """Rebuild and publish the seven warehouse tables from the published staging layer."""
+    resume = run_id is not None
     run_id = run_id or dt.datetime.now().strftime("build-%Y%m%dT%H%M%S%f")
     cur = store.published()
     staged = {n: {"staged": cur[f"staging/{n}"]} for n in LOAD_ORDER}
-    built = run_warehouse(spark, staged, store, run_id, run_time or default_run_time())
+    built = run_warehouse(spark, staged, store, run_id, run_time or default_run_time(), resume=resume)
     store.tables.publish([built[n]["version"] for n in DIMENSIONS + DEPENDENT_TABLES], tag=run_id)
     return rows_frame(spark, [(n, built[n]["rows"]) for n in DIMENSIONS + DEPENDENT_TABLES],
                                  "table_name string, row_count bigint")

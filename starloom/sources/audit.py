@@ -8,6 +8,7 @@ than one per step. The log is never rewritten.
 from __future__ import annotations
 
 import datetime as dt
+import threading
 import uuid
 from contextlib import contextmanager
 
@@ -38,12 +39,14 @@ class AuditLog:
         self.spark = spark
         self.path = path
         self._pending: list[tuple] = []
+        self._lock = threading.Lock()
 
     def record(self, step, process, status, source, table_name, error_msg=None, started=None):
         now = dt.datetime.now()
-        self._pending.append(
-            (str(uuid.uuid4()), step, process, status, source, table_name, error_msg, started or now, now)
-        )
+        with self._lock:
+            self._pending.append(
+                (str(uuid.uuid4()), step, process, status, source, table_name, error_msg, started or now, now)
+            )
 
     @contextmanager
     def step(self, step, process, source, table_name):
@@ -58,9 +61,10 @@ class AuditLog:
         self.record(step, process, "success", source, table_name, None, started)
 
     def flush(self) -> None:
-        if not self._pending:
-            return
-        rows, self._pending = self._pending, []
+        with self._lock:
+            if not self._pending:
+                return
+            rows, self._pending = self._pending, []
         rows_frame(self.spark, rows, AUDIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
 
     def read(self) -> DataFrame:

@@ -66,11 +66,13 @@ def test_pagerank_matches_pairwise_definition(spark):
     rnd = random.Random(11)
     pairs = list({(f"n{rnd.randrange(25)}", f"g{rnd.randrange(30)}") for _ in range(120)}) + [("iso", "gx")]
     df = spark.createDataFrame(pairs, "node string, grp string")
-    got = {r["node"]: r["score"] for r in co_membership_pagerank(df, "node", "grp").collect()}
     ref = brute_pagerank(pairs)
-    assert set(got) == set(ref)
-    assert max(abs(got[k] - v) / v for k, v in ref.items()) < 1e-6
-    assert abs(sum(got.values()) - 1) < 1e-9
+    tight = {r["node"]: r["score"] for r in co_membership_pagerank(df, "node", "grp", rel_tol=1e-10).collect()}
+    assert set(tight) == set(ref)
+    assert max(abs(tight[k] - v) / v for k, v in ref.items()) < 1e-6
+    assert abs(sum(tight.values()) - 1) < 1e-9
+    default = {r["node"]: r["score"] for r in co_membership_pagerank(df, "node", "grp").collect()}
+    assert max(abs(default[k] - v) / v for k, v in ref.items()) < 1e-3
 
 
 def test_functional_roots_with_chains_and_cycles(spark):
