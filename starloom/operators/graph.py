@@ -174,3 +174,24 @@ def functional_roots(parents: DataFrame, node: str, parent: str) -> DataFrame:
     return edges.join(step.select(F.col("v").alias(parent), F.col("dist").alias("_pd")), parent).join(
         root.select(F.col("v").alias(node), "root"), node
     ).select(node, "root", (F.col("_pd") + 1).cast("int").alias("depth"))
+
+
+def salted_self_pairs(members: DataFrame, group: str, item: str, hot_size: int = 2000) -> DataFrame:
+    """Ordered pairs (item_a < item_b) of items sharing a group, as (group, item_a, item_b).
+
+    A group of k items has k*(k-1)/2 pairs. Groups larger than ``hot_size`` are
+    salted: the left side is split into ceil(k / hot_size) buckets by a hash
+    of the item and the right side is copied once per bucket, so each task
+    produces at most about hot_size * k pairs of a hot group instead of all of
+    them. Smaller groups use a plain equi-join.
+    """
+    m = members.select(group, item).where(F.col(group).isNotNull() & F.col(item).isNotNull()).distinct()
+    sizes = m.groupBy(group).agg(F.count(F.lit(1)).alias("_k"))
+    salts = sizes.select(group, F.greatest(F.lit(1), F.ceil(F.col("_k") / F.lit(hot_size))).cast("int").alias("_s"))
+    ms = m.join(salts, group)
+    left = ms.select(group, F.col(item).alias("_a"),
+                     F.pmod(F.xxhash64(F.col(item)), F.col("_s")).cast("int").alias("_salt"))
+    right = ms.select(group, F.col(item).alias("_b"),
+                      F.explode(F.sequence(F.lit(0), F.col("_s") - 1)).alias("_salt"))
+    return left.join(right, [group, "_salt"]).where(F.col("_a") < F.col("_b")).select(
+        group, F.col("_a").alias(f"{item}_a"), F.col("_b").alias(f"{item}_b"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import parse_date_text
 from starloom.functions.money import to_usd
 from starloom.functions.text import lower_trim, upper_code
+from starloom.operators.graph import salted_self_pairs
 from starloom.operators.keys import assign_surrogate_key
 from starloom.operators.ordered import ordered_running
 from starloom.sources.readers import read_table_files
@@ -89,9 +90,10 @@ def build_co_investor_pairs(investments: DataFrame, min_shared: int = 3) -> Data
     round_company = investments.select("funding_round_id", "funded_object_id").where(
         F.col("funding_round_id").isNotNull()
     ).distinct()
-    a = m.select("funding_round_id", F.col("investor_object_id").alias("investor_a"))
-    b = m.select("funding_round_id", F.col("investor_object_id").alias("investor_b"))
-    pairs = a.join(b, "funding_round_id").where(F.col("investor_a") < F.col("investor_b"))
+    # pairs inside a round come from a salted self-join, so a very large round is split over tasks
+    pairs = salted_self_pairs(m, "funding_round_id", "investor_object_id").select(
+        "funding_round_id", F.col("investor_object_id_a").alias("investor_a"),
+        F.col("investor_object_id_b").alias("investor_b"))
     shared = pairs.groupBy("investor_a", "investor_b").agg(F.count(F.lit(1)).alias("shared_rounds")).where(
         F.col("shared_rounds") >= min_shared
     )
@@ -489,12 +491,11 @@ def build_board_interlocks(relationships: DataFrame, min_shared: int = 2) -> Dat
     m = current.join(orgs.select("relationship_object_id"), "relationship_object_id", "left_semi").join(
         persons.select("person_object_id"), "person_object_id", "left_semi"
     )
-    a = m.select("person_object_id", F.col("relationship_object_id").alias("org_a"))
-    b = m.select("person_object_id", F.col("relationship_object_id").alias("org_b"))
+    pairs = salted_self_pairs(m, "person_object_id", "relationship_object_id").select(
+        "person_object_id", F.col("relationship_object_id_a").alias("org_a"),
+        F.col("relationship_object_id_b").alias("org_b"))
     return (
-        a.join(b, "person_object_id")
-        .where(F.col("org_a") < F.col("org_b"))
-        .groupBy("org_a", "org_b")
+        pairs.groupBy("org_a", "org_b")
         .agg(F.count(F.lit(1)).alias("shared_people"))
         .where(F.col("shared_people") >= min_shared)
     )

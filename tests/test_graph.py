@@ -100,3 +100,19 @@ def test_ownership_uses_latest_dated_non_self_acquisition(spark):
     got = {r["object_id"]: (r["root_object_id"], r["depth"]) for r in build_ownership_roots(df).collect()}
     assert got == {"c1": ("g", 2), "p3": ("g", 1)}
 
+
+
+def test_salted_pairs_equal_plain_pairs(spark):
+    from itertools import combinations
+
+    from starloom.operators.graph import salted_self_pairs
+    rows = [("hot", f"m{i:03d}") for i in range(40)] + [("small", "a"), ("small", "b"), ("one", "z")]
+    rows += [("hot", "m001"), (None, "q")]  # a repeated membership and a NULL group
+    df = spark.createDataFrame(rows, "g string, it string")
+    got = sorted(tuple(r) for r in salted_self_pairs(df, "g", "it", hot_size=7).collect())
+    groups = {}
+    for g, it in set(rows):
+        if g is not None:
+            groups.setdefault(g, set()).add(it)
+    expected = sorted((g, a, b) for g, items in groups.items() for a, b in combinations(sorted(items), 2))
+    assert got == expected
