@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.keys import assign_surrogate_key
+from starloom.operators.ordered import ordered_running
 from starloom.plans.analytics import exited_companies
 from starloom.sources.readers import read_table_files
 
@@ -90,15 +91,16 @@ def exit_likelihood_model(spark: SparkSession, source_dir: str) -> DataFrame:
 def round_features(rounds: DataFrame, investments: DataFrame) -> DataFrame:
     """Per dated round with a positive size: log size and features known when the round was raised."""
     dated = rounds.where(F.col("funded_at").isNotNull() & (F.col("raised_amount_usd") > 0) & F.col("object_id").isNotNull())
-    w = Window.partitionBy("object_id").orderBy("funded_at", "funding_round_id")
-    prior = w.rowsBetween(Window.unboundedPreceding, -1)
     amount = F.col("raised_amount_usd").cast("double")
-    hist = dated.select(
+    base = dated.select("funding_round_id", "object_id", "funded_at", "funding_round_type", amount.alias("_amount"))
+    # running values per company over range slices, so a company with very many rounds is not one task
+    run = ordered_running(base, ["object_id"], ["funded_at", "funding_round_id"], sum_col="_amount", lag_col="funded_at")
+    hist = run.select(
         "funding_round_id", "object_id", "funded_at", F.coalesce("funding_round_type", F.lit("unknown")).alias("round_type"),
-        F.log1p(amount).alias("log_size"),
-        (F.row_number().over(w) - 1).cast("double").alias("prior_rounds"),
-        F.log1p(F.coalesce(F.sum(amount).over(prior), F.lit(0.0))).alias("log_prior_raised"),
-        F.coalesce(F.datediff("funded_at", F.lag("funded_at").over(w)), F.lit(-1)).cast("double").alias("days_since_prior"),
+        F.log1p("_amount").alias("log_size"),
+        (F.col("_row_number") - 1).cast("double").alias("prior_rounds"),
+        F.log1p(F.col("_running_sum") - F.col("_amount")).alias("log_prior_raised"),
+        F.coalesce(F.datediff("funded_at", "_lag"), F.lit(-1)).cast("double").alias("days_since_prior"),
         F.year("funded_at").cast("double").alias("year"),
     )
     per_round = investments.groupBy("funding_round_id").agg(
