@@ -551,3 +551,39 @@ def build_acquisition_chains(acquisition: DataFrame) -> DataFrame:
 def acquisition_chains(spark: SparkSession, source_dir: str) -> DataFrame:
     """Two-step chains: a company bought another and was itself bought later."""
     return build_acquisition_chains(_src(spark, source_dir, "acquisition"))
+
+
+# Reports added beyond the warehouse's first set ----------------------------------------------------
+
+
+def build_investor_follow_on_rate(investments: DataFrame) -> DataFrame:
+    held = investments.select("investor_object_id", "funded_object_id", "funding_round_id").where(
+        F.col("investor_object_id").isNotNull() & F.col("funded_object_id").isNotNull()
+        & F.col("funding_round_id").isNotNull()
+    ).distinct()
+    per_company = held.groupBy("investor_object_id", "funded_object_id").agg(F.count(F.lit(1)).alias("rounds"))
+    return per_company.groupBy("investor_object_id").agg(
+        F.count(F.lit(1)).alias("portfolio_companies"),
+        F.count_if(F.col("rounds") >= 2).alias("follow_on_companies"),
+    ).select("investor_object_id", "portfolio_companies", "follow_on_companies",
+             (F.col("follow_on_companies") / F.col("portfolio_companies")).alias("follow_on_rate"))
+
+
+def investor_follow_on_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per investor: portfolio companies, those where it joined two or more rounds, and the share."""
+    return build_investor_follow_on_rate(_src(spark, source_dir, "investments"))
+
+
+def build_round_gap_by_type(rounds: DataFrame) -> DataFrame:
+    history = build_company_funding_history(rounds).where(F.col("days_since_previous").isNotNull())
+    stats = exact_percentiles(history, "funding_round_type", "days_since_previous", "funding_round_id", {"p50_days": 0.5})
+    means = history.groupBy("funding_round_type").agg(F.avg("days_since_previous").alias("mean_days"))
+    return stats.join(means, stats["funding_round_type"].eqNullSafe(means["funding_round_type"])).select(
+        stats["funding_round_type"], F.col("_n").alias("rounds_with_previous"), F.col("p50_days").cast("int"),
+        "mean_days",
+    )
+
+
+def round_gap_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days since a company's previous round, per type of the later round: count, exact median and mean."""
+    return build_round_gap_by_type(_src(spark, source_dir, "funding_rounds"))

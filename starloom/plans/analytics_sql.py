@@ -234,3 +234,22 @@ SELECT o.acquisition_id AS outer_acquisition_id, i.acquisition_id AS inner_acqui
        o.acquired_at AS middle_acquired_at, i.acquired_at AS target_acquired_at
 FROM v o JOIN v i ON o.acquired_object_id = i.acquiring_object_id AND i.acquired_at < o.acquired_at
 """
+
+INVESTOR_FOLLOW_ON_RATE_SQL = """
+WITH h AS (SELECT DISTINCT investor_object_id, funded_object_id, funding_round_id FROM investments
+           WHERE investor_object_id IS NOT NULL AND funded_object_id IS NOT NULL AND funding_round_id IS NOT NULL),
+c AS (SELECT investor_object_id, funded_object_id, count(*) AS rounds FROM h GROUP BY 1, 2)
+SELECT investor_object_id, count(*) AS portfolio_companies, count(*) FILTER (WHERE rounds >= 2) AS follow_on_companies,
+       (count(*) FILTER (WHERE rounds >= 2)) / count(*) AS follow_on_rate
+FROM c GROUP BY 1
+"""
+
+ROUND_GAP_BY_TYPE_SQL = f"""
+WITH g AS (SELECT funding_round_type, funding_round_id, days_since_previous AS d
+           FROM ({COMPANY_FUNDING_HISTORY_SQL}) WHERE days_since_previous IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY funding_round_type ORDER BY d, funding_round_id) AS pos,
+             count(*) OVER (PARTITION BY funding_round_type) AS n FROM g)
+SELECT funding_round_type, max(n) AS rounds_with_previous,
+       CAST(max(d) FILTER (WHERE pos = CAST(ceil(0.5 * n) AS BIGINT)) AS INTEGER) AS p50_days, avg(d) AS mean_days
+FROM r GROUP BY 1
+"""
