@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.session import checkpoint_root
@@ -45,12 +45,10 @@ def bipartite_components(members: DataFrame, node: str, group: str, max_iteratio
         jumped = step.join(hop, step["label"] == hop["_target"], "left").select(
             node, F.least(F.col("label"), F.coalesce(F.col("_hop"), F.col("label"))).alias("label")
         )
-        # labels that moved, counted while the checkpoint job runs
-        obs = Observation("components-step")
-        moved = jumped.join(labels.select(node, F.col("label").alias("_prev")), node).observe(
-            obs, F.count_if(F.col("label") != F.col("_prev")).alias("changed"))
-        labels = _cut(moved.drop("_prev"))
-        if obs.get["changed"] == 0:
+        jumped = _cut(jumped)
+        changed = jumped.alias("n").join(labels.alias("o"), node).where(F.col("n.label") != F.col("o.label")).limit(1).count()
+        labels = jumped
+        if changed == 0:
             break
     return labels.select(node, F.col("label").alias("component"))
 
@@ -114,14 +112,11 @@ def co_membership_pagerank(
             )).alias("score"),
             F.col("score").alias("_old"),
         )
-        # the convergence statistics are observed while the checkpoint job runs: one job per iteration
-        obs = Observation("pagerank-step")
-        new = _cut(new.observe(
-            obs,
+        new = _cut(new)
+        stats = new.agg(
             F.max(F.abs(F.col("score") - F.col("_old")) / F.col("score")).alias("change"),
             F.coalesce(F.sum(F.when(F.col("_w") == 0, F.col("score"))), F.lit(0.0)).alias("dangling"),
-        ))
-        stats = obs.get
+        ).first()
         dangling = stats["dangling"]
         scores = new.drop("_old")
         if stats["change"] is not None and stats["change"] < rel_tol:

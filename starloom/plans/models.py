@@ -11,7 +11,6 @@ import datetime as dt
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -76,10 +75,15 @@ def build_exit_likelihood(rounds: DataFrame, investments: DataFrame, acquisition
     assembler = VectorAssembler(inputCols=COMPANY_FEATURES, outputCol="raw", handleInvalid="keep")
     lr = LogisticRegression(featuresCol="raw", labelCol="label", regParam=reg, elasticNetParam=0.0,
                             standardization=True, maxIter=200, tol=1e-9)
-    model = Pipeline(stages=[assembler, lr]).fit(data.where("in_training"))
+    # a fixed hash layout sorted by id gives the solver the same summation order on every run
+    train = data.where("in_training").repartition(16, "object_id").sortWithinPartitions("object_id")
+    fitted = Pipeline(stages=[assembler, lr]).fit(train).stages[-1]
     _ = seed  # the solver is deterministic; the seed is kept for interface stability
-    scored = model.transform(data)
-    return scored.select("object_id", "in_training", vector_to_array("probability")[1].alias("probability"))
+    # score with the fitted coefficients as a column expression (features are in their own units)
+    z = F.lit(float(fitted.intercept))
+    for name, w in zip(COMPANY_FEATURES, fitted.coefficients.toArray()):
+        z = z + F.lit(float(w)) * F.coalesce(F.col(name).cast("double"), F.lit(0.0))
+    return data.select("object_id", "in_training", (F.lit(1.0) / (F.lit(1.0) + F.exp(-z))).alias("probability"))
 
 
 def exit_likelihood_model(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -124,10 +128,24 @@ def build_round_size_regression(rounds: DataFrame, investments: DataFrame, test_
     asm = VectorAssembler(inputCols=ROUND_NUMERIC + ["type_vec"], outputCol="features", handleInvalid="keep")
     lr = LinearRegression(featuresCol="features", labelCol="log_size", regParam=0.01, elasticNetParam=0.0)
     model = Pipeline(stages=[idx, enc, asm, lr]).fit(data.where("in_training"))
-    pred = model.transform(data).select(
+    types, fitted = model.stages[0].labels, model.stages[-1]
+    w = [float(x) for x in fitted.coefficients.toArray()]
+    # prediction as a column expression: numeric terms plus the weight of the round's type;
+    # types without a slot of their own (the encoder's dropped last slot, unseen types) add nothing
+    pred_expr = F.lit(float(fitted.intercept))
+    for i, name in enumerate(ROUND_NUMERIC):
+        pred_expr = pred_expr + F.lit(w[i]) * F.coalesce(F.col(name).cast("double"), F.lit(0.0))
+    type_w = None
+    for j, t in enumerate(types[: len(w) - len(ROUND_NUMERIC)]):
+        cond = F.col("round_type") == F.lit(t)
+        val = F.lit(w[len(ROUND_NUMERIC) + j])
+        type_w = F.when(cond, val) if type_w is None else type_w.when(cond, val)
+    if type_w is not None:
+        pred_expr = pred_expr + F.coalesce(type_w, F.lit(0.0))
+    pred = data.select(
         "funding_round_id", "object_id", "round_type", "in_training",
-        F.expm1("log_size").alias("actual_usd"), F.expm1("prediction").alias("predicted_usd"),
-        "log_size", F.col("prediction").alias("log_prediction"),
+        F.expm1("log_size").alias("actual_usd"), F.expm1(pred_expr).alias("predicted_usd"),
+        "log_size", pred_expr.alias("log_prediction"),
     )
     mean_train = data.where("in_training").agg(F.avg("log_size").alias("m"))
     metrics = pred.where(~F.col("in_training")).withColumn("_j", F.lit(1)).join(
