@@ -51,3 +51,14 @@ def test_approx_quantiles_rank_error(spark):
             ranks = [i + 1 for i, v in enumerate(vals) if v == est]
             assert ranks and min(abs(r - target) for r in ranks) <= max(1, 0.01 * n)
 
+
+
+def test_heavy_hitter_investors_against_exact_counts(spark):
+    src = data_dir("sf0.01")
+    got = {r[0]: r[1] for r in estimates.heavy_hitter_investors(spark, src).collect()}
+    exact = dict(duckdb.sql(
+        f"SELECT investor_object_id, count(*) FROM '{src}/investments.parquet' GROUP BY 1").fetchall())
+    total = sum(exact.values())
+    assert {k for k, v in exact.items() if v >= 0.01 * total} <= set(got)
+    assert all(exact[k] >= 0.009 * total for k in got)
+    assert all(abs(got[k] - exact[k]) <= 0.001 * total for k in got)
