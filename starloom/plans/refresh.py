@@ -159,9 +159,11 @@ def stage_table(
     out = quality.stamp_row_times(
         flagged.select(
             *_staging_cols(name),
-            F.when(quarantined, quality.key_text(list(spec.primary_key))).alias("_row_key"),
-            F.when(quarantined, F.to_json(F.struct(*spec.column_names))).alias("_row_json"),
-            "_rules", "_copies", "_outcome",
+            F.lit(name).alias("table_name"),
+            F.when(quarantined, quality.key_text(list(spec.primary_key))).alias("row_key"),
+            F.col("_rules").alias("rules"),
+            F.when(quarantined, F.to_json(F.struct(*spec.column_names))).alias("row_json"),
+            "_copies", "_outcome",
         ),
         run_time,
     )
@@ -188,7 +190,7 @@ def _stage_result(name: str, layer: Layer, v: dict, c: dict, step_version: str |
                                c["staged"] == 0)
     qv = layer.derived_version(
         v, f"quarantine/{name}", "_outcome=quarantined",
-        written.select("_row_key", "_rules", "_row_json").schema, c["quarantined"] == 0,
+        written.select("table_name", "row_key", "rules", "row_json").schema, c["quarantined"] == 0,
     )
     source_rows = int(c["copies"])
     return {

@@ -92,3 +92,19 @@ def test_validated_replace_rejects_and_keeps_old(spark, workdir):
     assert out["funds"][0] == "rejected" and out["funds"][2] >= 1
     assert store.published()["staging/funds"]["version"] == old
     assert out["company"] == ("replaced", 1784, 0)
+
+
+def test_staging_identity_and_quarantine_on_odd_rows(spark, workdir):
+    src = data_dir("odd")
+    store = R.WarehouseStore(spark, workdir)
+    rows = {r["table_name"]: r for r in R.staging_refresh(spark, R.file_sources(src), store).collect()}
+    assert set(rows) == set(SOURCES)
+    for name, r in rows.items():
+        assert r["source_rows"] == r["repeat_rows"] + r["quarantined_rows"] + r["staged_rows"]
+        assert store.read("staging", name).count() == r["staged_rows"]
+        q = store.read("quarantine", name)
+        assert q.count() == r["quarantined_rows"]
+        assert q.where("rules IS NULL OR rules = ''").count() == 0
+    assert sum(r["quarantined_rows"] for r in rows.values()) > 0
+    staged_ids = store.read("staging", "investments").select("investment_id")
+    assert staged_ids.count() == staged_ids.distinct().count()
