@@ -22,35 +22,52 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def bipartite_components(members: DataFrame, node: str, group: str, max_iterations: int = 100) -> DataFrame:
+def edge_components(edges: DataFrame, a: str, b: str) -> DataFrame:
+    """Connected components of an undirected edge table: (node, component), for every node of an edge.
+
+    ``component`` is the smallest node of the component. Each round links every
+    larger neighbour of a node to the node's smallest neighbour, then every
+    smaller neighbour too, which turns components into stars around their
+    smallest nodes in a logarithmic number of rounds. The loop ends when a
+    round leaves the edges as they were. Edges with a NULL end are ignored.
+    """
+    stars = _cut(edges.where(F.col(a) > F.col(b)).select(F.col(a).alias("u"), F.col(b).alias("v")).union(
+        edges.where(F.col(a) < F.col(b)).select(F.col(b).alias("u"), F.col(a).alias("v"))).distinct())
+    loops = edges.where(F.col(a) == F.col(b)).select(F.col(a).alias("node"))
+    state = _edge_state(stars)
+    while state[0]:
+        both = stars.union(stars.select("v", "u"))
+        lowest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        large = both.where("v > u").join(lowest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        lowest = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = large.join(lowest, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        stars = _cut(small.union(lowest.select("u", "m")).distinct())
+        before, state = state, _edge_state(stars)
+        if state == before:
+            break
+    centres = stars.select(F.col("v").alias("node")).union(loops).join(stars.select(F.col("u").alias("node")), "node", "left_anti")
+    return stars.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
+        centres.distinct().select("node", F.col("node").alias("component")))
+
+
+def _edge_state(edges: DataFrame) -> tuple:
+    """Row count and an order-free hash sum of an edge table, to tell whether a round changed it."""
+    return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
+
+
+def bipartite_components(members: DataFrame, node: str, group: str) -> DataFrame:
     """Connected components of nodes linked through shared groups.
 
     ``members`` holds (node, group) pairs; nodes with a NULL group are
     isolated. Returns (node, component) where component is the smallest node
-    id of its component. Min-label propagation alternates node -> group ->
-    node, and each round also jumps every label to its own label (pointer
-    jumping), which shortens long chains.
+    id of its component. Each member is linked to its group's smallest member,
+    so a group adds as many edges as it has members.
     """
+    pairs = members.where(F.col(node).isNotNull() & F.col(group).isNotNull()).select(node, group)
+    lowest = pairs.groupBy(group).agg(F.min(node).alias("_low"))
+    components = edge_components(pairs.join(lowest, group), node, "_low").withColumnRenamed("node", node)
     nodes = members.select(node).where(F.col(node).isNotNull()).distinct()
-    edges = members.where(F.col(node).isNotNull() & F.col(group).isNotNull()).select(node, group).distinct()
-    edges = _cut(edges)
-    labels = _cut(nodes.select(node, F.col(node).alias("label")))
-    for _ in range(max_iterations):
-        group_label = edges.join(labels, node).groupBy(group).agg(F.min("label").alias("gl"))
-        via_groups = edges.join(group_label, group).groupBy(node).agg(F.min("gl").alias("nl"))
-        step = labels.join(via_groups, node, "left").select(
-            node, F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label")
-        )
-        hop = step.select(F.col(node).alias("_target"), F.col("label").alias("_hop"))
-        jumped = step.join(hop, step["label"] == hop["_target"], "left").select(
-            node, F.least(F.col("label"), F.coalesce(F.col("_hop"), F.col("label"))).alias("label")
-        )
-        jumped = _cut(jumped)
-        changed = jumped.alias("n").join(labels.alias("o"), node).where(F.col("n.label") != F.col("o.label")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            break
-    return labels.select(node, F.col("label").alias("component"))
+    return nodes.join(components, node, "left").select(node, F.coalesce("component", node).alias("component"))
 
 
 def co_membership_pagerank(

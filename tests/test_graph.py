@@ -4,6 +4,7 @@ import random
 
 
 
+from starloom.operators import graph
 from starloom.operators.graph import bipartite_components, co_membership_pagerank, functional_roots
 from starloom.plans.network import build_ownership_roots
 
@@ -38,6 +39,21 @@ def test_components_chain_and_singletons(spark):
     assert got == brute_components(pairs)
 
 
+def test_long_chain_is_one_component_in_few_rounds(spark, monkeypatch):
+    rounds = []
+    cut = graph._cut
+    monkeypatch.setattr(graph, "_cut", lambda df: rounds.append(1) or cut(df))
+    order = list(range(301))
+    random.Random(5).shuffle(order)
+    for nodes in (range(301), order):
+        rounds.clear()
+        pairs = [(x, i) for i in range(300) for x in (nodes[i], nodes[i + 1])]
+        df = spark.createDataFrame(pairs, "node int, grp int")
+        got = graph.bipartite_components(df, "node", "grp").collect()
+        assert len(got) == 301 and {r["component"] for r in got} == {0}
+        assert len(rounds) <= 14
+
+
 def brute_pagerank(pairs, d=0.85, iters=300):
     groups = {}
     nodes = sorted({n for n, _ in pairs})
