@@ -12,6 +12,7 @@ from __future__ import annotations
 import io
 import json
 import os
+import re
 import sys
 import tempfile
 import unicodedata
@@ -22,7 +23,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,18 +31,27 @@ from tokenizers import Tokenizer
 from starloom.llm.arrow import slices
 from starloom.session import ship_library
 
-SPACE = r"\t-\r\x20\x85\xA0  -     　"
-WORD = rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{SPACE}\p{{L}}\p{{N}}]+"
+SPACE = r"\t-\r\x20\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
 WORD_END = "</w>"
 CACHED_WORDS = 1 << 18
 
 
-def _unassigned() -> list[tuple[str, str]]:
-    """Ranges of code points that Python's Unicode tables don't assign."""
-    missing = [c for c in range(sys.maxunicode + 1) if unicodedata.category(chr(c)) == "Cn"]
-    starts = [c for c, before in zip(missing, [-1, *missing]) if c != before + 1]
-    ends = [c for c, after in zip(missing, [*missing[1:], -1]) if c + 1 != after]
-    return [(chr(a), chr(b)) for a, b in zip(starts, ends)]
+def _characters(category: str, last: int) -> str:
+    """All characters up to ``last`` whose Unicode category begins so, as ranges for an expression."""
+    found = [c for c in range(last + 1) if unicodedata.category(chr(c)).startswith(category)]
+    starts = [c for c, before in zip(found, [-2, *found]) if c != before + 1]
+    ends = [c for c, after in zip(found, [*found[1:], -2]) if c + 1 != after]
+    return "".join(f"{chr(a)}-{chr(b)}" for a, b in zip(starts, ends))
+
+
+def _patterns(last: int) -> tuple[re.Pattern, re.Pattern]:
+    """For texts of characters up to ``last``: a word, and a character that Python's Unicode tables lack.
+
+    A word is a run of letters, one digit, a contraction's ending or a run of other characters.
+    """
+    letters, digits = _characters("L", last), _characters("N", last)
+    word = re.compile(f"[{letters}]+|[{digits}]|'(?:s|t|re|ve|m|ll|d)|[^{SPACE}{letters}{digits}]+")
+    return word, re.compile(f"[{_characters('Cn', last)}]")
 
 
 class WordBpe:
@@ -64,12 +73,11 @@ class WordBpe:
 
     def words(self, text: str) -> list[str]:
         """The text's words in lower case; special tokens in the text are kept whole."""
-        if not hasattr(self, "word_pattern"):
-            self.word_pattern = regex.compile(WORD)
-            self.special_pattern = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
-            self.new_characters = regex.compile("[" + "".join(f"{a}-{b}" for a, b in _unassigned()) + "]")
+        if not hasattr(self, "special_pattern"):
+            self.common, self.any = _patterns(0xFFFF), _patterns(sys.maxunicode)  # the longer tables are slower
+            self.special_pattern = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
         if text.isascii() and "<|" not in text:
-            return self.word_pattern.findall(text.lower())
+            return self.common[0].findall(text.lower())
         words = []
         for i, part in enumerate(self.special_pattern.split(text)):
             words += [part] if i % 2 else self._split(part)
@@ -81,8 +89,10 @@ class WordBpe:
         Libraries know different versions of Unicode. A text with characters
         that Python's tables lack is split by the tokenizer itself.
         """
-        if not self.new_characters.search(text):
-            return self.word_pattern.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
+        folded = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+        word, new = self.common if len(folded.encode("utf-16-le")) == 2 * len(folded) else self.any
+        if not new.search(folded):
+            return word.findall(folded)
         if not hasattr(self, "library"):
             self.library = Tokenizer.from_str(self.file)
         byte_of = {c: b for b, c in self.char_of.items()}
