@@ -17,6 +17,7 @@ import sys
 import tempfile
 import unicodedata
 import uuid
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 
@@ -33,7 +34,8 @@ from starloom.session import ship_library
 
 SPACE = r"\t-\r\x20\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
 WORD_END = "</w>"
-CACHED_WORDS = 1 << 18
+CACHED_WORDS = 1 << 17
+LONG_WORD = 256
 
 
 def _characters(category: str, last: int) -> str:
@@ -103,22 +105,28 @@ class WordBpe:
         """Token ids of one word, by joining its best-ranked neighbours until none is left."""
         if word in self.special:
             return [self.special[word]]
-        parts = [self.char_of[b] for b in word.encode()]
+        parts = list(map(self.char_of.__getitem__, word.encode()))
         parts[-1] += WORD_END
-        ranks, none = self.ranks, len(self.ranks)
-        while len(parts) > 1:
-            best = min(zip(parts, parts[1:]), key=lambda pair: ranks.get(pair, none))
-            if best not in ranks:
+        rank, none = self.ranks.get, len(self.ranks)
+        while len(parts) > LONG_WORD:  # all places of the best pair at once, so that long words take few rounds
+            best = min(zip(parts, parts[1:]), key=lambda pair: rank(pair, none))
+            if best not in self.ranks:
                 break
             joined, i = [], 0
             while i < len(parts):
-                if i + 1 < len(parts) and parts[i] == best[0] and parts[i + 1] == best[1]:
-                    joined.append(parts[i] + parts[i + 1])
-                    i += 2
-                else:
-                    joined.append(parts[i])
-                    i += 1
+                found = i + 1 < len(parts) and parts[i] == best[0] and parts[i + 1] == best[1]
+                joined.append(parts[i] + parts[i + 1] if found else parts[i])
+                i += 1 + found
             parts = joined
+        order = [rank(pair, none) for pair in zip(parts, parts[1:])]
+        while order and (best := min(order)) < none:
+            i = order.index(best)
+            parts[i : i + 2] = [parts[i] + parts[i + 1]]
+            del order[i]
+            if i:
+                order[i - 1] = rank((parts[i - 1], parts[i]), none)
+            if i < len(order):
+                order[i] = rank((parts[i], parts[i + 1]), none)
         return [self.ids[p] for p in parts if p in self.ids]
 
 
@@ -246,22 +254,22 @@ def encode(docs: DataFrame, vocabulary_path: str, text_col: str = "text", ids_co
     lexicon_file = _share_lexicon(spark, compile_lexicon({w: own.merge(w) for w in frequent_words(docs, bpe, lexicon_words, text_col)}))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lexicon, number, ids = Lexicon(SparkFiles.get(lexicon_file)), {}, []
+        lexicon, number, flat, ends = Lexicon(SparkFiles.get(lexicon_file)), {}, array("i"), array("q", [0])
         for b in slices(batches):
             texts = [bpe.value.words(t.as_py() or "") for t in b.column(b.schema.get_field_index(text_col))]
             new = list(set().union(*texts).difference(number))
             for word, known in zip(new, lexicon.find(new)):
-                number[word] = len(ids)
-                ids.append(bpe.value.merge(word) if known is None else known)
-            length = np.fromiter(map(len, ids), np.int64, len(ids))
-            flat = np.fromiter((i for x in ids for i in x), np.int32, length.sum())
+                number[word] = len(number)
+                flat.extend(bpe.value.merge(word) if known is None else known)
+                ends.append(len(flat))
             used = np.fromiter((number[w] for words in texts for w in words), np.int64, sum(map(len, texts)))
-            taken = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(length)].astype(np.int32)), pa.array(flat)).take(pa.array(used))
+            length = np.diff(np.array(ends))
+            taken = pa.ListArray.from_arrays(pa.array(np.array(ends, np.int32)), pa.array(np.array(flat, np.int32))).take(pa.array(used))
             per_text = np.r_[0, np.cumsum(length[used])][np.r_[0, np.cumsum([len(w) for w in texts])].astype(np.int64)]
             result = pa.ListArray.from_arrays(pa.array(per_text.astype(np.int32)), taken.flatten())
             yield pa.RecordBatch.from_arrays([*b.columns, result], names=[*b.schema.names, ids_col])
-            if len(ids) > CACHED_WORDS:
-                number, ids = {}, []
+            if len(number) > CACHED_WORDS:
+                number, flat, ends = {}, array("i"), array("q", [0])
 
     rows = docs.drop(ids_col)
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
