@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from starloom.llm.arrow import slices
-from starloom.session import ship_library
+from starloom.session import checkpoint_root, ship_library
 
 SPACE = r"\t-\r\x20\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
 WORD_END = "</w>"
@@ -214,7 +214,11 @@ class Lexicon:
 
 
 def frequent_words(docs: DataFrame, bpe, size: int, text_col: str) -> list[str]:
-    """The ``size`` most frequent words of all texts; ties go to the smaller word."""
+    """At most ``size`` of the most frequent words of all texts.
+
+    The cut is made at a frequency that few enough words reach, found from the
+    number of words per frequency class, so only the chosen words are collected.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter[str] = Counter()
@@ -226,8 +230,16 @@ def frequent_words(docs: DataFrame, bpe, size: int, text_col: str) -> list[str]:
                 counts.clear()
         yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], names=["word", "n"])
 
+    checkpoint_root(docs.sparkSession)
     counted = docs.select(text_col).mapInArrow(run, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-    return [r["word"] for r in counted.orderBy(F.desc("n"), "word").limit(size).collect()]
+    classed = counted.select("word", F.floor(F.log2("n") * 16).alias("class")).checkpoint()
+    total, cut = 0, None
+    for r in sorted(classed.groupBy("class").count().collect(), reverse=True):
+        total += r["count"]
+        if total > size:
+            break
+        cut = r["class"]
+    return [] if cut is None else [r["word"] for r in classed.where(F.col("class") >= cut).select("word").collect()]
 
 
 def _share_lexicon(spark: SparkSession, data: bytes) -> str:
