@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starloom.functions._col import as_col
 
 # Text that reads as a date: 'yyyy-MM-dd', optionally followed by a time.
-DATE_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T].*)?\z"
+DATE_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?(Z|[+-][0-9]{2}:?[0-9]{2})?)?\z"
 
 CALENDAR_START = dt.date(1900, 1, 1)
 CALENDAR_END = dt.date(2100, 12, 31)

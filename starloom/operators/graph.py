@@ -76,7 +76,6 @@ def co_membership_pagerank(
     group: str,
     damping: float = 0.85,
     rel_tol: float = 5e-5,
-    max_iterations: int = 500,
 ) -> DataFrame:
     """PageRank on the weighted co-membership graph, computed on memberships only.
 
@@ -117,7 +116,7 @@ def co_membership_pagerank(
     scores = _cut(info.select(node, "_groups", "_w", start.alias("score")))
     # mass of nodes without co-members, spread evenly; computed with each convergence check
     dangling = scores.agg(F.coalesce(F.sum(F.when(F.col("_w") == 0, F.col("score"))), F.lit(0.0))).first()[0]
-    for _ in range(max_iterations):
+    while True:
         share = F.when(F.col("_w") > 0, F.col("score") / F.col("_w")).otherwise(F.lit(0.0))
         shares = scores.where(F.col("_w") > 0).select(node, share.alias("_s"))
         per_group = m_by_group.join(shares, node).groupBy(group).agg(F.sum("_s").alias("_S"))

@@ -64,16 +64,17 @@ def merge_dimension(
     ).select(nk, *[F.col(f"_b.{c}").alias(c) for c in [order_col] + attributes])
     cur = existing.groupBy(nk).agg(F.min(F.struct(F.col(sk), *[F.col(c) for c in attributes + ["created_at", "updated_at"]])).alias("_e")) \
         .select(nk, *[F.col(f"_e.{c}").alias(c) for c in [sk] + attributes + ["created_at", "updated_at"]])
+    same_key = F.col(f"e.{nk}").eqNullSafe(F.col(f"b.{nk}"))
     max_sk = existing.agg(F.coalesce(F.max(sk), F.lit(0)).alias("_max")).withColumn("_one", F.lit(1))
-    updated = cur.alias("e").join(one_per_nk.alias("b"), nk, "left").select(
-        nk,
+    updated = cur.alias("e").join(one_per_nk.alias("b"), same_key, "left").select(
+        F.col(f"e.{nk}").alias(nk),
         F.col(f"e.{sk}").alias(sk),
         *[F.when(F.col(f"b.{order_col}").isNotNull(), F.col(f"b.{a}")).otherwise(F.col(f"e.{a}")).alias(a)
           for a in attributes],
         F.col("e.created_at").alias("created_at"),
         F.when(F.col(f"b.{order_col}").isNotNull(), t).otherwise(F.col("e.updated_at")).alias("updated_at"),
     )
-    new = one_per_nk.join(cur.select(nk), nk, "left_anti")
+    new = one_per_nk.alias("b").join(cur.select(nk).alias("e"), same_key, "left_anti")
     # the current maximum key is a single row: joined by broadcast, not a cross product of data
     numbered = assign_surrogate_key(new, "_new_sk", [order_col, nk]).withColumn("_one", F.lit(1)).join(
         F.broadcast(max_sk), "_one")

@@ -42,8 +42,9 @@ def build_investor_activity_by_year(investments: DataFrame, rounds: DataFrame) -
     amounts = per_round.groupBy("investor_object_id", "year").agg(
         F.sum("raised_amount_usd").cast("decimal(25,2)").alias("round_amount_usd")
     )
-    return counts.join(amounts, ["investor_object_id", "year"]).select(
-        "investor_object_id", F.col("year").cast("int"), "investments", "rounds", "companies", "round_amount_usd"
+    same = F.col("c.investor_object_id").eqNullSafe(F.col("a.investor_object_id")) & (F.col("c.year") == F.col("a.year"))
+    return counts.alias("c").join(amounts.alias("a"), same).select(
+        "c.investor_object_id", F.col("c.year").cast("int"), "investments", "rounds", "companies", "round_amount_usd"
     )
 
 
@@ -271,17 +272,15 @@ def exit_cohorts_by_first_round_year(spark: SparkSession, source_dir: str) -> Da
 
 
 def build_investor_portfolio_exits(investments: DataFrame, acquisition: DataFrame, ipos: DataFrame) -> DataFrame:
-    portfolio = investments.select("investor_object_id", F.col("funded_object_id").alias("object_id")).where(
-        F.col("investor_object_id").isNotNull() & F.col("object_id").isNotNull()
-    ).distinct()
+    portfolio = investments.select("investor_object_id", F.col("funded_object_id").alias("object_id")).distinct()
     exited = exited_companies(acquisition, ipos).select("object_id", F.lit(True).alias("exited"))
     flagged = portfolio.join(exited, "object_id", "left")
     return flagged.groupBy("investor_object_id").agg(
-        F.count(F.lit(1)).alias("portfolio_companies"),
+        F.count("object_id").alias("portfolio_companies"),
         F.count_if(F.coalesce("exited", F.lit(False))).alias("exited_companies"),
     ).select(
         "investor_object_id", "portfolio_companies", "exited_companies",
-        (F.col("exited_companies") / F.col("portfolio_companies")).alias("exit_rate"),
+        F.try_divide("exited_companies", "portfolio_companies").alias("exit_rate"),
     )
 
 

@@ -16,7 +16,7 @@ WITH j AS (
   SELECT investor_object_id, year, CAST(sum(raised_amount_usd) AS DECIMAL(25,2)) AS round_amount_usd
   FROM (SELECT DISTINCT investor_object_id, year, funding_round_id, raised_amount_usd FROM j) GROUP BY 1, 2
 )
-SELECT c.*, a.round_amount_usd FROM c JOIN a USING (investor_object_id, year)
+SELECT c.*, a.round_amount_usd FROM c JOIN a ON a.year = c.year AND a.investor_object_id IS NOT DISTINCT FROM c.investor_object_id
 """
 
 TOP_INVESTORS_BY_DEALS_SQL = """
@@ -111,11 +111,11 @@ GROUP BY 1
 
 INVESTOR_PORTFOLIO_EXITS_SQL = """
 WITH pf AS (SELECT DISTINCT investor_object_id, funded_object_id FROM investments
-            WHERE investor_object_id IS NOT NULL AND funded_object_id IS NOT NULL),
+            ),
 x AS (SELECT acquired_object_id AS object_id FROM acquisition UNION SELECT object_id FROM ipos)
-SELECT investor_object_id, count(*) AS portfolio_companies,
+SELECT investor_object_id, count(funded_object_id) AS portfolio_companies,
        count(*) FILTER (WHERE funded_object_id IN (SELECT object_id FROM x WHERE object_id IS NOT NULL)) AS exited_companies,
-       (count(*) FILTER (WHERE funded_object_id IN (SELECT object_id FROM x WHERE object_id IS NOT NULL))) / count(*) AS exit_rate
+       (count(*) FILTER (WHERE funded_object_id IN (SELECT object_id FROM x WHERE object_id IS NOT NULL))) / nullif(count(funded_object_id), 0) AS exit_rate
 FROM pf GROUP BY 1
 """
 
@@ -239,7 +239,7 @@ INVESTOR_FOLLOW_ON_RATE_SQL = """
 WITH h AS (SELECT DISTINCT investor_object_id, funded_object_id, funding_round_id FROM investments
            WHERE investor_object_id IS NOT NULL AND funded_object_id IS NOT NULL AND funding_round_id IS NOT NULL),
 c AS (SELECT investor_object_id, funded_object_id, count(*) AS rounds FROM h GROUP BY 1, 2)
-SELECT investor_object_id, count(*) AS portfolio_companies, count(*) FILTER (WHERE rounds >= 2) AS follow_on_companies,
+SELECT investor_object_id, count(funded_object_id) AS portfolio_companies, count(*) FILTER (WHERE rounds >= 2) AS follow_on_companies,
        (count(*) FILTER (WHERE rounds >= 2)) / count(*) AS follow_on_rate
 FROM c GROUP BY 1
 """

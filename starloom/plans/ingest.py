@@ -23,12 +23,14 @@ ARCHIVE_FETCH = "starloom.sources.feed:archive_fetch"
 
 
 def audited_extract(audit: AuditLog, name: str, read) -> DataFrame:
-    """Run ``read()`` under an audit row for the extraction of source ``name``; a failure raises."""
+    """Land the rows of ``read()`` in the work folder under an audit row; a failure at any row raises."""
     spec = SOURCES[name]
     with audit.step("sources", "extraction", spec.source_label, spec.file_name):
         df = read()
+        landed = f"{new_work_dir(df.sparkSession, 'extract')}/{name}"
+        df.write.parquet(landed)
     audit.flush()
-    return df
+    return df.sparkSession.read.schema(df.schema).parquet(landed)
 
 
 def source_jdbc_partitioned(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -33,14 +33,14 @@ COMPANY_FEATURES = [
 def company_features(rounds: DataFrame, investments: DataFrame) -> DataFrame:
     """One feature row per company with at least one dated round (funding rounds and investments only)."""
     dated = rounds.where(F.col("funded_at").isNotNull() & F.col("object_id").isNotNull())
-    amount = F.coalesce(F.col("raised_amount_usd"), F.lit(0)).cast("double")
+    amount = F.coalesce(F.col("raised_amount_usd"), F.lit(0))  # summed as decimals, in any order
     per = dated.groupBy("object_id").agg(
         F.count(F.lit(1)).alias("rounds"),
-        F.log1p(F.sum(amount)).alias("log_raised"),
-        F.log1p(F.max(amount)).alias("log_max_round"),
+        F.log1p(F.sum(amount).cast("double")).alias("log_raised"),
+        F.log1p(F.max(amount).cast("double")).alias("log_max_round"),
         F.min("funded_at").alias("first_round_date"),
         F.max("funded_at").alias("last_round_date"),
-        *[F.max((F.col("funding_round_type") == t).cast("double")).alias(n) for t, n in [
+        *[F.max(F.coalesce(F.col("funding_round_type") == t, F.lit(False)).cast("double")).alias(n) for t, n in [
             ("series-a", "has_series_a"), ("series-b", "has_series_b"), ("series-c+", "has_series_c"),
             ("angel", "has_angel"), ("venture", "has_venture")]],
     )
@@ -76,7 +76,7 @@ def build_exit_likelihood(rounds: DataFrame, investments: DataFrame, acquisition
     lr = LogisticRegression(featuresCol="raw", labelCol="label", regParam=reg, elasticNetParam=0.0,
                             standardization=True, maxIter=200, tol=1e-9)
     # a fixed hash layout sorted by id gives the solver the same summation order on every run
-    train = data.where("in_training").repartition(16, "object_id").sortWithinPartitions("object_id")
+    train = data.where("in_training").repartition(int(data.sparkSession.conf.get("spark.sql.shuffle.partitions")), "object_id").sortWithinPartitions("object_id")
     fitted = Pipeline(stages=[assembler, lr]).fit(train).stages[-1]
     _ = seed  # the solver is deterministic; the seed is kept for interface stability
     # score with the fitted coefficients as a column expression (features are in their own units)

@@ -20,6 +20,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import json
+import uuid
 from dataclasses import dataclass
 from functools import reduce
 from concurrent.futures import ThreadPoolExecutor
@@ -68,13 +69,17 @@ def file_sources(source_dir: str, feed_start: str = FEED_START, feed_end: str =
 
 
 def _fingerprint(df: DataFrame) -> str:
-    """Identity of an extract's input: its files, or its plan when it reads no files."""
-    try:
-        files = sorted(df.inputFiles())
-    except Exception:
-        files = []
-    text = "\n".join(files) if files else df.schema.json()
-    return hashlib.sha256(text.encode()).hexdigest()[:16]
+    """Identity of an extract's input: its files with their sizes and times.
+
+    An input without files has no identity to go by, so it gets a new one and
+    its step is repeated.
+    """
+    files = df.inputFiles()
+    if not files:
+        return uuid.uuid4().hex[:16]
+    state = df.sparkSession.read.format("binaryFile").load(files).agg(
+        F.count(F.lit(1)), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()
+    return hashlib.sha256(repr(tuple(state)).encode()).hexdigest()[:16]
 
 
 class WarehouseStore:
@@ -105,11 +110,11 @@ def _dedupe(name: str, df: DataFrame) -> DataFrame:
     """
     rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
     if name == "milestones":
-        latest = rows.groupBy("milestone_id").agg(F.max("updated_at").alias("_latest"))
+        latest = rows.groupBy("milestone_id").agg(F.max("updated_at").alias("_latest")).withColumn("_matched", F.lit(True))
         rows = rows.join(
             latest, (rows["milestone_id"].eqNullSafe(latest["milestone_id"]))
             & rows["updated_at"].eqNullSafe(latest["_latest"]), "left"
-        ).select(rows["*"], F.col("_latest").isNotNull().alias("_keep"))
+        ).select(rows["*"], F.col("_matched").isNotNull().alias("_keep"))
     else:
         rows = rows.withColumn("_keep", F.lit(True))
     return rows
@@ -271,7 +276,7 @@ def run_staging(
             extract = sources.read(spark, name)
         except Exception as exc:
             store.audit.record("sources", "extraction", "failed", spec.source_label, spec.file_name,
-                               f"{type(exc).__name__}: {exc}"[:2000])
+                               f"{type(exc).__name__}: {exc}")
             store.audit.flush()
             raise
         version = _step_version(run_id, step, _fingerprint(extract),

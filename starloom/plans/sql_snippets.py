@@ -49,7 +49,7 @@ def to_usd(amount: str, code: str) -> str:
 
 
 def parse_date_text(c: str) -> str:
-    return f"(CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}([ T].*)?') THEN TRY_CAST(substr({c}, 1, 10) AS DATE) END)"
+    return f"(CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}([ T][0-9]{{2}}:[0-9]{{2}}(:[0-9]{{2}}([.][0-9]+)?)?(Z|[+-][0-9]{{2}}:?[0-9]{{2}})?)?') THEN TRY_CAST(substr({c}, 1, 10) AS DATE) END)"
 
 
 def date_key_of(d: str) -> str:

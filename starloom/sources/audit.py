@@ -55,7 +55,7 @@ class AuditLog:
         try:
             yield
         except Exception as exc:
-            self.record(step, process, "failed", source, table_name, f"{type(exc).__name__}: {exc}"[:2000], started)
+            self.record(step, process, "failed", source, table_name, f"{type(exc).__name__}: {exc}", started)
             self.flush()
             raise
         self.record(step, process, "success", source, table_name, None, started)
