@@ -34,7 +34,7 @@ from starloom.session import checkpoint_root, ship_library
 
 SPACE = r"\t-\r\x20\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
 WORD_END = "</w>"
-CACHED_WORDS = 1 << 17
+CACHED_WORDS = 1 << 18
 LONG_WORD = 256
 
 
@@ -252,7 +252,7 @@ def _share_lexicon(spark: SparkSession, data: bytes) -> str:
     return name
 
 
-def encode(docs: DataFrame, vocabulary_path: str, text_col: str = "text", ids_col: str = "ids", lexicon_words: int = 1 << 16) -> DataFrame:
+def encode(docs: DataFrame, vocabulary_path: str, text_col: str = "text", ids_col: str = "ids", lexicon_words: int = 1 << 17) -> DataFrame:
     """All rows with the token ids of their text in ``ids_col`` (array of int), in place of a column of that name.
 
     A null text gives no ids. ``lexicon_words`` bounds the compiled lexicon;
