@@ -20,6 +20,7 @@ import uuid
 from array import array
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +36,7 @@ from starloom.session import checkpoint_root, ship_library
 SPACE = r"\t-\r\x20\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
 WORD_END = "</w>"
 CACHED_WORDS = 1 << 18
-LONG_WORD = 256
+LONG_WORD = 64
 
 
 def _characters(category: str, last: int) -> str:
@@ -72,6 +73,14 @@ class WordBpe:
         plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
         rest = [b for b in range(256) if b not in plain]
         self.char_of = {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(rest)}
+        chars = [self.char_of[b] for b in range(256)]
+        self.parts = [*chars, *(c + WORD_END for c in chars), *map("".join, self.ranks)]  # by number: bytes, last bytes, merges
+        number = {p: i for i, p in reversed(list(enumerate(self.parts)))}
+        pairs = np.array([number[a] << 32 | number[b] for a, b in self.ranks] or [-1], np.int64)
+        self.pair_ranks = np.argsort(pairs)
+        self.pairs = pairs[self.pair_ranks]
+        self.merged = np.array([number[a + b] for a, b in self.ranks], np.int64)
+        self.part_ids = np.array([self.ids.get(p, -1) for p in self.parts], np.int32)
 
     def words(self, text: str) -> list[str]:
         """The text's words in lower case; special tokens in the text are kept whole."""
@@ -101,6 +110,48 @@ class WordBpe:
         pieces = self.library.pre_tokenizer.pre_tokenize_str(self.library.normalizer.normalize_str(text))
         return [bytes(byte_of[c] for c in piece).decode() for piece, _ in pieces]
 
+    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rank of each pair of numbered parts; pairs that never merge come last."""
+        pair = left << 32 | right
+        at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == pair, self.pair_ranks[at], len(self.ranks))
+
+    def merge_all(self, words: list[str]) -> list[list[int]]:
+        """Token ids of each word, as ``merge`` finds them, for many words at once.
+
+        Each step joins one pair in every word that still has one, so words of
+        as many parts stay together, and shorter words join them on the way down.
+        """
+        result: list[list[int]] = [[]] * len(words)
+        of_length: dict[int, list[int]] = {}
+        coded = [w.encode() for w in words]
+        for i, (word, code) in enumerate(zip(words, coded)):
+            if len(code) > LONG_WORD or word in self.special:
+                result[i] = self.merge(word)
+            else:
+                of_length.setdefault(len(code), []).append(i)
+        none = len(self.ranks)
+        row, parts, ranks = np.zeros(0, np.int64), np.zeros((0, LONG_WORD), np.int64), np.zeros((0, LONG_WORD), np.int64)
+        for width in range(LONG_WORD, 0, -1):
+            if new := of_length.get(width):
+                fresh = np.frombuffer(b"".join(coded[i] for i in new), np.uint8).reshape(-1, width).astype(np.int64)
+                fresh[:, -1] += 256
+                row, parts = np.r_[row, new], np.r_[parts, fresh]
+                ranks = np.r_[ranks, np.c_[self._rank(fresh[:, :-1], fresh[:, 1:]), np.full(len(new), none)]]
+            best = ranks.argmin(1)
+            joins = ranks[np.arange(len(row)), best] < none
+            for i, ids in zip(row[~joins].tolist(), self.part_ids[parts[~joins]].tolist()):
+                result[i] = [t for t in ids if t >= 0]
+            row, parts, ranks, best = row[joins], parts[joins], ranks[joins], best[joins]
+            at = np.arange(len(row))
+            parts[at, best] = self.merged[ranks[at, best]]
+            parts = parts[np.arange(width) != best[:, None] + 1].reshape(len(row), width - 1)
+            ranks = ranks[np.arange(width) != best[:, None]].reshape(len(row), width - 1)
+            for left in (best - 1, best):  # the pairs that the joined part is now in
+                on = np.flatnonzero((left >= 0) & (left < width - 2))
+                ranks[on, left[on]] = self._rank(parts[on, left[on]], parts[on, left[on] + 1])
+        return result
+
     def merge(self, word: str) -> list[int]:
         """Token ids of one word, by joining its best-ranked neighbours until none is left."""
         if word in self.special:
@@ -181,6 +232,14 @@ def compile_lexicon(entries: dict[str, list[int]]) -> bytes:
     return buffer.getvalue()
 
 
+class _Numbers(dict):
+    """Words by number, in the order of their first look-up."""
+
+    def __missing__(self, word: str) -> int:
+        self[word] = number = len(self)
+        return number
+
+
 class Lexicon:
     """A compiled lexicon, mapped into memory from a file."""
 
@@ -263,25 +322,27 @@ def encode(docs: DataFrame, vocabulary_path: str, text_col: str = "text", ids_co
     ship_library(spark)
     own = WordBpe(vocabulary_path)
     bpe = spark.sparkContext.broadcast(own)
-    lexicon_file = _share_lexicon(spark, compile_lexicon({w: own.merge(w) for w in frequent_words(docs, bpe, lexicon_words, text_col)}))
+    frequent = frequent_words(docs, bpe, lexicon_words, text_col)
+    lexicon_file = _share_lexicon(spark, compile_lexicon(dict(zip(frequent, own.merge_all(frequent)))))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lexicon, number, flat, ends = Lexicon(SparkFiles.get(lexicon_file)), {}, array("i"), array("q", [0])
+        lexicon, number, flat, ends = Lexicon(SparkFiles.get(lexicon_file)), _Numbers(), array("i"), array("q", [0])
         for b in slices(batches):
             texts = [bpe.value.words(t.as_py() or "") for t in b.column(b.schema.get_field_index(text_col))]
-            new = list(set().union(*texts).difference(number))
-            for word, known in zip(new, lexicon.find(new)):
-                number[word] = len(number)
-                flat.extend(bpe.value.merge(word) if known is None else known)
+            used = np.fromiter(map(number.__getitem__, chain.from_iterable(texts)), np.int64, sum(map(len, texts)))
+            new = list(islice(number, len(ends) - 1, None))
+            found = lexicon.find(new)
+            merged = iter(bpe.value.merge_all([w for w, ids in zip(new, found) if ids is None]))
+            for ids in found:
+                flat.extend(next(merged) if ids is None else ids)
                 ends.append(len(flat))
-            used = np.fromiter((number[w] for words in texts for w in words), np.int64, sum(map(len, texts)))
             length = np.diff(np.array(ends))
             taken = pa.ListArray.from_arrays(pa.array(np.array(ends, np.int32)), pa.array(np.array(flat, np.int32))).take(pa.array(used))
             per_text = np.r_[0, np.cumsum(length[used])][np.r_[0, np.cumsum([len(w) for w in texts])].astype(np.int64)]
             result = pa.ListArray.from_arrays(pa.array(per_text.astype(np.int32)), taken.flatten())
             yield pa.RecordBatch.from_arrays([*b.columns, result], names=[*b.schema.names, ids_col])
             if len(number) > CACHED_WORDS:
-                number, flat, ends = {}, array("i"), array("q", [0])
+                number, flat, ends = _Numbers(), array("i"), array("q", [0])
 
     rows = docs.drop(ids_col)
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)

@@ -29,6 +29,14 @@ def test_every_character_alone_and_between_letters(library):
     assert not wrong, (len(wrong), wrong[:50])
 
 
+def test_many_words_merge_as_one_by_one():
+    own, rnd = bpe.WordBpe(PATH), random.Random(3)
+    words = ["".join(rnd.choices("aeinrst" + "xé東😀-", k=rnd.choice([1, 2, 3, 9, 30, 70]))) for _ in range(3000)]
+    words += ["a", "a" * 64, "a" * 65, "ha" * 32, "<|endoftext|>", "a"]
+    assert own.merge_all(words) == [own.merge(w) for w in words]
+    assert own.merge_all([]) == []
+
+
 def test_lexicon_finds_its_words_only(tmp_path):
     rnd = random.Random(5)
     words = {"".join(rnd.choices("abcé", k=rnd.randint(1, 7))): [rnd.randrange(9) for _ in range(rnd.randint(0, 4))] for _ in range(900)}
