@@ -35,8 +35,9 @@ from starloom.session import checkpoint_root, ship_library
 
 SPACE = r"\t-\r\x20\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
 WORD_END = "</w>"
-CACHED_WORDS = 1 << 18
+CACHED_WORDS = 1 << 17
 LONG_WORD = 64
+SLICE_BYTES = 2 << 20  # of text whose words are held at once
 
 
 def _characters(category: str, last: int) -> str:
@@ -281,7 +282,7 @@ def frequent_words(docs: DataFrame, bpe, size: int, text_col: str) -> list[str]:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter[str] = Counter()
-        for b in slices(batches):
+        for b in slices(batches, SLICE_BYTES):
             for text in b.column(0):
                 counts.update(bpe.value.words(text.as_py() or ""))
             if len(counts) > CACHED_WORDS:
@@ -327,7 +328,7 @@ def encode(docs: DataFrame, vocabulary_path: str, text_col: str = "text", ids_co
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lexicon, number, flat, ends = Lexicon(SparkFiles.get(lexicon_file)), _Numbers(), array("i"), array("q", [0])
-        for b in slices(batches):
+        for b in slices(batches, SLICE_BYTES):
             texts = [bpe.value.words(t.as_py() or "") for t in b.column(b.schema.get_field_index(text_col))]
             used = np.fromiter(map(number.__getitem__, chain.from_iterable(texts)), np.int64, sum(map(len, texts)))
             new = list(islice(number, len(ends) - 1, None))
@@ -357,7 +358,7 @@ def decode(rows: DataFrame, vocabulary_path: str, ids_col: str = "ids", text_col
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = pa.array(names.value, pa.string())
-        for b in slices(batches):
+        for b in slices(batches, SLICE_BYTES):
             ids = b.column(b.schema.get_field_index(ids_col)).fill_null([])
             offsets = np.r_[0, np.cumsum(pc.list_value_length(ids).to_numpy(zero_copy_only=False))].astype(np.int32)
             named = pa.ListArray.from_arrays(pa.array(offsets), tokens.take(ids.flatten()))
