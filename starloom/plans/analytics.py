@@ -586,3 +586,31 @@ def build_round_gap_by_type(rounds: DataFrame) -> DataFrame:
 def round_gap_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
     """Days since a company's previous round, per type of the later round: count, exact median and mean."""
     return build_round_gap_by_type(_src(spark, source_dir, "funding_rounds"))
+
+
+def build_investor_exit_multiples(investments: DataFrame, rounds: DataFrame, acquisition: DataFrame, ipos: DataFrame) -> DataFrame:
+    """Per investor, exit value over the valuation of the round it joined: deals, exact median, and those below 1.
+
+    A company's exit is its first dated acquisition or offering. Later dilution is ignored.
+    """
+    none = F.lit(None)
+    bought = acquisition.select(
+        F.col("acquired_object_id").alias("object_id"), F.to_date("acquired_at").alias("d"), F.lit(0).alias("rank"),
+        "acquisition_id", none.cast("string").alias("ipo_id"), to_usd("price_amount", "price_currency_code").alias("value"))
+    offered = ipos.select(
+        "object_id", F.to_date("public_at").alias("d"), F.lit(1).alias("rank"), none.cast("long").alias("acquisition_id"), "ipo_id",
+        to_usd("valuation_amount", "valuation_currency_code").alias("value"))
+    events = bought.unionByName(offered).where("d is not null and object_id is not null")
+    exits = events.groupBy("object_id").agg(F.min(F.struct("d", "rank", "acquisition_id", "ipo_id", "value")).alias("exit"))
+    valued = rounds.where("post_money_valuation_usd > 0").join(exits, "object_id").where("exit.value > 0 and funded_at <= exit.d").select(
+        "funding_round_id", (F.col("exit.value").cast("double") / F.col("post_money_valuation_usd").cast("double")).alias("multiple"))
+    deals = investments.select("investor_object_id", "funding_round_id").distinct().join(valued, "funding_round_id")
+    stats = exact_percentiles(deals, "investor_object_id", "multiple", "funding_round_id", {"median_multiple": 0.5})
+    losses = deals.groupBy(F.col("investor_object_id").alias("_investor")).agg(F.count_if(F.col("multiple") < 1).alias("losing_deals"))
+    return stats.join(losses, F.col("investor_object_id").eqNullSafe(F.col("_investor"))).select(
+        "investor_object_id", F.col("_n").alias("valued_deals"), "median_multiple", "losing_deals")
+
+
+def investor_exit_multiples(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How well each investor's deals paid off when the companies exited."""
+    return build_investor_exit_multiples(*[_src(spark, source_dir, n) for n in ("investments", "funding_rounds", "acquisition", "ipos")])

@@ -253,3 +253,23 @@ SELECT funding_round_type, max(n) AS rounds_with_previous,
        CAST(max(d) FILTER (WHERE pos = CAST(ceil(0.5 * n) AS BIGINT)) AS INTEGER) AS p50_days, avg(d) AS mean_days
 FROM r GROUP BY 1
 """
+
+INVESTOR_EXIT_MULTIPLES_SQL = f"""
+WITH ev AS (
+  SELECT acquired_object_id AS object_id, CAST(acquired_at AS DATE) AS d, 0 AS rk, acquisition_id AS a, NULL AS i,
+         {to_usd("price_amount", "price_currency_code")} AS exit_value FROM acquisition
+  UNION ALL
+  SELECT object_id, CAST(public_at AS DATE), 1, NULL, ipo_id, {to_usd("valuation_amount", "valuation_currency_code")} FROM ipos
+), e AS (
+  SELECT * FROM ev WHERE d IS NOT NULL AND object_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY object_id ORDER BY d, rk, a, i) = 1
+), m AS (
+  SELECT i.investor_object_id, CAST(e.exit_value AS DOUBLE) / CAST(r.post_money_valuation_usd AS DOUBLE) AS multiple
+  FROM (SELECT DISTINCT investor_object_id, funding_round_id FROM investments) i
+  JOIN funding_rounds r USING (funding_round_id) JOIN e ON e.object_id = r.object_id
+  WHERE e.exit_value > 0 AND r.post_money_valuation_usd > 0 AND r.funded_at <= e.d
+)
+SELECT investor_object_id, count(*) AS valued_deals, quantile_disc(multiple, 0.5) AS median_multiple,
+       count(*) FILTER (WHERE multiple < 1) AS losing_deals
+FROM m GROUP BY 1
+"""

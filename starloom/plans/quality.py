@@ -60,8 +60,8 @@ def profile_null_pct(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def profile_schema(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Column positions, names and type names of each source; reads no rows."""
-    return _union([profiling.schema_rows(spark, n, df) for n, df in _profiled(spark, source_dir).items()])
+    """Column positions, names and type names of each source as its files have them; reads no rows."""
+    return _union([profiling.schema_rows(spark, n, spark.read.parquet(f"{source_dir}/{n}.parquet")) for n in SOURCE_NAMES])
 
 
 def source_profile(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -393,6 +393,11 @@ def run_warehouse(
     return results
 
 
+def _write_calendar(store: WarehouseStore) -> dict:
+    """A version of the calendar that the date keys of bridge and facts point to."""
+    return store.tables.write_version("warehouse/dim_date", dim_date(store.spark))
+
+
 def _summary(spark, staged: dict[str, dict] | None, built: dict[str, dict] | None) -> DataFrame:
     rows = []
     for name in LOAD_ORDER if staged else []:
@@ -426,6 +431,7 @@ def full_refresh(
         built = run_warehouse(spark, staged, store, run_id, run_time, stop_after, resume)
         versions = [staged[n][k] for n in LOAD_ORDER for k in ("staged", "quarantine")]
         versions += [built[n]["version"] for n in DIMENSIONS + DEPENDENT_TABLES]
+        versions.append(_write_calendar(store))
         store.tables.publish(versions, tag=run_id)
     finally:
         store.audit.flush()
@@ -460,7 +466,7 @@ def warehouse_refresh(
     cur = store.published()
     staged = {n: {"staged": cur[f"staging/{n}"]} for n in LOAD_ORDER}
     built = run_warehouse(spark, staged, store, run_id, run_time or default_run_time(), resume=resume)
-    store.tables.publish([built[n]["version"] for n in DIMENSIONS + DEPENDENT_TABLES], tag=run_id)
+    store.tables.publish([*(built[n]["version"] for n in DIMENSIONS + DEPENDENT_TABLES), _write_calendar(store)], tag=run_id)
     return rows_frame(spark, [(n, built[n]["rows"]) for n in DIMENSIONS + DEPENDENT_TABLES],
                                  "table_name string, row_count bigint")
 
