@@ -85,59 +85,47 @@ def co_membership_pagerank(
 
         sum_u s(u) w(u, v) / W(u) = sum_{r in R(v)} S(r) - |R(v)| * s(v) / W(v)
 
-    where S(r) = sum_{u in r} s(u) / W(u). So one iteration is a sum per group
-    and a sum per node. Nodes with W = 0 spread their score evenly. The walk
-    starts from the weighted-degree distribution, which is close to the fixed
-    point, and iterates until no score changes by more than ``rel_tol`` of
-    itself; the remaining error is then within about damping / (1 - damping)
-    times that. Each iteration's per-node scores are fixed with a reliable
-    checkpoint, which keeps the plan from growing. Returns (node, score).
+    where S(r) = sum_{u in r} s(u) / W(u). So one step is a sum per group and
+    a sum per node. Memberships are laid out once by node and once by group,
+    so only these partial sums are shuffled.
+
+    Nodes with W = 0 spread their score evenly; as they only receive such even
+    shares, their common score has a closed form and they take no part in the
+    steps. The weights are symmetric, so the steps' eigenvalues are real and
+    within +-damping; Chebyshev acceleration then needs about a quarter of the
+    plain steps. They end when a plain step would change no score by more than
+    ``rel_tol`` of itself. Returns (node, score).
     """
     spark = members.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     nodes = members.select(node).where(F.col(node).isNotNull()).distinct()
     m = members.where(F.col(node).isNotNull() & F.col(group).isNotNull()).select(node, group).distinct()
-    sizes = m.groupBy(group).agg(F.count(F.lit(1)).alias("_size"))
-    m = m.join(sizes, group).where(F.col("_size") > 1).select(node, group)
-    # the static memberships, laid out once by group and once by node, so each iteration
-    # shuffles only its two sums
-    m_by_group = _cut(m.repartition(parts, group))
-    deg = m.groupBy(node).agg(F.count(F.lit(1)).alias("_groups"))
-    w = m.join(sizes, group).groupBy(node).agg(F.sum(F.col("_size") - 1).alias("_w"))
-    info = _cut(nodes.join(deg, node, "left").join(w, node, "left").select(
-        node, F.coalesce("_groups", F.lit(0)).alias("_groups"), F.coalesce("_w", F.lit(0)).cast("double").alias("_w")
-    ).repartition(parts, node))
-    n = info.count()
-    if n == 0:
-        return info.select(node, F.lit(None).cast("double").alias("score"))
-    total_w = info.agg(F.sum("_w")).first()[0] or 0.0
-    start = F.lit((1 - damping) / n) + (
-        F.lit(damping) * F.col("_w") / F.lit(total_w) if total_w > 0 else F.lit(damping / n))
-    scores = _cut(info.select(node, "_groups", "_w", start.alias("score")))
-    # mass of nodes without co-members, spread evenly; computed with each convergence check
-    dangling = scores.agg(F.coalesce(F.sum(F.when(F.col("_w") == 0, F.col("score"))), F.lit(0.0))).first()[0]
+    sizes = m.groupBy(group).agg(F.count(F.lit(1)).alias("_size")).where("_size > 1")
+    by_node = _cut(m.join(sizes, group).select(node, group, "_size").repartition(parts, node))
+    by_group = _cut(by_node.select(node, group).repartition(parts, group))
+    linked = by_node.groupBy(node).agg(F.count(F.lit(1)).alias("_groups"), F.sum(F.col("_size") - 1).cast("double").alias("_w"))
+    n = nodes.count()
+    n_linked, total_w = linked.agg(F.count(F.lit(1)), F.sum("_w")).first()
+    base = (1 - damping) / (n - damping * (n - n_linked) or 1)
+    isolated = nodes.join(linked, node, "left_anti").select(node, F.lit(base).alias("score"))
+    if not n_linked:
+        return isolated
+    # close to the solution: what the even shares leave, by weighted degree
+    start = F.lit(base) + F.lit(1 - base * n) * F.col("_w") / F.lit(total_w)
+    scores = _cut(linked.select(node, "_groups", "_w", start.alias("score"), F.lit(0.0).alias("_before")))
+    omega, step = 1.0, 0
     while True:
-        share = F.when(F.col("_w") > 0, F.col("score") / F.col("_w")).otherwise(F.lit(0.0))
-        shares = scores.where(F.col("_w") > 0).select(node, share.alias("_s"))
-        per_group = m_by_group.join(shares, node).groupBy(group).agg(F.sum("_s").alias("_S"))
-        inflow = m_by_group.join(per_group, group).groupBy(node).agg(F.sum("_S").alias("_in"))
-        new = scores.join(inflow, node, "left").select(
-            node, "_groups", "_w",
-            (F.lit((1 - damping) / n) + F.lit(damping) * (
-                F.coalesce(F.col("_in"), F.lit(0.0)) - F.col("_groups") * share + F.lit(dangling / n)
-            )).alias("score"),
-            F.col("score").alias("_old"),
-        )
-        new = _cut(new)
-        stats = new.agg(
-            F.max(F.abs(F.col("score") - F.col("_old")) / F.col("score")).alias("change"),
-            F.coalesce(F.sum(F.when(F.col("_w") == 0, F.col("score"))), F.lit(0.0)).alias("dangling"),
-        ).first()
-        dangling = stats["dangling"]
-        scores = new.drop("_old")
-        if stats["change"] is not None and stats["change"] < rel_tol:
-            break
-    return scores.select(node, "score")
+        shares = scores.select(node, (F.col("score") / F.col("_w")).alias("_s"))
+        per_group = by_node.join(shares, node).groupBy(group).agg(F.sum("_s").alias("_sum"))
+        inflow = by_group.join(per_group, group).groupBy(node).agg(F.sum("_sum").alias("_in"))
+        plain = F.lit(base) + F.lit(damping) * (F.col("_in") - F.col("_groups") * F.col("score") / F.col("_w"))
+        scores = _cut(scores.join(inflow, node).select(
+            node, "_groups", "_w", (F.lit(omega) * plain + F.lit(1 - omega) * F.col("_before")).alias("score"),
+            F.col("score").alias("_before"), plain.alias("_plain")))
+        step += 1
+        omega = 1 / (1 - damping ** 2 * omega / (2 if step == 1 else 4))
+        if step % 3 == 0 and scores.agg(F.max(F.abs(F.col("_plain") - F.col("_before")) / F.abs("_plain"))).first()[0] < rel_tol:
+            return scores.select(node, F.col("_plain").alias("score")).union(isolated)
 
 
 def functional_roots(parents: DataFrame, node: str, parent: str) -> DataFrame:
@@ -148,8 +136,8 @@ def functional_roots(parents: DataFrame, node: str, parent: str) -> DataFrame:
     parent steps until the first arrival at the root (a cycle's root arrives
     back at itself after the cycle's length). Pointer doubling: after k rounds
     every node knows its 2**k-th ancestor, the smallest node on the way and
-    the distance, so ceil(log2(n)) + 1 rounds suffice. Returns (node, root, depth)
-    for every node that has a parent.
+    the distance, so ceil(log2(n)) + 1 rounds suffice; they end sooner once no
+    pointer moves. Returns (node, root, depth) for every node that has a parent.
     """
     edges = parents.select(node, parent).where(F.col(node).isNotNull() & F.col(parent).isNotNull())
     all_nodes = edges.select(F.col(node).alias("v")).union(edges.select(F.col(parent).alias("v"))).distinct()
@@ -165,8 +153,10 @@ def functional_roots(parents: DataFrame, node: str, parent: str) -> DataFrame:
     for _ in range(rounds):
         nxt = jump.select(F.col("v").alias("_a"), F.col("anc").alias("_anc2"), F.col("low").alias("_low2"))
         jump = _cut(jump.join(nxt, jump["anc"] == nxt["_a"]).select(
-            "v", F.col("_anc2").alias("anc"), F.least("low", "_low2").alias("low"), "is_root"
+            "v", F.col("_anc2").alias("anc"), F.least("low", "_low2").alias("low"), "is_root", (F.col("anc") != F.col("_anc2")).alias("moved")
         ))
+        if jump.where("moved").isEmpty():
+            break
     # far ancestor: a root (fixed point) or a node on a cycle; a cycle's root is its smallest node
     far = jump.select("v", F.col("anc").alias("far"))
     far_info = base.select(F.col("v").alias("far"), F.col("is_root").alias("far_is_root")).join(
@@ -184,8 +174,10 @@ def functional_roots(parents: DataFrame, node: str, parent: str) -> DataFrame:
     for _ in range(rounds):
         nxt = step.select(F.col("v").alias("_a"), F.col("anc").alias("_anc2"), F.col("dist").alias("_d2"))
         step = _cut(step.join(nxt, step["anc"] == nxt["_a"]).select(
-            "v", F.col("_anc2").alias("anc"), (F.col("dist") + F.col("_d2")).alias("dist")
+            "v", F.col("_anc2").alias("anc"), (F.col("dist") + F.col("_d2")).alias("dist"), (F.col("anc") != F.col("_anc2")).alias("moved")
         ))
+        if step.where("moved").isEmpty():
+            break
     # depth(v) = 1 + distance from parent(v) to the root
     return edges.join(step.select(F.col("v").alias(parent), F.col("dist").alias("_pd")), parent).join(
         root.select(F.col("v").alias(node), "root"), node

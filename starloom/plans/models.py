@@ -13,7 +13,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.recommendation import ALS
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.keys import assign_surrogate_key
@@ -88,24 +88,28 @@ def build_exit_likelihood(rounds: DataFrame, investments: DataFrame, acquisition
 
 def exit_likelihood_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exit probability of every funded company, learned from companies first funded before 2011."""
-    r = lambda n: read_table_files(spark, source_dir, n)
-    return build_exit_likelihood(r("funding_rounds"), r("investments"), r("acquisition"), r("ipos"))
+    return build_exit_likelihood(*(read_table_files(spark, source_dir, n) for n in ("funding_rounds", "investments", "acquisition", "ipos")))
 
 
 def round_features(rounds: DataFrame, investments: DataFrame) -> DataFrame:
-    """Per dated round with a positive size: log size and features known when the round was raised."""
-    dated = rounds.where(F.col("funded_at").isNotNull() & (F.col("raised_amount_usd") > 0) & F.col("object_id").isNotNull())
-    amount = F.col("raised_amount_usd").cast("double")
-    base = dated.select("funding_round_id", "object_id", "funded_at", "funding_round_type", amount.alias("_amount"))
+    """Per dated round with a positive size: log size and features known when the round was raised.
+
+    A company's history holds its rounds of earlier days only. A round without
+    a company has no history.
+    """
+    company = F.coalesce("object_id", F.concat(F.lit("round "), "funding_round_id"), F.lit("round"))
+    dated = rounds.where(F.col("funded_at").isNotNull() & (F.col("raised_amount_usd") > 0)).withColumn("_company", company)
+    days = dated.groupBy("_company", "funded_at").agg(F.sum("raised_amount_usd").cast("double").alias("_amount"))
     # running values per company over range slices, so a company with very many rounds is not one task
-    run = ordered_running(base, ["object_id"], ["funded_at", "funding_round_id"], sum_col="_amount", lag_col="funded_at")
-    hist = run.select(
-        "funding_round_id", "object_id", "funded_at", F.coalesce("funding_round_type", F.lit("unknown")).alias("round_type"),
-        F.log1p("_amount").alias("log_size"),
-        (F.col("_row_number") - 1).cast("double").alias("prior_rounds"),
-        F.log1p(F.col("_running_sum") - F.col("_amount")).alias("log_prior_raised"),
-        F.coalesce(F.datediff("funded_at", "_lag"), F.lit(-1)).cast("double").alias("days_since_prior"),
-        F.year("funded_at").cast("double").alias("year"),
+    run = ordered_running(days, ["_company"], ["funded_at"], sum_col="_amount", lag_col="funded_at")
+    before = run.select(
+        "_company", "funded_at", (F.col("_row_number") - 1).cast("double").alias("prior_days"),
+        F.log1p(F.greatest(F.col("_running_sum") - F.col("_amount"), F.lit(0.0))).alias("log_prior_raised"),
+        F.coalesce(F.datediff("funded_at", "_lag"), F.lit(-1)).cast("double").alias("days_since_prior"))
+    hist = dated.join(before, ["_company", "funded_at"]).select(
+        "funding_round_id", "object_id", "funded_at", "funding_round_type", F.coalesce("funding_round_type", F.lit("unknown")).alias("round_type"),
+        F.log(F.col("raised_amount_usd").cast("double")).alias("log_size"),
+        "prior_days", "log_prior_raised", "days_since_prior", F.year("funded_at").cast("double").alias("year"),
     )
     per_round = investments.groupBy("funding_round_id").agg(
         F.count(F.lit(1)).alias("n_investments"), F.approx_count_distinct("investor_object_id").alias("n_investors")
@@ -113,54 +117,63 @@ def round_features(rounds: DataFrame, investments: DataFrame) -> DataFrame:
     return hist.join(per_round, "funding_round_id", "left").fillna(0, ["n_investments", "n_investors"])
 
 
-ROUND_NUMERIC = ["prior_rounds", "log_prior_raised", "days_since_prior", "year", "n_investments", "n_investors"]
+ROUND_NUMERIC = ["prior_days", "log_prior_raised", "days_since_prior", "year", "n_investments", "n_investors"]
+
+
+def _fit_round_size(train: DataFrame) -> Column:
+    """Log size of a round as a column expression of its features, fitted to ``train``; NULL if that is empty."""
+    if train.isEmpty():
+        return F.lit(None).cast("double")
+    idx = StringIndexer(inputCol="round_type", outputCol="type_idx", handleInvalid="keep")
+    enc = OneHotEncoder(inputCols=["type_idx"], outputCols=["type_vec"], handleInvalid="keep")
+    asm = VectorAssembler(inputCols=ROUND_NUMERIC + ["type_vec"], outputCol="features", handleInvalid="keep")
+    lr = LinearRegression(featuresCol="features", labelCol="log_size", regParam=0.01, elasticNetParam=0.0)
+    model = Pipeline(stages=[idx, enc, asm, lr]).fit(train)
+    fitted = model.stages[-1]
+    numeric, by_type = fitted.coefficients[:len(ROUND_NUMERIC)], fitted.coefficients[len(ROUND_NUMERIC):]
+    value = F.lit(float(fitted.intercept))
+    for name, weight in zip(ROUND_NUMERIC, numeric):
+        value = value + F.lit(float(weight)) * F.col(name)
+    # types not seen in training have no weight and add nothing
+    for label, weight in zip(model.stages[0].labels, by_type):
+        value = value + F.when(F.col("round_type") == label, float(weight)).otherwise(0.0)
+    return value
 
 
 def build_round_size_regression(rounds: DataFrame, investments: DataFrame, test_from: dt.date = dt.date(2013, 1, 1)):
     """Linear model of log round size; trained on rounds before ``test_from``, evaluated on later ones.
 
     Returns (predictions, metrics): per-round actual and predicted sizes, and
-    RMSE on the log scale of the model and of the training-mean baseline.
+    per type of held-out round the root mean squared errors, on the log scale,
+    of the model and of always predicting the mean of all training rounds.
     """
     data = round_features(rounds, investments).withColumn("in_training", F.col("funded_at") < F.lit(test_from))
-    idx = StringIndexer(inputCol="round_type", outputCol="type_idx", handleInvalid="keep")
-    enc = OneHotEncoder(inputCols=["type_idx"], outputCols=["type_vec"], handleInvalid="keep")
-    asm = VectorAssembler(inputCols=ROUND_NUMERIC + ["type_vec"], outputCol="features", handleInvalid="keep")
-    lr = LinearRegression(featuresCol="features", labelCol="log_size", regParam=0.01, elasticNetParam=0.0)
-    model = Pipeline(stages=[idx, enc, asm, lr]).fit(data.where("in_training"))
-    types, fitted = model.stages[0].labels, model.stages[-1]
-    w = [float(x) for x in fitted.coefficients.toArray()]
-    # prediction as a column expression: numeric terms plus the weight of the round's type;
-    # types without a slot of their own (the encoder's dropped last slot, unseen types) add nothing
-    pred_expr = F.lit(float(fitted.intercept))
-    for i, name in enumerate(ROUND_NUMERIC):
-        pred_expr = pred_expr + F.lit(w[i]) * F.coalesce(F.col(name).cast("double"), F.lit(0.0))
-    type_w = None
-    for j, t in enumerate(types[: len(w) - len(ROUND_NUMERIC)]):
-        cond = F.col("round_type") == F.lit(t)
-        val = F.lit(w[len(ROUND_NUMERIC) + j])
-        type_w = F.when(cond, val) if type_w is None else type_w.when(cond, val)
-    if type_w is not None:
-        pred_expr = pred_expr + F.coalesce(type_w, F.lit(0.0))
+    prediction = _fit_round_size(data.where("in_training"))
     pred = data.select(
-        "funding_round_id", "object_id", "round_type", "in_training",
-        F.expm1("log_size").alias("actual_usd"), F.expm1(pred_expr).alias("predicted_usd"),
-        "log_size", pred_expr.alias("log_prediction"),
-    )
-    mean_train = data.where("in_training").agg(F.avg("log_size").alias("m"))
-    metrics = pred.where(~F.col("in_training")).withColumn("_j", F.lit(1)).join(
-        F.broadcast(mean_train.withColumn("_j", F.lit(1))), "_j").agg(
-        F.count(F.lit(1)).alias("test_rounds"),
-        F.sqrt(F.avg(F.pow(F.col("log_prediction") - F.col("log_size"), 2))).alias("rmse_log"),
-        F.sqrt(F.avg(F.pow(F.col("m") - F.col("log_size"), 2))).alias("baseline_rmse_log"),
+        "funding_round_id", "object_id", "funding_round_type", "round_type", "in_training",
+        F.exp("log_size").alias("actual_usd"), F.exp(prediction).alias("predicted_usd"),
+        "log_size", prediction.alias("log_prediction"),
     )
+    mean = F.lit(data.where("in_training").agg(F.avg("log_size")).first()[0]).cast("double")
+
+    def rmse(predicted: Column) -> Column:  # rounded, as the order of a sum of doubles varies
+        return F.round(F.sqrt(F.avg(F.pow(predicted - F.col("log_size"), 2))), 9)
+
+    metrics = pred.where("not in_training").groupBy("funding_round_type").agg(
+        F.count(F.lit(1)).alias("held_out_rounds"), rmse(mean).alias("baseline_rmse"), rmse(F.col("log_prediction")).alias("model_rmse"))
     return pred, metrics
 
 
+def round_size_regression_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Error of the round-size model per round type, on rounds since 2014 that it has not seen."""
+    _, metrics = build_round_size_regression(
+        read_table_files(spark, source_dir, "funding_rounds"), read_table_files(spark, source_dir, "investments"), dt.date(2014, 1, 1))
+    return metrics
+
+
 def round_size_regression(spark: SparkSession, source_dir: str) -> DataFrame:
     """Predicted and actual size of every dated round, from history, type, date and investors."""
-    r = lambda n: read_table_files(spark, source_dir, n)
-    pred, _ = build_round_size_regression(r("funding_rounds"), r("investments"))
+    pred, _ = build_round_size_regression(read_table_files(spark, source_dir, "funding_rounds"), read_table_files(spark, source_dir, "investments"))
     return pred.select("funding_round_id", "object_id", "round_type", "in_training", "actual_usd", "predicted_usd")
 
 

@@ -179,11 +179,10 @@ def stage_table(
 
 
 def _outcome_metrics():
-    is_ = lambda o: F.col("_outcome") == o
     return [
         F.coalesce(F.sum("_copies"), F.lit(0)).alias("copies"),
-        F.count_if(is_("staged")).alias("staged"),
-        F.count_if(is_("quarantined")).alias("quarantined"),
+        F.count_if(F.col("_outcome") == "staged").alias("staged"),
+        F.count_if(F.col("_outcome") == "quarantined").alias("quarantined"),
     ]
 
 

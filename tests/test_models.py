@@ -15,7 +15,9 @@ def src():
 
 
 def test_exit_model_is_calibrated_on_training_companies(spark, src):
-    r = lambda n: read_table_files(spark, src, n)
+    def r(name):
+        return read_table_files(spark, src, name)
+
     scored = models.exit_likelihood_model(spark, src)
     labels = exited_companies(r("acquisition"), r("ipos")).select("object_id", F.lit(1).alias("y"))
     stats = scored.join(labels, "object_id", "left").where("in_training").agg(
@@ -30,15 +32,24 @@ def test_exit_model_is_calibrated_on_training_companies(spark, src):
 
 
 def test_round_size_regression_reports_held_out_error(spark, src):
-    r = lambda n: read_table_files(spark, src, n)
-    pred, metrics = models.build_round_size_regression(r("funding_rounds"), r("investments"))
-    m = metrics.first()
-    assert m["test_rounds"] > 0 and m["rmse_log"] is not None
+    rounds, investments = (read_table_files(spark, src, n) for n in ("funding_rounds", "investments"))
+    pred, metrics = models.build_round_size_regression(rounds, investments)
+    rows = metrics.collect()
+    held_out = rounds.where("raised_amount_usd > 0 and funded_at >= '2013-01-01'").count()
+    assert sum(r["held_out_rounds"] for r in rows) == held_out > 0
     # on unseen rounds the model is at least as good as predicting the training mean, within noise
-    assert m["rmse_log"] <= m["baseline_rmse_log"] * 1.05
+    total = {c: sum(r["held_out_rounds"] * r[c] ** 2 for r in rows) for c in ("model_rmse", "baseline_rmse")}
+    assert total["model_rmse"] <= total["baseline_rmse"] * 1.1
     assert pred.where("predicted_usd IS NULL").count() == 0
 
 
+def test_round_size_errors_without_training_rounds_are_null(spark, src):
+    rounds, investments = (read_table_files(spark, src, n) for n in ("funding_rounds", "investments"))
+    late = rounds.where("funded_at >= '2013-01-01'").withColumn("object_id", F.lit(None).cast("string"))
+    rows = models.build_round_size_regression(late, investments)[1].collect()
+    assert rows and all(r["model_rmse"] is None and r["baseline_rmse"] is None for r in rows)
+
+
 def test_recommendations_exclude_backed_companies(spark, src):
     inv = read_table_files(spark, src, "investments")
     recs = models.build_investor_recommendations(inv, k=5, rank=8, max_iter=5)
