@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 from starloom.llm.arrow import slices
 from starloom.session import ship_library
 
-#: Comments, elements whose content is no text, and tags.
+#: Comments, elements whose content is no text, and tags. Only an svg can close itself; a longer name, such as svg-icon, is another element.
 MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(?P<raw>script|style|title|textarea|iframe|noscript|template|svg)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"""
+    r"""<!--.*?(?:-->|\Z)|<svg(?=[\s/])(?:[^>"']|"[^"]*"|'[^']*')*+(?<=/)>"""
+    r"""|<(?P<raw>script|style|title|textarea|iframe|noscript|template|svg)(?=[\s/>])[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"""
     r"""|<(?P<close>/)?(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>(?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?/][^>]*>""", re.S | re.I)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")

@@ -25,6 +25,11 @@ def test_page_without_marks_uses_text_and_neighbours():
     assert html_text.main_text(page).startswith("Some words") and "Short one" in html_text.main_text(page)
 
 
+def test_elements_named_like_raw_ones():
+    for icon in ('<svg-icon name="menu"></svg-icon>', "<template-card>", '<svg viewBox="0 0 9 9" title="a>b"/>', "<svg/>", "<svg><path d=''/></svg>", "<style-guide></style-guide>"):
+        assert html_text.main_text(PAGE.replace("<nav>", f"<nav>{icon}").replace("{open}", f"{icon}<article>").replace("{close}", "</article>")) == TEXT, icon
+
+
 def test_odd_pages(spark):
     pages = [None, "", "plain text only, without any markup at all.", "<p>a < b and c", "<div" * 2000, "<script>never closed <p>x</p>", "<p>" + "long " * 50000 + "</p>", "</p></div>&#x41;&bogus; end of the text here."]
     df = spark.createDataFrame([(i, h, "clash") for i, h in enumerate(pages)], "page_id long, html string, text string")
