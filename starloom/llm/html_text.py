@@ -29,6 +29,8 @@ MARKUP = re.compile(
     r"""|<(?P<raw>script|style|title|textarea|iframe|noscript|template|svg)(?=[\s/>])[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"""
     r"""|<(?P<close>/)?(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>(?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?/][^>]*>""", re.S | re.I)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+#: Names that tell what a container has or belongs to, not what it is.
+TRAITS = re.compile(r"(?:has|with|without|no|is|category|tag)[-_]", re.I)
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data dfn em font i ins del kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
@@ -45,10 +47,23 @@ BOILERPLATE_NAMES = frozenset(
 
 #: Score of a block: positive for content, negative for boilerplate.
 IN_CONTENT, IN_BOILERPLATE, PER_WORD, MOST_WORDS, SENTENCE, LINKED, BIAS = 3.0, -6.0, 0.06, 30, 0.5, -3.0, -0.6
+#: How much more a character counts inside an element that marks the article, when the container of the article is sought.
+MARKED = 5
 #: Capacity between blocks next to each other, and between successive blocks of one parent.
 ADJACENT, SIBLINGS = 0.4, 0.8
 
 
+class Side:
+    """A container marked as boilerplate, inside another one (``outer``) or none."""
+
+    def __init__(self, outer: Side | None, wrapper: bool):
+        self.outer = outer
+        self.wrapper = wrapper  # may as well hold the article: a form, or a name that only mentions a side part
+        self.article = False  # an element in it marks the article
+        self.weight = 0  # of its running text, without that of side parts inside it
+        self.stands = True
+
+
 class Block(NamedTuple):
     text: str
     linked: int  # characters inside links
@@ -58,9 +73,14 @@ class Block(NamedTuple):
 
 
 def blocks_of(page: str) -> list[Block]:
-    """The text blocks of a page in order. Unclosed and stray tags are tolerated; references are decoded."""
+    """The text blocks of a page in order. Unclosed and stray tags are tolerated; references are decoded.
+
+    A boilerplate mark holds for all text below it, unless its container turns out to hold the article.
+    """
     blocks: list[Block] = []
-    stack = [("", 0, False, False)]  # tag, number of the container, inside content, inside boilerplate
+    around: list[Side | None] = []  # the innermost marked container of each block
+    sides: list[Side] = []
+    stack: list[tuple[str, int, bool, Side | None]] = [("", 0, False, None)]  # tag, number of the container, inside content, inside boilerplate
     parts: list[str] = []
     linked = count = at = 0
     in_link = False
@@ -70,7 +90,9 @@ def blocks_of(page: str) -> list[Block]:
         if parts:
             text = " ".join(html.unescape("".join(parts)).split())
             if text:
-                blocks.append(Block(text, linked, *stack[-1][1:]))
+                _, parent, content, side = stack[-1]
+                blocks.append(Block(text, linked, parent, content, side is not None))
+                around.append(side)
             parts.clear()
             linked = 0
 
@@ -94,15 +116,60 @@ def blocks_of(page: str) -> list[Block]:
         elif tag not in EMPTY:
             if stack[-1][0] == tag and tag in ("p", "li", "option", "tr", "td", "th", "dt", "dd"):
                 stack.pop()
-            names = {part.lower() for found in NAMES.findall(m["attributes"]) for part in NAME_PARTS.findall("".join(found))} if "=" in m["attributes"] else ()
-            _, parent, content, boilerplate = stack[-1]
-            boilerplate |= tag in BOILERPLATE_TAGS or tag == "header" and not content or tag not in ("html", "body") and not BOILERPLATE_NAMES.isdisjoint(names)
-            content |= tag in CONTENT_TAGS or not CONTENT_NAMES.isdisjoint(names)
+            found = ["".join(x) for x in NAMES.findall(m["attributes"])] if "=" in m["attributes"] else []
+            names = {part.lower() for x in found for part in NAME_PARTS.findall(x)}
+            _, parent, content, side = stack[-1]
+            article = tag in CONTENT_TAGS or not CONTENT_NAMES.isdisjoint(names)
+            named = tag not in ("html", "body") and not BOILERPLATE_NAMES.isdisjoint(names)
+            if named or tag in BOILERPLATE_TAGS or tag == "header" and not content:
+                side = Side(side, tag == "form" or tag not in BOILERPLATE_TAGS and tag != "header" and not any(map(names_side, " ".join(found).split())))
+                sides.append(side)
+            if side and (tag in CONTENT_TAGS or article and any(map(names_article, " ".join(found).split()))):
+                side.article = True
+            content |= article
             count += 1
-            stack.append((tag, parent if tag in PARAGRAPHS else count, content, boilerplate))
+            stack.append((tag, parent if tag in PARAGRAPHS else count, content, side))
     parts.append(page[at:])
     end_block()
-    return blocks
+    free_article(blocks, around, sides)
+    return [b._replace(boilerplate=in_side_part(side)) for b, side in zip(blocks, around)]
+
+
+def free_article(blocks: list[Block], around: list[Side | None], sides: list[Side]) -> None:
+    """Lift the marks of containers that hold most of the page's running text outside further side parts."""
+    total = 0
+    for b, side in zip(blocks, around):
+        weight = max(0, len(b.text) - b.linked) * (MARKED if b.content else 1)
+        total += weight
+        if side:
+            side.weight += weight
+    for side in reversed(sides):  # inner ones first
+        if (side.wrapper or side.article) and 2 * side.weight > total:
+            side.stands = False
+            if side.outer:
+                side.outer.weight += side.weight
+                side.outer.article |= side.article
+        else:
+            total -= side.weight
+
+
+def in_side_part(side: Side | None) -> bool:
+    while side and not side.stands:
+        side = side.outer
+    return side is not None
+
+
+def names_article(name: str) -> bool:
+    """Whether a class, id or role name marks the article, as post-content does and footer-content does not."""
+    parts = [part.lower() for part in NAME_PARTS.findall(name)]
+    marks = sum(part in CONTENT_NAMES for part in parts)
+    return marks > 1 or marks == 1 and BOILERPLATE_NAMES.isdisjoint(parts)
+
+
+def names_side(name: str) -> bool:
+    """Whether a class, id or role name calls its element a side part, as site-footer does and has-sidebar does not."""
+    parts = NAME_PARTS.findall(name)
+    return bool(parts) and parts[-1].lower() in BOILERPLATE_NAMES and not TRAITS.match(name)
 
 
 def score(block: Block) -> float:

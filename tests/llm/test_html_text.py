@@ -30,6 +30,24 @@ def test_elements_named_like_raw_ones():
         assert html_text.main_text(PAGE.replace("<nav>", f"<nav>{icon}").replace("{open}", f"{icon}<article>").replace("{close}", "</article>")) == TEXT, icon
 
 
+def test_article_inside_marked_wrappers():
+    wrappers = ['<form id="aspnetForm">', '<div class="content-sidebar-wrap">', '<div class="has-sidebar">', '<form><div class="has-sidebar no-ads">', '<div class="sidebar">']
+    for wrapper in wrappers:
+        page = PAGE.replace("</header>", "</header>" + wrapper).replace("{open}", "<article>").replace("{close}", "</article>")
+        assert html_text.main_text(page) == TEXT, wrapper
+    assert html_text.main_text(PAGE.replace("{open}", '<article class="post category-social">').replace("{close}", "</article>")) == TEXT
+    words = "Some words make a sentence that is long enough to be read by all who come here."
+    for wrapper in wrappers[:4]:
+        assert html_text.main_text(f"<body><nav><a href=/>Home</a></nav>{wrapper}<div><p>{words}</p><p>{words}</p></div><footer>All rights reserved.</footer>") == f"{words} {words}", wrapper
+
+
+def test_side_parts_stay_out():
+    post = "<article><p>" + "A few words of the article. " * 9 + "</p>{}</article>"
+    for part in ('<form class="x"><p>Subscribe to our letter and get all the news by mail.</p></form>', '<div class="related-posts"><article><p>Another post that you may like to read.</p></article></div>'):
+        assert "letter" not in (text := html_text.main_text(post.format(part))) and "Another" not in text and text
+    assert html_text.main_text('<nav><a href="/a">One</a></nav><footer><div class="footer-content">All rights reserved.</div></footer>') == ""
+
+
 def test_odd_pages(spark):
     pages = [None, "", "plain text only, without any markup at all.", "<p>a < b and c", "<div" * 2000, "<script>never closed <p>x</p>", "<p>" + "long " * 50000 + "</p>", "</p></div>&#x41;&bogus; end of the text here."]
     df = spark.createDataFrame([(i, h, "clash") for i, h in enumerate(pages)], "page_id long, html string, text string")
