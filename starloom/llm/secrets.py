@@ -38,11 +38,18 @@ BASE_RULES = (
     Rule("access", rb"AKIA[A-Z0-9]+", 0, 18),
     Rule("hex", rb"[0-9a-f]{16,}"),
 )
+#: A private key up to its END line. Without one, its header lines and base64 lines; only the last of these may be short.
+#: Line breaks may be written as escapes.
+PRIVATE_KEY = (
+    rb"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----(?:[^-]*+(?:-(?!----)[^-]*+)*+-----END [A-Z ]{0,40}PRIVATE KEY-----"
+    rb"|(?:(?:[\s>\"']|\\[nr])*+(?:Proc-Type|DEK-Info|Comment):[^\r\n\\]*+)*+(?:(?:[\s>\"']|\\[nr])*+[A-Za-z0-9+/]{16,}+={0,2})*+"
+    rb"(?:[\x20\t]*+(?:\r?\n|(?:\\r)?\\n)[\x20\t>]*+[A-Za-z0-9+/]++={0,2}(?=[\x20\t]*+(?:[\r\n\\\"']|\Z)))?)"
+)
 MORE_RULES = (
-    Rule("private_key", rb"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY),
     Rule("web_token", rb"eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
     Rule("bearer", rb"(?i:bearer)\x20+([A-Za-z0-9._~+/-]+)", 1, 20),
-    Rule("url_login", rb"://[^\s/:@]{1,64}:[^\s/:@]{3,64}@"),
+    Rule("url_login", rb"://[^\s/:@]+:[^\s/:@]{3,}@"),
 )
 MAX_SPELLINGS = 64
 
