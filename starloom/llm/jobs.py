@@ -82,10 +82,10 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def document_licenses(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Licence notices in every document: places of the three base phrases, and the labels of all phrases."""
+    """Licence notices in every document: places of the three base phrases, and the labels of all phrases and licence texts."""
     found = licenses.license_notices(_table(spark, source_dir, "documents"), licenses.BASE_PHRASES | licenses.MORE_PHRASES)
     base = F.filter("places", lambda p: p["label"].isin(list(licenses.BASE_PHRASES.values())))
     starts = F.transform("_base", lambda p: p["start"])
     return found.withColumn("_base", base).select(
         "doc_id", "n_words", F.size("_base").cast("long").alias("n_base"), F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
-        _labels(F.col("_base")).alias("base_labels"), _labels(F.col("places")).alias("labels"), "score")
+        _labels(F.col("_base")).alias("base_labels"), _labels(F.concat("places", "texts")).alias("labels"), "score")

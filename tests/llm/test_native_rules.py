@@ -4,7 +4,7 @@ import random
 import re
 from collections import Counter
 
-from starloom.llm import licenses, quality
+from starloom.llm import jobs, licenses, quality
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -54,3 +54,26 @@ def test_license_notices(spark):
         assert got[i]["n_words"] == len(words) and 0 <= got[i]["score"] <= 1 and (want or got[i]["score"] == 0)
         assert sorted((p["label"], p["start"]) for p in got[i]["places"]) == sorted(want), t
     assert licenses.license_notices(df.limit(0), phrases).count() == 0
+
+
+def test_license_texts(spark, workdir):
+    mit = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files, to deal
+ * in the Software without restriction, subject to the following conditions: The above copyright notice and this permission notice shall be included in all copies."""
+    bsd = """# Redistribution and use in source and binary forms, with or without
+# modification, are permitted provided that the following conditions are met:
+# 1. Redistributions of source code must retain the above copyright notice.
+# 2. Redistributions in binary form must reproduce the above copyright notice."""
+    endorse = " 3. Neither the name of the owner nor the names of its contributors may be used to endorse or promote products derived from this software."
+    isc = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+    provided = ", provided that the above copyright notice and this permission notice appear in all copies."
+    cases = [(mit, [("mit", 0)]), (bsd, [("bsd-2", 0)]), (bsd + endorse, [("bsd-3", 0)]), (isc + provided, [("isc", 7)]), (isc + ".", [("0bsd", 7)]),
+             ("x " + bsd + endorse + " " + bsd + " " + mit, None), ("Permission is hereby granted, free of charge, to read this.", []), (bsd[:90], [])]
+    df = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], "doc_id long, text string")
+    got = {r["doc_id"]: r for r in licenses.license_notices(df, licenses.BASE_PHRASES | licenses.MORE_PHRASES).collect()}
+    for i, (text, want) in enumerate(cases):
+        places = [tuple(p) for p in got[i]["texts"]]
+        assert places == want if want is not None else sorted(label for label, _ in places) == ["bsd-2", "bsd-3", "mit"], text
+        assert (got[i]["score"] > 0) == bool(places) and not got[i]["places"]
+    df.write.parquet(f"{workdir}/documents.parquet")
+    first = jobs.document_licenses(spark, workdir).where("doc_id = 0").first()
+    assert (first["labels"], first["base_labels"], first["n_base"]) == ("mit", "", 0)
