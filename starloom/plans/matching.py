@@ -14,21 +14,28 @@ spelling differences, each anchored by evidence that the same person is meant:
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.graph import bipartite_components
 from starloom.sources.readers import read_table_files
 
-# Accented Latin letters and the ASCII letters they fold to, position by position.
-ACCENTED = "áàâäãåāéèêëēíìîïīóòôöõøōúùûüūýÿñçšžłđæœ"
-FOLDED = "aaaaaaaeeeeeiiiiiooooooouuuuuyyncszldao"
+# Letters with marks (Latin, Greek, Cyrillic) and the letters they fold to, position by position.
+_PLAIN = {c: d[0] for c in map(chr, range(0xC0, 0x2000))
+          if len(d := unicodedata.normalize("NFD", c)) > 1 and all("\u0300" <= m <= "\u036f" for m in d[1:])}
+_PLAIN |= dict(zip("øłđðħıŧæœ", "olddhitao"))
+ACCENTED, FOLDED = "".join(_PLAIN), "".join(_PLAIN.values())
+
+# Scripts in which one character is a syllable or a word.
+SYLLABLES = r"[\p{IsHan}\p{IsHangul}]"
 
 
 def fold_name(c) -> F.Column:
-    """Lower-case, fold accents, keep letters and spaces, collapse spaces."""
-    s = F.translate(F.lower(c), ACCENTED, FOLDED)
-    s = F.regexp_replace(s, "[^a-z ]", " ")
+    """Lower-case, fold accents, keep letters of every script and spaces, collapse spaces."""
+    s = F.regexp_replace(F.translate(F.lower(c), ACCENTED, FOLDED), r"[\u0300-\u036f]", "")
+    s = F.regexp_replace(F.regexp_replace(s, "ß", "ss"), r"[^\p{L}\p{M} ]", " ")
     return F.trim(F.regexp_replace(s, " +", " "))
 
 
@@ -46,14 +53,15 @@ def person_keys(people: DataFrame, relationships: DataFrame) -> DataFrame:
         F.array_sort(tokens).alias("tok"),
         F.array_sort(F.transform(F.filter(tokens, lambda t: F.length(t) > 1), lambda t: F.soundex(t))).alias("snd"),
     )
-    name_key = named.where((F.size("tok") >= 2) & (F.length(F.concat_ws("", "tok")) >= 5)).select(
+    letters = F.concat_ws("", "tok")
+    name_key = named.where((F.size("tok") >= 2) & ((F.length(letters) >= 5) | letters.rlike(SYLLABLES))).select(
         "object_id", F.concat(F.lit("name:"), F.concat_ws(" ", "tok")).alias("key"))
     has_aff = F.col("aff").isNotNull() & ~F.col("aff").isin("", "unaffiliated")
     sound_key = named.where((F.size("snd") >= 2) & has_aff).select(
         "object_id", F.concat(F.lit("sound+aff:"), F.concat_ws(" ", "snd"), F.lit("|"), F.col("aff")).alias("key"))
     orgs = relationships.where(F.col("person_object_id").isNotNull() & F.col("relationship_object_id").isNotNull()) \
         .select(F.col("person_object_id").alias("object_id"), "relationship_object_id").distinct()
-    initial = named.where((F.length("last") >= 2) & (F.length("first") >= 1)).select(
+    initial = named.where(((F.length("last") >= 2) | F.col("last").rlike(SYLLABLES)) & (F.length("first") >= 1)).select(
         "object_id", F.soundex(F.element_at(F.split("last", " "), -1)).alias("ls"), F.substring("first", 1, 1).alias("fi"))
     org_key = initial.join(orgs, "object_id").select(
         "object_id", F.concat(F.lit("initial+org:"), "ls", F.lit("|"), "fi", F.lit("|"), "relationship_object_id").alias("key"))

@@ -77,3 +77,14 @@ def test_fuzzy_match_links_variants_without_pairs(spark):
     assert got.get("p:1") == got.get("p:2") == got.get("p:3") == "p:1"
     assert got.get("p:4") == got.get("p:5") == "p:4"
     assert "p:6" not in got
+
+
+def test_fuzzy_match_reads_every_script(spark):
+    # made-up people, each written twice
+    names = [("Antonín", "Dvořák", "Antonin", "Dvorak"), ("Иван", "Петров", "ИВАН", "ПЕТРОВ"), ("Νίκος", "Παππάς", "Νικος", "Παππας"), ("小明", "王", "小明", "王"),
+             ("Ayşe", "Doğan", "Ayse", "Dogan"), ("Łucja", "Żak-Gruß", "Lucja", "Zak Gruss"), ("Jose\u0301", "Ibáñez", "José", "Ibanez")]
+    rows = [(f"p:{i}{k}", n[2 * k], n[2 * k + 1], None) for i, n in enumerate(names) for k in (0, 1)]
+    people = spark.createDataFrame(rows, "object_id string, first_name string, last_name string, affiliation_name string")
+    rel = spark.createDataFrame([], "person_object_id string, relationship_object_id string")
+    got = {r["object_id"]: r["cluster_id"] for r in matching.build_people_fuzzy_match(people, rel).collect()}
+    assert got == {f"p:{i}{k}": f"p:{i}0" for i in range(len(names)) for k in (0, 1)}
