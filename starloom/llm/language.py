@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.arrow import slices
@@ -26,6 +26,8 @@ UNKNOWN = "und"
 FOLD = bytes(b + 32 if 65 <= b <= 90 else b if b > 127 or chr(b).isalpha() else 32 for b in range(256))
 START = b" " * ORDER
 CHUNK = 1 << 20
+#: Texts are sampled by their place among so many, which follows from their hash; so many buckets of places are summed at once.
+PLACES, BUCKETS = 1 << 36, 1 << 12
 
 
 def folded(text: str | None) -> bytes:
@@ -119,20 +121,63 @@ class ContextModel:
         return [self.languages[b] if k else UNKNOWN for b, k in zip(best, known)], np.where(known, share, 0.0)
 
 
+def _by_language(values: dict[str, int], other: int) -> Column:
+    chosen = F.lit(other).cast("long")
+    for lang, value in values.items():
+        chosen = F.when(F.col("lang") == lang, F.lit(value).cast("long")).otherwise(chosen)
+    return chosen
+
+
+def _sample_ends(rows: DataFrame, sample_chars: int) -> dict[str, int]:
+    """For each language the place before which its distinct texts have about ``sample_chars`` characters, or PLACES if all have fewer.
+
+    The places are summed in buckets. Where the bucket that reaches the sample
+    is large, it is divided again.
+    """
+    ends: dict[str, int] = {}
+    taken: dict[str, int] = {}
+    starts: dict[str, int] = {}  # of the buckets to divide
+    width = PLACES
+    while width > 1 and (starts or not ends):
+        open_rows = rows
+        if starts:
+            start = _by_language(starts, PLACES)
+            open_rows = rows.where((F.col("place") >= start) & (F.col("place") < start + width))
+        width //= BUCKETS
+        sizes = open_rows.groupBy("lang", "hash", "place").agg(F.first(F.length("text")).alias("n")) \
+            .groupBy("lang", F.floor(F.col("place") / width).alias("bucket")).agg(F.sum("n").alias("n")).orderBy("lang", "bucket").collect()
+        starts = {}
+        done = set()
+        for lang, bucket, n in sizes:
+            if lang in done:
+                continue
+            ends.setdefault(lang, PLACES)
+            total = taken.get(lang, 0) + n
+            if total >= sample_chars:
+                done.add(lang)
+                ends[lang] = (bucket + 1) * width
+                if n > sample_chars // 8 and width > 1:
+                    starts[lang] = bucket * width
+                    continue
+            taken[lang] = total
+        if not sizes:
+            break
+    return ends
+
+
 def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", sample_chars: int = 4_000_000, min_count: int = 8) -> ContextModel:
     """Learn the byte statistics of every language in ``lang_col``; null languages and texts are skipped.
 
-    About ``sample_chars`` characters per language are used, picked by a hash
-    of the text; a language with fewer is used whole. Grams are counted on the
-    workers, and only the counts, bounded by the sample, reach the driver.
+    About ``sample_chars`` characters per language are used, from one copy of
+    each text, in the order of the texts' hashes; a language with fewer is used
+    whole, and the last text taken is not cut. Grams are counted on the workers,
+    and only the counts, bounded by the sample, reach the driver.
     """
     ship_library(labelled.sparkSession)
-    rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where("lang is not null and text is not null")
-    sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.sum(F.length("text")).alias("n")).collect()}
-    share = F.lit(1.0)
-    for lang, n in sizes.items():
-        share = F.when(F.col("lang") == lang, min(1.0, sample_chars / max(n, 1))).otherwise(share)
-    picked = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
+    rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where("lang is not null and text is not null") \
+        .withColumn("hash", F.xxhash64("text")).withColumn("place", F.pmod("hash", F.lit(PLACES)))
+    ends = _sample_ends(rows, sample_chars)
+    picked = rows.where(F.col("place") < _by_language(ends, 0)).groupBy("lang", "hash").agg(F.first("text").alias("text")).select("lang", "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in slices(batches):
@@ -147,7 +192,7 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", s
     counted = picked.mapInArrow(run, "lang string, gram bigint, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow()
     lang = np.array(counted["lang"].to_pylist(), object)
     gram, n = counted["gram"].to_numpy().astype(np.uint32), counted["n"].to_numpy()
-    return ContextModel({x: (gram[lang == x], n[lang == x]) for x in sizes}, min_count)
+    return ContextModel({x: (gram[lang == x], n[lang == x]) for x in ends}, min_count)
 
 
 def identify(docs: DataFrame, model: ContextModel, text_col: str = "text") -> DataFrame:

@@ -59,6 +59,19 @@ def test_odd_texts(spark):
     assert {r["lang_pred"] for r in none.collect()} == {"und"}
 
 
+def test_every_language_is_sampled_up_to_the_bound(spark):
+    rnd = random.Random(3)
+    def text(n):
+        return "".join(rnd.choice("abcdefgh ") for _ in range(n))
+
+    rows = [("copies", t) for t in [text(3000)] * 500 + [text(100) for _ in range(200)]]
+    rows += [("long", text(60_000)) for _ in range(3)] + [("mixed", text(n)) for n in [90_000] + [50] * 400] + [("small", text(700)), ("empty", "")]
+    model = language.train(spark.createDataFrame(rows, "lang string, text string").repartition(5), sample_chars=10_000)
+    used = {lang: int(n.sum()) for lang, (_, n) in model.counts.items()}
+    assert used["empty"] == 0 and 500 < used["small"] <= 710
+    assert 8_000 < used["copies"] < 16_000 and 50_000 < used["long"] <= 60_010 and used["mixed"] > 8_000
+
+
 def test_held_out_accuracy(spark):
     docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
