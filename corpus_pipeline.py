@@ -17,8 +17,14 @@ from starloom.session import new_work_dir
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents whose text is null or has no letter; the others get their predicted language."""
-    found = language.identify(docs, language.train(docs)).where(F.col("lang_pred") != language.UNKNOWN)
+    """Drop documents whose text is null or has no letter; the others get their predicted language.
+
+    Without any labelled text there is nothing to learn from, and they keep their language.
+    """
+    model = language.train(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.identify(docs, model).where(F.col("lang_pred") != language.UNKNOWN)
     return found.withColumn("lang", F.col("lang_pred")).select(docs.columns)
 
 
