@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import bpe, decontaminate, html_text, language, licenses, quality, secrets, simhash, wordpiece
+from starloom.llm import bpe, decontaminate, html_text, language, licenses, manifest, quality, resample, secrets, simhash, wordpiece
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -89,3 +89,18 @@ def document_licenses(spark: SparkSession, source_dir: str) -> DataFrame:
     return found.withColumn("_base", base).select(
         "doc_id", "n_words", F.size("_base").cast("long").alias("n_base"), F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
         _labels(F.col("_base")).alias("base_labels"), _labels(F.concat("places", "texts")).alias("labels"), "score")
+
+
+def document_resample(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Importance of every document for the benchmark's distribution, and the rank of the twentieth that is drawn by it."""
+    return resample.resample(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"), percent=5, min_words=20, seed=42)
+
+
+def document_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merkle proof of every document, checked after a seventh of them got a character more on record than they had."""
+    leaf = manifest.leaf_digest("doc_id", "source", "lang", "n_chars", "text")
+    tampered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    current = F.when(tampered, manifest.leaf_digest("doc_id", "source", "lang", F.col("n_chars") + 1, "text")).otherwise(leaf)
+    found = manifest.manifest(_table(spark, source_dir, "documents"), leaf, current)
+    proof = F.array_join(F.zip_with("left", "right", lambda a, b: F.concat(a, b)), "")
+    return found.select("doc_id", "leaf", "subroot", "root", F.sha2(proof, 256).alias("proof_sha256"), "folded_root", "verified")
