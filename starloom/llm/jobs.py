@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import bpe, decontaminate, html_text, language, licenses, manifest, quality, resample, secrets, simhash, wordpiece
+from starloom.llm import bpe, decontaminate, html_text, language, licenses, manifest, ngram_join, quality, resample, secrets, simhash, wordpiece
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -104,3 +104,8 @@ def document_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
     found = manifest.manifest(_table(spark, source_dir, "documents"), leaf, current)
     proof = F.array_join(F.zip_with("left", "right", lambda a, b: F.concat(a, b)), "")
     return found.select("doc_id", "leaf", "subroot", "root", F.sha2(proof, 256).alias("proof_sha256"), "folded_root", "verified")
+
+
+def document_ngram_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of documents whose sets of four-word n-grams overlap by 85 percent."""
+    return ngram_join.similar_groups(_table(spark, source_dir, "documents"), words=4, percent=85)

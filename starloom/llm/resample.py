@@ -26,31 +26,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.arrow import slices
+from starloom.llm.words import ALPHANUMERIC, SLICE, word_slices
 from starloom.operators.keys import assign_surrogate_key
 from starloom.session import checkpoint_root, ship_library
 
 BUCKETS = 10_000
 #: Longest n-gram, in words.
 LONGEST = 3
-#: ASCII letters become lower case; ASCII characters other than letters and digits separate words.
-WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
-#: Long texts are split into words in slices of about this size.
-SLICE = 1 << 20
 
 
-def ngram_buckets(text: bytes | None) -> Iterator[np.ndarray]:
+def ngram_buckets(text: bytes | None, size: int = SLICE) -> Iterator[np.ndarray]:
     """Buckets of all runs of 1 to 3 words of a UTF-8 text, repeats included; the first array of each slice has its single words.
 
     A checksum can be continued, so an n-gram's comes from the one of its first words, without joining them.
     """
-    text = (text or b"").translate(WORD_BYTES)
     before: list[bytes] = []
-    at = 0
-    while at < len(text):
-        end = text.find(b" ", at + SLICE)
-        end = len(text) if end < 0 else end
-        words = text[at:end].split()
-        at = end
+    for words in word_slices(text, ALPHANUMERIC, size):
         spaced = before + [b" " + w for w in words]
         new = len(words)
         sums = [crc32(w[1:]) for w in spaced]

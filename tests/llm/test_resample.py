@@ -66,8 +66,7 @@ def test_empty_tables(spark):
     assert [r["rank"] for r in resample.resample(one, none, percent=100).collect()] == [None]
 
 
-def test_long_texts_are_read_in_slices(monkeypatch):
+def test_long_texts_are_read_in_slices():
     text = " ".join(made_up_texts(50, 3)).encode()
-    monkeypatch.setattr(resample, "SLICE", 40)
-    got = Counter(int(b) for found in resample.ngram_buckets(text) for b in found)
+    got = Counter(int(b) for found in resample.ngram_buckets(text, 40) for b in found)
     assert got == Counter(features(text.decode())[1])
