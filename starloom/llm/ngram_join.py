@@ -37,6 +37,12 @@ GROUP_SIZE = 500_000
 MARGIN = 8
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """The sorted distinct values; sorting is faster than ``np.unique`` for sets of a text's size."""
+    values = np.sort(values)
+    return values[np.r_[True, values[1:] != values[:-1]]] if len(values) else values
+
+
 def shingle_set(text: bytes | None, words: int, size: int = SLICE) -> np.ndarray:
     """The distinct n-grams of ``words`` words of a UTF-8 text, as sorted 64-bit hashes.
 
@@ -48,13 +54,13 @@ def shingle_set(text: bytes | None, words: int, size: int = SLICE) -> np.ndarray
         hashes = np.r_[before, np.fromiter(map(xxhash.xxh64_intdigest, part), np.uint64, len(part))]
         n = len(hashes) - words + 1
         if n > 0:
-            found.append(np.unique(sum(hashes[i : i + n] * np.uint64(f) for i, f in enumerate(factors))))
+            found.append(sum(hashes[i : i + n] * np.uint64(f) for i, f in enumerate(factors)))
         before = hashes[max(0, n) :]
     if not found and len(before):
         found.append(np.array([xxhash.xxh64_intdigest(before.tobytes())], np.uint64))
     mixed = np.concatenate(found) if found else before
     mixed ^= mixed >> np.uint64(32)
-    return np.unique(mixed * np.uint64(0xD6E8FEB86659FD93))
+    return _distinct(mixed * np.uint64(0xD6E8FEB86659FD93))
 
 
 def differing(n, percent: int):
