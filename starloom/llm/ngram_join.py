@@ -103,14 +103,13 @@ def set_sketches(docs: DataFrame, words: int, percent: int, id_col: str, text_co
 
 def rare_tokens(sketches: DataFrame) -> DataFrame:
     """(node, n, token): the n-grams by which each distinct set is looked up, if another set is looked up by them too."""
-    held = sketches.select("node", "n", "rare", F.size("first").alias("size"), F.explode("first").alias("token"))
-    counts = held.groupBy("token").agg(F.count(F.lit(1)).alias("texts"), F.min("node").alias("a"), F.max("node").alias("b")).where("a != b")
-    shared = held.join(counts.select("token", "texts"), "token")
-    by_set = shared.groupBy("node").agg(F.first("n").alias("n"), F.first("rare").alias("rare"), F.first("size").alias("size"),
-                                        F.array_sort(F.collect_set(F.struct("texts", "token"))).alias("found"))
-    # the n-grams of no other set are the rarest ones
-    left = F.greatest(F.lit(0), F.col("rare") - (F.col("size") - F.size("found"))).cast("int")
-    tokens = by_set.select("node", "n", F.explode(F.slice("found", F.lit(1), left)).alias("t")).select("node", "n", "t.token").checkpoint()
+    held = sketches.select("node", F.explode("first").alias("token"))
+    counts = held.groupBy("token").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
+    shared = held.join(counts, "token").groupBy("node").agg(F.array_sort(F.collect_set(F.struct("texts", "token"))).alias("found"))
+    sizes = sketches.groupBy("node").agg(F.first("n").alias("n"), F.first(F.col("rare") - F.size("first")).alias("spare"))
+    # the n-grams of no other text are the rarest ones
+    left = F.greatest(F.lit(0), F.col("spare") + F.size("found")).cast("int")
+    tokens = shared.join(sizes, "node").select("node", "n", F.explode(F.slice("found", F.lit(1), left)).alias("t")).select("node", "n", "t.token").checkpoint()
     return tokens.join(tokens.groupBy("token").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1"), "token")
 
 
