@@ -33,7 +33,7 @@ from starloom.session import checkpoint_root, ship_library
 
 #: N-grams that the members of a group hold together; a larger group is split.
 GROUP_SIZE = 500_000
-#: How much longer a region is than twice the n-grams in which linked sets can differ.
+#: How much longer a region is than one and a half times the n-grams in which linked sets can differ.
 MARGIN = 8
 
 
@@ -70,7 +70,7 @@ def differing(n, percent: int):
 
 def region(n, percent: int):
     """How many of a set's first n-grams are looked at."""
-    return np.minimum(n, 2 * differing(n, percent) + MARGIN)
+    return np.minimum(n, 3 * differing(n, percent) // 2 + MARGIN)
 
 
 def rare(n, percent: int):
@@ -101,15 +101,17 @@ def set_sketches(docs: DataFrame, words: int, percent: int, id_col: str, text_co
     return rows.mapInArrow(run, f"id {docs.schema[id_col].dataType.simpleString()}, text_hash bigint, n bigint, node bigint, first array<bigint>, rare bigint")
 
 
-def rare_tokens(sketches: DataFrame) -> DataFrame:
-    """(node, n, token): the n-grams by which each distinct set is looked up, if another set is looked up by them too."""
-    held = sketches.select("node", F.explode("first").alias("token"))
+def rare_tokens(sketches: DataFrame, sets: DataFrame) -> DataFrame:
+    """(node, n, token): the n-grams by which each distinct set is looked up, if another set is looked up by them too.
+
+    ``sets`` names one row of the sketches for each distinct set.
+    """
+    held = sketches.select("row", F.explode("first").alias("token"))
     counts = held.groupBy("token").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
-    shared = held.join(counts, "token").groupBy("node").agg(F.array_sort(F.collect_set(F.struct("texts", "token"))).alias("found"))
-    sizes = sketches.groupBy("node").agg(F.first("n").alias("n"), F.first(F.col("rare") - F.size("first")).alias("spare"))
+    shared = held.join(counts, "token").groupBy("row").agg(F.array_sort(F.collect_set(F.struct("texts", "token"))).alias("found"))
     # the n-grams of no other text are the rarest ones
     left = F.greatest(F.lit(0), F.col("spare") + F.size("found")).cast("int")
-    tokens = shared.join(sizes, "node").select("node", "n", F.explode(F.slice("found", F.lit(1), left)).alias("t")).select("node", "n", "t.token").checkpoint()
+    tokens = shared.join(sets, "row").select("node", "n", F.explode(F.slice("found", F.lit(1), left)).alias("t")).select("node", "n", "t.token").checkpoint()
     return tokens.join(tokens.groupBy("token").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1"), "token")
 
 
@@ -210,11 +212,12 @@ def similar_groups(docs: DataFrame, words: int = 4, percent: int = 85, id_col: s
     null ids are never the smallest. N-grams are compared by 64-bit hashes.
     """
     checkpoint_root(docs.sparkSession)
-    sketches = set_sketches(docs, words, percent, id_col, text_col).checkpoint()
+    sketches = set_sketches(docs, words, percent, id_col, text_col).withColumn("row", F.monotonically_increasing_id()).checkpoint()
     worded = sketches.where("n > 0")
-    visits = group_visits(rare_tokens(worded)).checkpoint()
+    one = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "text_hash", "row", "n", (F.col("rare") - F.size("first")).alias("spare"))).alias("one")
+    texts = worded.groupBy("node").agg(one).select("node", "one.*").checkpoint()
+    visits = group_visits(rare_tokens(worded, texts.select("node", "row", "n", "spare"))).checkpoint()
     busy = visits.groupBy("grp").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1").select("grp")
-    texts = worded.groupBy("node").agg(F.min(F.struct("id", "text_hash")).alias("text")).select("node", "text.*")
     wanted = visits.join(busy, "grp").join(texts, "node").select("grp", "visitor", "node", "id", "text_hash")
     source = docs.select(F.col(id_col).alias("_id"), F.xxhash64(text_col).alias("_hash"), F.col(text_col).cast("binary").alias("_text"))
     rows = wanted.join(source, F.col("text_hash").eqNullSafe(F.col("_hash")) & F.col("id").eqNullSafe(F.col("_id")))
