@@ -151,6 +151,26 @@ def build_bridge_company_people(
     return _stamp(keyed, run_time).select(BRIDGE_COLUMNS)
 
 
+ROUND_ATTRIBUTES = [
+    "funded_at", "funding_round_type", "num_of_participants", "raised_amount_usd", "pre_money_valuation_usd",
+    "post_money_valuation_usd",
+]
+
+
+def round_attributes(funding_rounds: DataFrame, calendar: DataFrame) -> DataFrame:
+    """What investments take over from their round (funding_round_id); only rounds whose date is in the calendar."""
+    rounds = funding_rounds.select(
+        "funding_round_id",
+        date_key("funded_at").alias("funded_at"),
+        "funding_round_type",
+        F.col("participants").alias("num_of_participants"),
+        "raised_amount_usd",
+        "pre_money_valuation_usd",
+        "post_money_valuation_usd",
+    ).where(F.col("funding_round_id").isNotNull())
+    return require_calendar(rounds, calendar, ["funded_at"])
+
+
 def build_fct_investments(
     investments: DataFrame,
     funding_rounds: DataFrame,
@@ -168,29 +188,12 @@ def build_fct_investments(
     inv = investments.select("investment_id", "funding_round_id", "funded_object_id", "investor_object_id")
     inv = lookup_surrogate(inv, dim_company, "funded_object_id", "nk_company_id", "sk_company_id")
     inv = lookup_surrogate(inv, dim_funds, "investor_object_id", "nk_fund_id", "sk_fund_id")
-    rounds = funding_rounds.select(
-        "funding_round_id",
-        date_key("funded_at").alias("funded_at"),
-        "funding_round_type",
-        F.col("participants").alias("num_of_participants"),
-        "raised_amount_usd",
-        "pre_money_valuation_usd",
-        "post_money_valuation_usd",
-    ).where(F.col("funding_round_id").isNotNull())
-    rounds = require_calendar(rounds, calendar, ["funded_at"])
-    enriched = enrich_left(
-        inv,
-        rounds,
-        "funding_round_id",
-        ["funded_at", "funding_round_type", "num_of_participants", "raised_amount_usd",
-         "pre_money_valuation_usd", "post_money_valuation_usd"],
-    )
+    enriched = enrich_left(inv, round_attributes(funding_rounds, calendar), "funding_round_id", ROUND_ATTRIBUTES)
     shaped = enriched.withColumn("dd_investment_id", F.col("investment_id").cast("long"))
     keyed = keys.assign_surrogate_key(
         shaped, "sk_investment_id",
         ["investment_id", "sk_fund_id", "sk_company_id", "funding_round_id", "funded_object_id",
-         "investor_object_id", "funded_at", "funding_round_type", "num_of_participants", "raised_amount_usd",
-         "pre_money_valuation_usd", "post_money_valuation_usd"],
+         "investor_object_id", *ROUND_ATTRIBUTES],
     )
     return _stamp(keyed, run_time).select(FCT_INVESTMENTS_COLUMNS)
 

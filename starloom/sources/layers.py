@@ -5,6 +5,9 @@ to a new version folder; only after the write job has committed is a row
 appended to the layer's manifest naming that version. Readers resolve a table
 through the latest manifest row, so they see either the old or the new table
 and never a partial one. The manifest is itself an append-only table.
+
+A version may share folders with earlier ones: appended rows are a folder of
+their own, and an upsert writes only the buckets of keys that its changes touch.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,9 +31,19 @@ MANIFEST_SCHEMA = T.StructType(
         T.StructField("schema_json", T.StringType()),
         T.StructField("published_at", T.TimestampNTZType()),
         T.StructField("tag", T.StringType()),
+        T.StructField("parts", T.ArrayType(T.StringType())),
     ]
 )
 
+#: Buckets of an upserted table; each is one folder and is rewritten as a whole.
+BUCKETS = 64
+
+
+def _bucket_of(folder: str) -> int | None:
+    """The bucket that a folder holds; None if it holds rows of any bucket."""
+    _, found, bucket = folder.rpartition("/_bucket=")
+    return int(bucket) if found else None
+
 
 class Layer:
     """A named folder of published tables, e.g. staging or warehouse."""
@@ -57,9 +71,9 @@ class Layer:
         if m is None:
             return {}
         latest = m.groupBy("table_name").agg(
-            F.max_by(F.struct("version", "path", "schema_json", "tag"), F.struct("published_at", "version")).alias("v")
+            F.max_by(F.struct("version", "path", "schema_json", "tag", "parts"), F.struct("published_at", "version")).alias("v")
         )
-        return {r["table_name"]: r["v"].asDict() for r in latest.collect()}
+        return {r["table_name"]: {"table_name": r["table_name"], **r["v"].asDict()} for r in latest.collect()}
 
     def write_version(
         self, name: str, df: DataFrame, partition_by: list[str] | None = None, version: str | None = None
@@ -90,7 +104,7 @@ class Layer:
     def publish(self, versions: list[dict], tag: str | None = None) -> None:
         """Make written versions current, all in one manifest append."""
         now = dt.datetime.now()
-        rows = [(v["table_name"], v["version"], v["path"], v["schema_json"], now, tag) for v in versions]
+        rows = [(v["table_name"], v["version"], v["path"], v["schema_json"], now, tag, v.get("parts")) for v in versions]
         rows_frame(self.spark, rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").json(self.manifest_path)
 
     def replace(self, name: str, df: DataFrame, tag: str | None = None) -> dict:
@@ -107,10 +121,39 @@ class Layer:
 
     def read_version(self, v: dict) -> DataFrame:
         """Read a written version (published or not) with its recorded schema."""
-        schema = T.StructType.fromJson(json.loads(v["schema_json"]))
-        if not v["path"]:
+        return self._load(self.folders(v), T.StructType.fromJson(json.loads(v["schema_json"])))
+
+    def _load(self, folders: list[str], schema: T.StructType) -> DataFrame:
+        if not folders:
             return rows_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).format(self.fmt).load(v["path"])
+        return self.spark.read.schema(schema).format(self.fmt).load(folders)
+
+    @staticmethod
+    def folders(v: dict) -> list[str]:
+        """The folders that make up a version."""
+        return v.get("parts") or ([v["path"]] if v["path"] else [])
+
+    def append_version(self, v: dict, df: DataFrame) -> dict:
+        """A version of the same table with the rows of ``df`` added; only these are written."""
+        new = self.write_version(v["table_name"], df)
+        return {**new, "schema_json": v["schema_json"], "parts": self.folders(v) + [new["path"]]}
+
+    def upsert_version(self, v: dict, changes: DataFrame, key: str, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> dict:
+        """A version of the same table with ``changes`` merged in; buckets that hold none of their keys keep their folders.
+
+        ``merge(existing, changes)`` gets the rows of all touched buckets and returns what replaces them, with the
+        table's columns. Rows that are not in buckets yet are laid out on this occasion. ``changes`` is read twice.
+        """
+        schema = T.StructType.fromJson(json.loads(v["schema_json"]))
+        bucket = F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int")
+        touched = {r[0] for r in changes.select(bucket).distinct().collect()}  # at most BUCKETS numbers
+        kept = [f for f in self.folders(v) if _bucket_of(f) is not None and _bucket_of(f) not in touched]
+        existing = self._load([f for f in self.folders(v) if f not in kept], schema)
+        merged = merge(existing, changes).select(*schema.names).withColumn("_bucket", bucket)
+        new = self.write_version(v["table_name"], merged.repartition("_bucket"), partition_by=["_bucket"])
+        written = self.spark.read.schema(merged.schema).format(self.fmt).load(new["path"]).select("_bucket").distinct().collect()
+        parts = kept + sorted(f"{new['path']}/_bucket={r[0]}" for r in written)
+        return {**new, "path": "", "schema_json": v["schema_json"], "parts": parts or None}
 
     def committed_versions(self, prefix: str) -> dict[str, str]:
         """Committed versions whose name starts with ``prefix``: ``{table@version-name: path}``.
@@ -141,8 +184,3 @@ class Layer:
 
     def tables(self) -> list[str]:
         return sorted(self.current())
-
-    def empty_like(self, name: str) -> DataFrame:
-        """An empty frame with the columns and types of the published ``name``."""
-        df = self.read(name)
-        return rows_frame(self.spark, [], df.schema)
