@@ -12,8 +12,9 @@ from __future__ import annotations
 
 import html
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
+from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -24,10 +25,12 @@ from starloom.llm.arrow import slices
 from starloom.session import ship_library
 
 #: Comments, elements whose content is no text, and tags. Only an svg can close itself; a longer name, such as svg-icon, is another element.
+#: As in browsers, a quote opens a value only after an equals sign, and markup that never ends takes the rest of the page.
+VALUES = r"""(?:=\s*(?:"[^"]*"|'[^']*'|[^\s>"'][^\s>]*)|[^>])*+"""
 MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<svg(?=[\s/])(?:[^>"']|"[^"]*"|'[^']*')*+(?<=/)>"""
-    r"""|<(?P<raw>script|style|title|textarea|iframe|noscript|template|svg)(?=[\s/>])[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"""
-    r"""|<(?P<close>/)?(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>(?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?/][^>]*>""", re.S | re.I)
+    r"<!--(?:-?>|.*?(?:--!?>|\Z))|<svg(?=[\s/])" + VALUES + r"(?<=/)>"
+    r"|<(?P<raw>script|style|title|textarea|iframe|noscript|template|svg)(?=[\s/>])" + VALUES + r"(?:>.*?(?:</(?P=raw)\s*>|\Z)|\Z)"
+    r"|<(?P<close>/)?(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>" + VALUES + r")(?:>|\Z)|<[!?/][^>]*(?:>|\Z)", re.S | re.I)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 #: Names that tell what a container has or belongs to, not what it is.
 TRAITS = re.compile(r"(?:has|with|without|no|is|category|tag)[-_]", re.I)
@@ -121,6 +124,8 @@ def blocks_of(page: str) -> list[Block]:
             _, parent, content, side = stack[-1]
             article = tag in CONTENT_TAGS or not CONTENT_NAMES.isdisjoint(names)
             named = tag not in ("html", "body") and not BOILERPLATE_NAMES.isdisjoint(names)
+            if named and content and tag in PARAGRAPHS:  # a paragraph of the article may be about anything
+                named = any(map(names_side, " ".join(found).split()))
             if named or tag in BOILERPLATE_TAGS or tag == "header" and not content:
                 side = Side(side, tag == "form" or tag not in BOILERPLATE_TAGS and tag != "header" and not any(map(names_side, " ".join(found).split())))
                 sides.append(side)
@@ -203,7 +208,7 @@ def minimum_cut(scores: list[float], edges: list[tuple[int, int, float]]) -> lis
                     queue.append(b)
         if sink not in level:
             return [i in level for i in range(n)]
-        ways = {a: iter(room[a]) for a in level}
+        ways = {a: list(room[a]) for a in level}  # a way that is full or leads nowhere is not tried again
         path = [source]
         while path:
             a = path[-1]
@@ -214,22 +219,57 @@ def minimum_cut(scores: list[float], edges: list[tuple[int, int, float]]) -> lis
                     room[y][x] += flow
                 full = next(i for i, (x, y) in enumerate(zip(path, path[1:])) if room[x][y] <= 1e-9)
                 del path[full + 1 :]
-                ways[path[-1]] = iter([b for b in room[path[-1]] if level.get(b) == level[path[-1]] + 1])
                 continue
-            b = next((b for b in ways[a] if room[a][b] > 1e-9 and level.get(b) == level[a] + 1), None)
-            if b is None:
+            while ways[a] and not (room[a][ways[a][-1]] > 1e-9 and level.get(ways[a][-1]) == level[a] + 1):
+                ways[a].pop()
+            if ways[a]:
+                path.append(ways[a][-1])
+            else:
                 level[a] = -1
                 path.pop()
-            else:
-                path.append(b)
+
+
+def cheapest_labels(scores: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:
+    """A minimum cut, with most nodes decided beforehand: one whose score exceeds all its edges goes by its score."""
+    scores, near = list(scores), [[] for _ in scores]
+    for a, b, capacity in edges:
+        near[a].append((b, capacity))
+        near[b].append((a, capacity))
+    tied = [sum(capacity for _, capacity in x) for x in near]
+    labels: list[bool | None] = [None] * len(scores)
+    waiting = list(range(len(scores)))
+    while waiting:
+        i = waiting.pop()
+        if labels[i] is None and abs(scores[i]) > tied[i] + 1e-9:
+            labels[i] = scores[i] > 0
+            for j, capacity in near[i]:
+                scores[j] += capacity if labels[i] else -capacity
+                tied[j] -= capacity
+                waiting.append(j)
+    unclear = [i for i, label in enumerate(labels) if label is None]
+    place = {i: k for k, i in enumerate(unclear)}
+    rest = [(place[a], place[b], capacity) for a, b, capacity in edges if a in place and b in place]
+    for i, label in zip(unclear, minimum_cut([scores[i] for i in unclear], rest)):
+        labels[i] = label
+    return labels
+
+
+def largest_group(blocks: list[Block]) -> list[bool]:
+    """The blocks of the container with the most running text outside links and side parts; none if there is no such text."""
+    weights = Counter()
+    for b in blocks:
+        weights[b.parent] += 0 if b.boilerplate else max(0, len(b.text) - b.linked)
+    parent, weight = max(weights.items(), key=itemgetter(1), default=(0, 0))
+    return [weight > 0 and b.parent == parent and not b.boilerplate for b in blocks]
 
 
 def main_text(page: str | None) -> str:
-    """The page's article: its content blocks joined by spaces, or an empty text."""
+    """The page's article: its content blocks joined by spaces, or an empty text.
+
+    If no block wins, as on a page of a few short lines, the largest group of blocks that share a container is taken.
+    """
     blocks = blocks_of(page or "")
     scores = [score(b) for b in blocks]
-    if all(s > 0 for s in scores):
-        return " ".join(b.text for b in blocks)
     edges, last = [], {}
     for i, b in enumerate(blocks):
         if i:
@@ -237,7 +277,10 @@ def main_text(page: str | None) -> str:
         if b.parent in last:
             edges.append((last[b.parent], i, SIBLINGS))
         last[b.parent] = i
-    return " ".join(b.text for b, keep in zip(blocks, minimum_cut(scores, edges)) if keep)
+    labels = cheapest_labels(scores, edges)
+    if not any(labels):
+        labels = largest_group(blocks)
+    return " ".join(b.text for b, keep in zip(blocks, labels) if keep)
 
 
 def extract_text(pages: DataFrame, html_col: str = "html", text_col: str = "text") -> DataFrame:

@@ -1,7 +1,9 @@
 """Main text of small made-up pages, and minimum cuts against all labellings."""
 
+import html
 import itertools
 import random
+import time
 
 from starloom.llm import html_text
 
@@ -56,6 +58,41 @@ def test_odd_pages(spark):
     assert html_text.extract_text(df.limit(0)).count() == 0
 
 
+def test_quotes_and_comments():
+    """Quotes open a value only after an equals sign; empty comments end at once."""
+    assert html_text.main_text("<p title=Bob's>First one.</p><p>We don't know.</p><p>Last one.</p>") == "First one. We don't know. Last one."
+    for odd in ("<!-->", "<!--->", "<!-- a > b --!>", '<hr class="x"">', "<hr title='a > b'>", "<hr alt=>", '<hr data-x = "a > b">'):
+        assert html_text.main_text(PAGE.replace("{open}", f"{odd}<article>{odd}").replace("{close}", f"{odd}</article>")) == TEXT, odd
+    assert html_text.main_text("<h1>A title</h1><p>One.</p><p>Two words.</p><p>Three.</p>") == "A title One. Two words. Three."
+    assert "sought" in html_text.main_text("<article><p>Some text.</p><p class='search-term'>What was sought.</p><p>More text.</p></article>")
+
+
+def test_generated_pages():
+    """Made-up pages of known article text between side parts, with awkward attributes, comments and unclosed tags."""
+    rnd = random.Random(7)
+    word = lambda: rnd.choice(["we", "don't", "know", "l'été", "a&amp;b", "&quot;so&quot;", "x&lt;y", "Ünder", "the", "of", "5", "—"])
+    sentence = lambda n: " ".join(word() for _ in range(n)).capitalize() + rnd.choice(".?!")
+    odd = lambda: rnd.choice(["", "", "<!-->", "<!-- it's <p>not</p> here -->", "<script>if (a<b) c='</p>'</script>", "<img alt=it's>", '<hr title="a>b"">', "<style>p>a{}</style>"])
+    side = lambda: rnd.choice([
+        "<nav><ul><li><a href=/a>{}</a><li><a href='/b'>{}</a></ul></nav>", "<aside>{} {}</aside>", "<div class='ad'>{} {}</div>", "<div class=\"cookie-notice\"><p>{}<p>{}</div>",
+        "<form action=/q><label>{}</label><button>{}</button></form>", "<section id=comments><p>{}</p><p>{}</p></section>"]).format(sentence(4), sentence(9))
+    for _ in range(300):
+        texts = [sentence(rnd.choice((1, 3, 12, 60))) for _ in range(rnd.randint(1, 9))]
+        inside = "".join(odd() + rnd.choice(["<p>{}</p>", "<p class=lead>{}", "<p title=Bob's><b>{}</b></p>", "<h2>{}</h2>", "<div><p>{}</p></div>"]).format(t) for t in texts)
+        page = f"<html><title>{word()}</title><body>{side()}{odd()}<article>{inside}</article>{odd()}{side()}{side()}<footer>{sentence(5)}</footer>"
+        assert html_text.main_text(page) == " ".join(map(html.unescape, texts)), page
+
+
+def test_time_grows_with_length():
+    def seconds(page):
+        start = time.process_time()
+        html_text.main_text(page)
+        return time.process_time() - start
+
+    for part in ("<div ", "<!", "</", "<script ", "<a b='", '<a b="', "<svg ", "<div><p>A few words.</p></div><p>Home</p>", "<p>Some more words than there were before, and on they go.</p><p>x</p>"):
+        assert seconds(part * 16000) < 12 * seconds(part * 4000) + 0.3, part
+
+
 def test_minimum_cut_is_cheapest():
     rnd = random.Random(4)
     for _ in range(200):
@@ -68,3 +105,4 @@ def test_minimum_cut_is_cheapest():
 
         best = min(map(cost, itertools.product([False, True], repeat=n)))
         assert abs(cost(html_text.minimum_cut(scores, edges)) - best) < 1e-6
+        assert abs(cost(html_text.cheapest_labels(scores, edges)) - best) < 1e-6
