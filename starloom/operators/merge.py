@@ -21,6 +21,12 @@ def latest_per_key(df: DataFrame, key: str, version_col: str) -> DataFrame:
     return best.select(key, *[F.col(f"_b.{c}").alias(c) for c in [version_col] + others]).select(df.columns)
 
 
+def replace_keys(existing: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """``existing`` with all rows of the batch's keys replaced by the batch's rows; a null key counts as a key."""
+    keys = batch.select(F.col(key).alias("_key")).distinct()
+    return existing.join(keys, F.col(key).eqNullSafe(F.col("_key")), "left_anti").unionByName(batch)
+
+
 def upsert(existing: DataFrame, batch: DataFrame, key: str, version_col: str) -> DataFrame:
     """Merge ``batch`` into ``existing`` by ``key``: the later ``version_col`` wins, the batch on ties.
 

@@ -16,7 +16,7 @@ from starloom.plans.refresh import WarehouseStore
 from starloom.session import new_work_dir, ship_library
 from starloom.sources.audit import AuditLog
 from starloom.sources.feed import read_feed
-from starloom.sources.readers import read_table_files
+from starloom.sources.readers import key_ranges, read_file_ranges, read_table_files, split_points
 from starloom.sources.tables import FEED_END, FEED_START, SOURCES
 
 ARCHIVE_FETCH = "starloom.sources.feed:archive_fetch"
@@ -33,14 +33,17 @@ def audited_extract(audit: AuditLog, name: str, read) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(landed)
 
 
-def source_jdbc_partitioned(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The investments database table as stored, with its declared schema and an audit row.
+def source_jdbc_partitioned(spark: SparkSession, source_dir: str, ranges: int = 8) -> DataFrame:
+    """The investments database table as stored, extracted in parallel key ranges with its declared schema and an audit row.
 
-    Against a database this is ``readers.read_jdbc`` with key ranges; here the
-    table is read from its file export, split by Spark's file partitioning.
+    ``readers.read_jdbc`` takes the same ranges; here the table is read from its file export.
     """
+    def read() -> DataFrame:
+        points = split_points(read_table_files(spark, source_dir, "investments"), "investment_id", ranges)
+        return read_file_ranges(spark, source_dir, "investments", key_ranges("investment_id", points))
+
     audit = AuditLog(spark, new_work_dir(spark, "extract-audit") + "/audit")
-    return audited_extract(audit, "investments", lambda: read_table_files(spark, source_dir, "investments"))
+    return audited_extract(audit, "investments", read)
 
 
 def read_feed_archive(spark: SparkSession, source_dir: str, start: str, end: str, slice_days: int,

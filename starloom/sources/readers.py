@@ -6,6 +6,8 @@ source is never typed by inference.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,43 +50,50 @@ def read_table_files(spark: SparkSession, source_dir: str, name: str, fmt: str =
     return spark.read.schema(spec.schema).format(fmt).load(f"{source_dir.rstrip('/')}/{name}.{fmt}")
 
 
+def split_points(table: DataFrame, column: str, ranges: int) -> list[int]:
+    """Up to ``ranges - 1`` keys that cut a table into ranges of about equal size.
+
+    They come from approximate quantiles of an integer column, so gaps and outliers leave no range empty. Nulls are
+    not counted. A table that is not at hand can be cut by the keys of its last extract: any points give every row once.
+    """
+    found = table.stat.approxQuantile(column, [i / ranges for i in range(1, ranges)], 0.1 / ranges)
+    return sorted({int(x) for x in found})
+
+
+def key_ranges(column: str, points: list[int]) -> list[str]:
+    """Conditions that each row of a table meets exactly one of. The first range takes null keys, and the outer ones are open."""
+    points = sorted(set(points))
+    if not points:
+        return ["1 = 1"]
+    inner = [f"{column} >= {a} AND {column} < {b}" for a, b in zip(points, points[1:])]
+    return [f"{column} < {points[0]} OR {column} IS NULL", *inner, f"{column} >= {points[-1]}"]
+
+
 def read_jdbc(
     spark: SparkSession,
     url: str,
     name: str,
-    partition_column: str | None = None,
-    lower_bound: int | None = None,
-    upper_bound: int | None = None,
-    num_partitions: int = 1,
+    ranges: list[str] | None = None,
     fetch_size: int = 10000,
     properties: dict | None = None,
 ) -> DataFrame:
-    """Read a whole database table in parallel key ranges with its declared schema.
+    """Read a whole database table with its declared schema, one task and query for each of ``ranges`` (see ``key_ranges``).
 
-    Spark's column partitioning sends rows below the first stride and NULL keys to
-    the first range and rows above the last stride to the last range, so any
-    bounds return every row exactly once. Columns are then cast to the declared
-    types (the database may report wider ones).
+    Columns are cast to the declared types (the database may report wider ones).
     """
-    spec = SOURCES[name]
-    reader = (
-        spark.read.format("jdbc")
-        .option("url", url)
-        .option("dbtable", name)
-        .option("fetchsize", str(fetch_size))
-        .option("preferTimestampNTZ", "true")
-    )
-    for k, v in (properties or {}).items():
-        reader = reader.option(k, v)
-    if partition_column is not None and num_partitions > 1:
-        reader = (
-            reader.option("partitionColumn", partition_column)
-            .option("lowerBound", str(lower_bound))
-            .option("upperBound", str(upper_bound))
-            .option("numPartitions", str(num_partitions))
-        )
-    df = reader.load()
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields])
+    options = {"fetchsize": str(fetch_size), "preferTimestampNTZ": "true", **(properties or {})}
+    df = spark.read.jdbc(url, name, predicates=ranges or ["1 = 1"], properties=options)
+    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in SOURCES[name].schema.fields])
+
+
+def read_file_ranges(spark: SparkSession, source_dir: str, name: str, ranges: list[str]) -> DataFrame:
+    """Read a table's file export as :func:`read_jdbc` reads the table: each range by a scan of its own.
+
+    The conditions reach the scans, which skip the parts of a file that hold no key of their range; exports sorted by key
+    are so read once.
+    """
+    table = read_table_files(spark, source_dir, name)
+    return reduce(DataFrame.unionByName, [table.where(r) for r in ranges])
 
 
 def read_csv_export(spark: SparkSession, path: str, name: str) -> DataFrame:

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starloom.session import checkpoint_root
 from starloom.sources.layers import Layer
 from starloom.sources.local import rows_frame
 from starloom.sources.readers import _csv_options
@@ -82,13 +84,17 @@ class BatchParts:
             raise
 
 
-def upsert_published(layer: Layer, name: str, batch_id: int, merge) -> None:
-    """Replace ``name`` with ``merge(current or None)`` unless this batch was already applied."""
+def upsert_published(layer: Layer, name: str, batch_id: int, changes: DataFrame, key: str,
+                     merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+    """Merge a micro-batch's ``changes`` into table ``name`` unless this batch was already applied.
+
+    ``merge(existing, changes)`` gets the table's rows in the buckets that the changes' keys fall into; only these are
+    written anew.
+    """
     cur = layer.current().get(name)
-    if cur is not None and cur.get("tag", "").startswith("batch:") and int(cur["tag"].split(":")[1]) >= batch_id:
+    if cur is not None and (cur.get("tag") or "").startswith("batch:") and int(cur["tag"].split(":")[1]) >= batch_id:
         return
-    existing = layer.read_version(cur) if cur is not None else None
-    layer.replace(name, merge(existing), tag=f"batch:{batch_id}")
-
-
-
+    checkpoint_root(layer.spark)
+    changes = changes.checkpoint()
+    cur = cur or {"table_name": name, "path": "", "schema_json": changes.schema.json()}
+    layer.publish([layer.upsert_version(cur, changes, key, merge)], tag=f"batch:{batch_id}")

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.merge import replace_keys
 from starloom.sources.layers import Layer
 from starloom.streaming.common import run_available, upsert_published
 
@@ -44,16 +45,8 @@ def stream_investor_totals(stream: DataFrame, layer: Layer, checkpoint: str, tab
     """Run the totals with update output, upserting changed investors into ``table`` per batch."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select(*TOTALS_COLUMNS)
-
-        def merge(existing):
-            if existing is None:
-                return changed
-            keep = existing.join(changed, existing["investor_object_id"].eqNullSafe(changed["investor_object_id"]),
-                                 "left_anti")
-            return keep.unionByName(changed)
-
-        upsert_published(layer, table, batch_id, merge)
+        upsert_published(layer, table, batch_id, batch.select(*TOTALS_COLUMNS), "investor_object_id",
+                         lambda existing, changed: replace_keys(existing, changed, "investor_object_id"))
 
     writer = investor_totals(stream).writeStream.outputMode("update").foreachBatch(apply) \
         .option("checkpointLocation", checkpoint)

@@ -38,11 +38,7 @@ def stream_latest_milestones(stream: DataFrame, layer: Layer, checkpoint: str, t
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         rows = _latest(batch.withColumn("milestone_id", F.col("milestone_id").cast("int")))
-
-        def merge(existing):
-            return rows if existing is None else _latest(existing.unionByName(rows))
-
-        upsert_published(layer, table, batch_id, merge)
+        upsert_published(layer, table, batch_id, rows, "milestone_id", lambda existing, new: _latest(existing.unionByName(new)))
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     q = (writer.trigger(availableNow=True) if available_now else writer).start()

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.operators.merge import replace_keys
 from starloom.sources.layers import Layer
 from starloom.sources.tables import SOURCES
 from starloom.streaming.common import run_available, upsert_published
@@ -43,13 +44,9 @@ def stream_conflicts(spark: SparkSession, staging_path: str, layer: Layer, check
         multi = rows.groupBy("relationship_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
         conflicts = rows.join(multi.select("relationship_id"), "relationship_id", "left_semi")
 
-        def merge(existing):
-            if existing is None:
-                return conflicts
-            keep = existing.join(touched, existing["relationship_id"].eqNullSafe(touched["relationship_id"]), "left_anti")
-            return keep.unionByName(conflicts)
-
-        upsert_published(layer, table, batch_id, merge)
+        # staged rows never go, so a key that has conflicts keeps them
+        upsert_published(layer, table, batch_id, conflicts, "relationship_id",
+                         lambda existing, changed: replace_keys(existing, changed, "relationship_id"))
 
     writer = staged_stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     q = (writer.trigger(availableNow=True) if available_now else writer).start()

@@ -6,7 +6,7 @@ import datetime as dt
 import pytest
 
 from starloom.sources.feed import date_slices, read_feed
-from starloom.sources.readers import read_csv_export, write_csv_export
+from starloom.sources.readers import key_ranges, read_csv_export, read_file_ranges, read_table_files, split_points, write_csv_export
 from starloom.sources.tables import SOURCES
 
 # made-up role records with awkward text: empty strings, padding, quotes, commas, line breaks, accents
@@ -59,3 +59,23 @@ def test_feed_error_fails_the_read(spark):
     with pytest.raises(Exception):
         df.collect()
 
+
+
+def test_key_ranges_give_every_row_once(spark, workdir):
+    """Whatever the points, null and outlying keys included."""
+    ids = [None, None, -10**15, -1, 0, 1, 1, 2, 3, 5, 8, 13, 21, 10**15]
+    rows = [(i, n, None, None, None, None) for n, i in enumerate(ids)]
+    spark.createDataFrame(rows, SOURCES["investments"].schema).coalesce(1).write.parquet(f"{workdir}/investments.parquet")
+    table = read_table_files(spark, workdir, "investments")
+    for points in ([], [5], [1, 1, 2], [-5, 3, 100], [10**16], split_points(table, "investment_id", 4)):
+        got = read_file_ranges(spark, workdir, "investments", key_ranges("investment_id", points))
+        assert sorted(r.funding_round_id for r in got.collect()) == list(range(len(ids))), points
+        assert got.schema == table.schema
+    assert len(split_points(table, "investment_id", 4)) >= 2
+    assert split_points(table.limit(0), "investment_id", 4) == []
+
+
+def test_split_points_balance_ranges(spark):
+    table = spark.range(100_000).selectExpr("CAST(pow(id, 3) AS bigint) AS id")
+    sizes = [table.where(r).count() for r in key_ranges("id", split_points(table, "id", 10))]
+    assert len(sizes) == 10 and max(sizes) < 1.3 * min(sizes)
