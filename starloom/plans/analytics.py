@@ -392,6 +392,38 @@ def country_funding_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return build_country_funding_summary(_src(spark, source_dir, "funding_rounds"), _src(spark, source_dir, "company"))
 
 
+def build_funding_subtotals(rounds: DataFrame, company: DataFrame, investments: DataFrame) -> DataFrame:
+    """Rounds, companies, investors and money for every subset of country, round type and year.
+
+    Rounds and their investors are rows of one table, each with its own measures, so that one aggregation counts both and
+    no round is repeated by its investors. Rounds of companies in several countries are repeated only for the rows that
+    are split by country.
+    """
+    keys = ["country_code", "funding_round_type", "year"]
+    r = rounds.select("funding_round_id", "object_id", "funding_round_type", F.year("funded_at").alias("year"), "raised_amount_usd")
+    investors = investments.select("funding_round_id", "investor_object_id").where("investor_object_id IS NOT NULL").distinct()
+    facts = r.select("object_id", *keys[1:], "raised_amount_usd", F.lit(1).alias("round"), F.col("object_id").alias("company"), F.lit(None).cast("string").alias("investor"))
+    facts = facts.unionByName(r.join(investors, "funding_round_id").select(
+        "object_id", *keys[1:], F.col("investor_object_id").alias("investor")), allowMissingColumns=True)
+
+    def subtotals(rows: DataFrame, always: list[str]) -> DataFrame:
+        sets = [always + more for more in (keys[1:], keys[1:2], keys[2:], [])]
+        return rows.groupingSets([[F.col(c) for c in s] for s in sets], *always, *keys[1:]).agg(
+            *[(F.grouping(c) == 0).alias(f"by_{c}") for c in always + keys[1:]],
+            F.count("round").alias("rounds"), F.count_distinct("company").alias("companies"), F.count_distinct("investor").alias("investors"),
+            F.sum("raised_amount_usd").cast("decimal(28,2)").alias("raised_usd"))
+
+    split = subtotals(facts.join(office_countries(company), "object_id", "left"), keys[:1])
+    whole = subtotals(facts, []).withColumn("country_code", F.lit(None).cast("string")).withColumn("by_country_code", F.lit(False))
+    return split.unionByName(whole).select(
+        F.col("by_country_code").alias("by_country"), F.col("by_funding_round_type").alias("by_type"), "by_year", *keys, "rounds", "companies", "investors", "raised_usd")
+
+
+def funding_subtotals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Funding by country, round type and year, with every subtotal and the grand total."""
+    return build_funding_subtotals(*[_src(spark, source_dir, n) for n in ("funding_rounds", "company", "investments")])
+
+
 def entity_country(company: DataFrame) -> DataFrame:
     """One country per entity when all its offices name the same non-NULL code, else NULL."""
     codes = company.select("object_id", upper_code("country_code").alias("c")).where(F.col("object_id").isNotNull())

@@ -164,6 +164,28 @@ FROM funding_rounds r LEFT JOIN oc ON oc.object_id = r.object_id
 WHERE r.funded_at IS NOT NULL GROUP BY 1, 2
 """
 
+
+
+def _direct_subtotal(country: bool, kind: bool, year: bool) -> str:
+    """Funding split by the chosen columns, counted directly from the rounds."""
+    columns = {"country_code": ("VARCHAR", country), "funding_round_type": ("VARCHAR", kind), "year": ("INTEGER", year)}
+    values = ", ".join(c if used else f"CAST(NULL AS {t}) AS {c}" for c, (t, used) in columns.items())
+    chosen = [c for c, (_, used) in columns.items() if used]
+    group = f"GROUP BY {', '.join(chosen)}" if chosen else "HAVING count(*) > 0"
+    rows = "located" if country else "r"
+    return f"""
+SELECT {country} AS by_country, {kind} AS by_type, {year} AS by_year, {values}, count(*) AS rounds, count(DISTINCT object_id) AS companies,
+       len(list_distinct(flatten(list((SELECT list(i.investor_object_id) FROM investments i WHERE i.funding_round_id = x.funding_round_id AND i.investor_object_id IS NOT NULL))))) AS investors,
+       CAST(sum(raised_amount_usd) AS DECIMAL(28,2)) AS raised_usd
+FROM {rows} x {group}"""
+
+
+FUNDING_SUBTOTALS_SQL = f"""
+WITH oc AS (SELECT DISTINCT object_id, {upper_code('country_code')} AS country_code FROM company WHERE object_id IS NOT NULL),
+r AS (SELECT *, CAST(year(funded_at) AS INTEGER) AS year FROM funding_rounds),
+located AS (SELECT r.*, oc.country_code FROM r LEFT JOIN oc ON oc.object_id = r.object_id)
+""" + " UNION ALL ".join(_direct_subtotal(c, t, y) for c in (True, False) for t in (True, False) for y in (True, False))
+
 CROSS_BORDER_SHARE_SQL = f"""
 WITH codes AS (SELECT object_id, {upper_code('country_code')} AS c FROM company WHERE object_id IS NOT NULL),
 ec AS (SELECT object_id, CASE WHEN count(*) FILTER (WHERE c IS NULL) = 0 AND min(c) = max(c) THEN min(c) END AS country

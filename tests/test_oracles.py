@@ -18,7 +18,7 @@ CASES = [
         "investor_portfolio_exits", "acquirer_league_table", "ipo_year_summary", "round_size_percentiles",
         "country_funding_summary", "cross_border_share", "person_career_summary", "serial_founders",
         "company_headcount_current", "board_interlocks", "milestone_monthly_counts", "acquisition_chains",
-        "investor_follow_on_rate", "round_gap_by_type", "investor_exit_multiples",
+        "investor_follow_on_rate", "round_gap_by_type", "investor_exit_multiples", "funding_subtotals",
     ]
 ] + [
     (quality, quality_sql, n) for n in [
