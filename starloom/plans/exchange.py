@@ -41,7 +41,8 @@ def at_latest_rate(amounts: DataFrame, rates: DataFrame) -> DataFrame:
     last = rates.groupBy("code").agg(F.max("rate_date").alias("_last"))
     day = F.when(F.col("date").isNotNull(), F.least("date", "_last"))  # later dates have the last rate
     dated = amounts.join(last, F.col("currency_code") == F.col("code"), "left").drop("code").withColumn("_day", day)
-    found = dated.join(rates_on_every_day(rates), (F.col("currency_code") == F.col("code")) & (F.col("_day") == F.col("day")), "left")
+    every_day = rates_on_every_day(rates).hint("merge")  # far larger than the plan can tell, so it is not to be broadcast
+    found = dated.join(every_day, (F.col("currency_code") == F.col("code")) & (F.col("_day") == F.col("day")), "left")
     return found.select(*amounts.columns, "rate_date", "rate")
 
 
