@@ -22,6 +22,12 @@ def parse_date_text(c) -> Column:
     return F.when(c.rlike(DATE_TEXT_PATTERN), F.substring(c, 1, 10).try_cast("date"))
 
 
+def strict_date(c) -> Column:
+    """The date of text that is exactly 'yyyy-MM-dd' and names a real day; null for anything else."""
+    c = as_col(c)
+    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), c.try_cast("date"))
+
+
 def to_date_value(c, dtype: str | None = None) -> Column:
     """Date of a date, timestamp or date-text column (the type decides the rule)."""
     c = as_col(c)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.dates import parse_date_text
+from starloom.functions.dates import strict_date
 from starloom.functions.money import to_usd
 from starloom.functions.text import lower_trim, upper_code
 from starloom.operators.graph import salted_self_pairs
@@ -471,7 +471,7 @@ def build_person_career_summary(relationships: DataFrame, people: DataFrame) ->
         F.count_distinct("relationship_id").alias("roles"),
         F.count_distinct("relationship_object_id").alias("organisations"),
         F.count_distinct(F.when(_is_past_norm() == "false", F.col("relationship_id"))).alias("current_roles"),
-        F.min(parse_date_text("start_at")).alias("earliest_start"),
+        F.min(strict_date("start_at")).alias("earliest_start"),
     )
     known = people.select(F.col("object_id").alias("person_object_id")).where(F.col("person_object_id").isNotNull()).distinct()
     return per.join(known.withColumn("known_person", F.lit(True)), "person_object_id", "left").select(
@@ -489,7 +489,7 @@ def build_serial_founders(relationships: DataFrame, min_orgs: int = 2) -> DataFr
     founders = relationships.distinct().where(F.lower(F.col("title")).contains("founder"))
     return founders.groupBy("person_object_id").agg(
         F.count_distinct("relationship_object_id").alias("founded_organisations"),
-        F.min(parse_date_text("start_at")).alias("first_start"),
+        F.min(strict_date("start_at")).alias("first_start"),
     ).where(F.col("founded_organisations") >= min_orgs)
 
 
@@ -549,7 +549,7 @@ def latest_revision(df: DataFrame, key: str, version_col: str) -> DataFrame:
 
 def build_milestone_monthly_counts(milestones: DataFrame) -> DataFrame:
     latest = latest_revision(milestones, "milestone_id", "updated_at")
-    dated = latest.where(parse_date_text("milestone_at").isNotNull())
+    dated = latest.where(strict_date("milestone_at").isNotNull())
     return dated.groupBy(F.substring("milestone_at", 1, 7).alias("month"), "milestone_code").agg(
         F.count_distinct("milestone_id").alias("milestones"),
         F.count_distinct("object_id").alias("companies"),

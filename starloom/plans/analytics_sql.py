@@ -1,6 +1,6 @@
 """Expected results of the analytic reports, stated in DuckDB SQL over the source tables."""
 
-from starloom.plans.sql_snippets import lower_trim, parse_date_text, to_usd, upper_code
+from starloom.plans.sql_snippets import lower_trim, strict_date, to_usd, upper_code
 
 INVESTOR_ACTIVITY_BY_YEAR_SQL = """
 WITH j AS (
@@ -208,14 +208,14 @@ WITH r AS (SELECT DISTINCT * FROM relationships)
 SELECT person_object_id, count(DISTINCT relationship_id) AS roles,
        count(DISTINCT relationship_object_id) AS organisations,
        count(DISTINCT relationship_id) FILTER (WHERE {lower_trim('is_past')} = 'false') AS current_roles,
-       min({parse_date_text('start_at')}) AS earliest_start,
+       min({strict_date('start_at')}) AS earliest_start,
        coalesce(person_object_id IN (SELECT object_id FROM people WHERE object_id IS NOT NULL), false) AS known_person
 FROM r GROUP BY person_object_id
 """
 
 SERIAL_FOUNDERS_SQL = f"""
 SELECT person_object_id, count(DISTINCT relationship_object_id) AS founded_organisations,
-       min({parse_date_text('start_at')}) AS first_start
+       min({strict_date('start_at')}) AS first_start
 FROM (SELECT DISTINCT * FROM relationships) WHERE contains(lower(title), 'founder')
 GROUP BY 1 HAVING count(DISTINCT relationship_object_id) >= 2
 """
@@ -246,7 +246,7 @@ WITH l AS (
 )
 SELECT substr(milestone_at, 1, 7) AS month, milestone_code, count(DISTINCT milestone_id) AS milestones,
        count(DISTINCT object_id) AS companies
-FROM l WHERE {parse_date_text('milestone_at')} IS NOT NULL GROUP BY 1, 2
+FROM l WHERE {strict_date('milestone_at')} IS NOT NULL GROUP BY 1, 2
 """
 
 ACQUISITION_CHAINS_SQL = """

@@ -2,18 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions.dates import strict_date
 from starloom.functions.text import lower_trim
 from starloom.sources.readers import read_table_files
 
 
-def strict_date(c: str) -> Column:
-    """The date of text that is exactly 'yyyy-MM-dd' and names a real day; null for anything else."""
-    return F.when(F.col(c).rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.col(c).try_cast("date"))
-
-
 def dated_roles(relationships: DataFrame) -> DataFrame:
     """(person, organisation, start, end) of the roles with known dates; ``end`` is null while a role is still running."""
     roles = relationships.select(

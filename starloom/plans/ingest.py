@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions.dates import strict_date
 from starloom.plans.analytics import latest_revision
 from starloom.plans.refresh import WarehouseStore
 from starloom.session import new_work_dir, ship_library
@@ -98,7 +99,7 @@ def backfill_feed(
     if landed is None:
         result = spark.range(0).select(*[F.lit(None).cast("string").alias(c) for c in spec_cols])
     else:
-        in_range = landed.where(F.col("milestone_at").substr(1, 10).between(start, end))
+        in_range = landed.where(strict_date("milestone_at").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
         result = latest_revision(in_range.distinct(), "milestone_id", "updated_at")
     staged = result.select(
         F.col("milestone_id").cast("int").alias("milestone_id"),

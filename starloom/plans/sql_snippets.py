@@ -52,6 +52,10 @@ def parse_date_text(c: str) -> str:
     return f"(CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}([ T][0-9]{{2}}:[0-9]{{2}}(:[0-9]{{2}}([.][0-9]+)?)?(Z|[+-][0-9]{{2}}:?[0-9]{{2}})?)?') THEN TRY_CAST(substr({c}, 1, 10) AS DATE) END)"
 
 
+def strict_date(c: str) -> str:
+    return f"(CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST({c} AS DATE) END)"
+
+
 def date_key_of(d: str) -> str:
     return f"CAST(year({d}) * 10000 + month({d}) * 100 + day({d}) AS INTEGER)"
 

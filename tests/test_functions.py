@@ -96,3 +96,9 @@ def test_dim_date_covers_the_calendar(spark):
     assert tuple(r) == (73414, 19000101, 21001231, 73414)
     sunday = cal.where("date_id = 20240107").first()
     assert sunday["iso_weekday"] == 7 and sunday["is_weekend"]
+
+
+def test_strict_date_takes_days_only(spark):
+    texts = ["2011-02-28", "2011-02-30", "2011-02-28 00:00:00", " 2011-02-28", "2011-02-28\n", "2011-2-8", "", None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    assert [r.i for r in df.where(dates.strict_date("t").isNotNull()).collect()] == [0]
