@@ -9,6 +9,7 @@ pair by pair, so the ids are those of the vocabulary's own tokenizer.
 
 from __future__ import annotations
 
+import heapq
 import io
 import json
 import os
@@ -154,31 +155,31 @@ class WordBpe:
         return result
 
     def merge(self, word: str) -> list[int]:
-        """Token ids of one word, by joining its best-ranked neighbours until none is left."""
+        """Token ids of one word, by joining its best-ranked neighbours, leftmost first, until none is left.
+
+        Pairs wait in a heap; those whose parts have since changed are passed
+        over, so the time grows almost linearly with the word.
+        """
         if word in self.special:
             return [self.special[word]]
         parts = list(map(self.char_of.__getitem__, word.encode()))
         parts[-1] += WORD_END
-        rank, none = self.ranks.get, len(self.ranks)
-        while len(parts) > LONG_WORD:  # all places of the best pair at once, so that long words take few rounds
-            best = min(zip(parts, parts[1:]), key=lambda pair: rank(pair, none))
-            if best not in self.ranks:
-                break
-            joined, i = [], 0
-            while i < len(parts):
-                found = i + 1 < len(parts) and parts[i] == best[0] and parts[i + 1] == best[1]
-                joined.append(parts[i] + parts[i + 1] if found else parts[i])
-                i += 1 + found
-            parts = joined
-        order = [rank(pair, none) for pair in zip(parts, parts[1:])]
-        while order and (best := min(order)) < none:
-            i = order.index(best)
-            parts[i : i + 2] = [parts[i] + parts[i + 1]]
-            del order[i]
-            if i:
-                order[i - 1] = rank((parts[i - 1], parts[i]), none)
-            if i < len(order):
-                order[i] = rank((parts[i], parts[i + 1]), none)
+        end = len(parts)
+        after, before = list(range(1, end + 1)), list(range(-1, end - 1))
+        waiting = [(self.ranks[pair], i) for i, pair in enumerate(zip(parts, parts[1:])) if pair in self.ranks]
+        heapq.heapify(waiting)
+        while waiting:
+            rank, i = heapq.heappop(waiting)
+            j = after[i]
+            if j == end or self.ranks.get((parts[i], parts[j])) != rank:
+                continue
+            parts[i], parts[j] = parts[i] + parts[j], ""
+            after[i] = after[j]
+            if after[i] < end:
+                before[after[i]] = i
+            for left in (before[i], i):
+                if left >= 0 and after[left] < end and (found := self.ranks.get((parts[left], parts[after[left]]))) is not None:
+                    heapq.heappush(waiting, (found, left))
         return [self.ids[p] for p in parts if p in self.ids]
 
 

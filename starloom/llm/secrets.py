@@ -47,7 +47,8 @@ PRIVATE_KEY = (
 )
 MORE_RULES = (
     Rule("private_key", PRIVATE_KEY),
-    Rule("web_token", rb"eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
+    # The later parts are an option that must be there: a run without them is passed over once, not once per "eyJ" in it.
+    Rule("web_token", rb"eyJ[A-Za-z0-9_-]{8,}+(\.[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]{8,}+)?", 1, 1),
     Rule("bearer", rb"(?i:bearer)\x20+([A-Za-z0-9._~+/-]+)", 1, 20),
     Rule("url_login", rb"://[^\s/:@]+:[^\s/:@]{3,}@"),
 )

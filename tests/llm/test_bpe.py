@@ -37,6 +37,12 @@ def test_many_words_merge_as_one_by_one():
     assert own.merge_all([]) == []
 
 
+def test_very_long_words_equal_library(library):
+    own, rnd = bpe.WordBpe(PATH), random.Random(4)
+    for word in ("".join(rnd.choices("aeinorst", k=60000)), "ab" * 40000, "a" * 70001, "東" * 20000):
+        assert own.merge(word) == library.encode(word, add_special_tokens=False).ids
+
+
 def test_lexicon_finds_its_words_only(tmp_path):
     rnd = random.Random(5)
     words = {"".join(rnd.choices("abcé", k=rnd.randint(1, 7))): [rnd.randrange(9) for _ in range(rnd.randint(0, 4))] for _ in range(900)}
