@@ -25,3 +25,16 @@ roles AS (SELECT DISTINCT p, o, s, CASE WHEN e IS NULL AND running THEN DATE '99
 SELECT a.p AS person_a, b.p AS person_b, count(DISTINCT a.o) AS organisations, min(greatest(a.s, b.s)) AS first_together
 FROM roles a JOIN roles b ON a.o = b.o AND a.p < b.p AND a.s <= b.e AND b.s <= a.e AND a.s <= a.e AND b.s <= b.e GROUP BY 1, 2
 """
+
+NEAREST_INVESTORS_SQL = """
+WITH offices AS (
+    SELECT DISTINCT object_id, radians(latitude::DOUBLE) AS lat, radians(longitude::DOUBLE) AS lon FROM company
+    WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180 AND NOT (latitude = 0 AND longitude = 0)),
+investors AS (SELECT * FROM offices WHERE object_id IN (SELECT investor_object_id FROM investments)),
+pairs AS (
+    SELECT c.object_id, i.object_id AS investor_object_id,
+        min(2 * 6371.0 * asin(least(1.0, sqrt(pow(sin((c.lat - i.lat) / 2), 2) + cos(c.lat) * cos(i.lat) * pow(sin((c.lon - i.lon) / 2), 2))))) AS distance_km
+    FROM offices c JOIN investors i ON c.object_id <> i.object_id WHERE starts_with(c.object_id, 'c:') GROUP BY ALL)
+SELECT object_id, place::INT AS place, investor_object_id, distance_km
+FROM (SELECT *, row_number() OVER (PARTITION BY object_id ORDER BY distance_km, investor_object_id) AS place FROM pairs) WHERE place <= 5
+"""

@@ -2,7 +2,7 @@
 
 import pytest
 
-from starloom.plans import analytics, analytics_sql, colleagues, deals_sql, exchange, quality, quality_sql, warehouse, warehouse_sql
+from starloom.plans import analytics, analytics_sql, colleagues, deals_sql, exchange, nearby, quality, quality_sql, warehouse, warehouse_sql
 from starloom.streaming import expected_sql, jobs
 from tests.oracle import assert_same, data_dir, duck_rows
 
@@ -28,7 +28,7 @@ CASES = [
         "convert_money_usd", "currency_exposure", "person_dedup_clusters", "fund_name_dedup",
     ]
 ] + [
-    (exchange, deals_sql, "money_usd_at_deal_date"), (colleagues, deals_sql, "colleague_pairs"),
+    (exchange, deals_sql, "money_usd_at_deal_date"), (colleagues, deals_sql, "colleague_pairs"), (nearby, deals_sql, "nearest_investors"),
 ] + [
     (jobs, expected_sql, n) for n in [
         "milestones_stream_latest", "milestones_stream_daily_counts", "investments_stream_running_totals",
