@@ -4,8 +4,8 @@ Each language has a tree of byte contexts of up to three bytes. A byte's
 probability comes from the longest context that has seen it; every shorter
 step costs an escape, and bytes already refused by the longer context are left
 out (exclusion). The counts are frozen after training, so the exact code length
-of a byte after a context is a constant. The constants of all languages are
-laid out as one table, and a text's code lengths are sums of its rows.
+of a byte after a context is a constant. Each language stores only the contexts
+and bytes it has seen, and a text's code length is the sum over its bytes.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ UNKNOWN = "und"
 #: ASCII letters in lower case; other ASCII characters separate words.
 FOLD = bytes(b + 32 if 65 <= b <= 90 else b if b > 127 or chr(b).isalpha() else 32 for b in range(256))
 START = b" " * ORDER
-CHUNK = 1 << 20
+CHUNK = 1 << 21
 #: Texts are sampled by their place among so many, which follows from their hash; so many buckets of places are summed at once.
 PLACES, BUCKETS = 1 << 36, 1 << 12
 
@@ -47,66 +47,92 @@ def _grams(data: np.ndarray) -> np.ndarray:
     return wide[:-3] << 24 | wide[1:-2] << 16 | wide[2:-1] << 8 | wide[3:]
 
 
+def _stretches(texts: list[bytes]) -> Iterator[list[tuple[int, bytes]]]:
+    """The texts in turn, as lists of (number, part) with about CHUNK bytes each; long texts come in several parts."""
+    stretch, size = [], 0
+    for i, text in enumerate(texts):
+        for at in range(0, len(text) - ORDER, CHUNK):
+            part = text[at : at + CHUNK + ORDER]
+            stretch.append((i, part))
+            size += len(part)
+            if size >= CHUNK:
+                yield stretch
+                stretch, size = [], 0
+    if stretch:
+        yield stretch
+
+
+class ByteTree:
+    """The frozen contexts of one language: what each seen gram and each escape from a context costs.
+
+    ``kept`` are the contexts of ORDER bytes to use. Only what the language has
+    seen is stored.
+    """
+
+    def __init__(self, grams: np.ndarray, n: np.ndarray, kept: np.ndarray):
+        grams = grams.astype(np.int64)
+        self.levels: list[tuple[np.ndarray, ...]] = []  # per length: grams, their probabilities, contexts, their escape factors
+        for length in range(ORDER + 1):
+            used = np.isin(grams >> 8, kept) if length == ORDER else np.ones(len(grams), bool)
+            seen, at = np.unique(grams[used] & (1 << 8 * length + 8) - 1, return_inverse=True)
+            times = np.bincount(at, n[used], len(seen))
+            contexts, of = np.unique(seen >> 8, return_inverse=True)
+            distinct = np.bincount(of, minlength=len(contexts))
+            total = np.bincount(of, times, len(contexts)) + distinct
+            refused = np.bincount(of, self.probabilities(seen), len(contexts))  # what shorter contexts give to the bytes seen here
+            escape = distinct / total / np.maximum(1 - refused, 1e-12)
+            self.levels.append((seen, times / total[of], contexts, escape))
+
+    def probabilities(self, grams: np.ndarray) -> np.ndarray:
+        """Probability of each gram's last byte after the bytes before it, by the levels there are."""
+        found = np.full(len(grams), 1 / 256)
+        for length, (seen, share, contexts, escape) in enumerate(self.levels):
+            if len(seen):
+                gram = grams & (1 << 8 * length + 8) - 1
+                row = np.minimum(np.searchsorted(contexts, gram >> 8), len(contexts) - 1)
+                found *= np.where(contexts[row] == gram >> 8, escape[row], 1.0)
+                row = np.minimum(np.searchsorted(seen, gram), len(seen) - 1)
+                found = np.where(seen[row] == gram, share[row], found)
+        return found
+
+
 class ContextModel:
     """Frozen byte statistics of several languages.
 
     ``counts`` maps a language to its distinct grams (context and byte) and
     how often each occurs. Contexts of ORDER bytes are kept if some language
     has seen them ``min_count`` times; other texts are scored by their shorter
-    contexts. The cost table is built on first use, on the workers.
+    contexts. The trees are built on first use, on the workers.
     """
 
     def __init__(self, counts: dict[str, tuple[np.ndarray, np.ndarray]], min_count: int):
         self.languages = sorted(counts)
-        self.counts, self.min_count, self.cost = counts, min_count, None
+        self.counts, self.min_count, self.trees = counts, min_count, None
 
     def _build(self) -> None:
-        seen = [self.counts[lang] for lang in self.languages]
-        kept = [np.zeros(1, np.int64)]  # contexts of each length, as numbers of that many bytes
-        for length in range(1, ORDER + 1):
-            least = self.min_count if length == ORDER else 1
-            found = []
-            for grams, n in seen:
-                context, at = np.unique(grams.astype(np.int64) >> 8 & (1 << 8 * length) - 1, return_inverse=True)
-                found.append(context[np.bincount(at, n) >= least])
-            kept.append(np.unique(np.concatenate(found)) if found else np.zeros(0, np.int64))
-        first = np.cumsum([0, *map(len, kept)])
-        cost = np.empty((first[-1], 256, len(self.languages)), np.float32)
-        for k, (grams, n) in enumerate(seen):
-            grams = grams.astype(np.int64)
-            shorter = np.full((1, 256), 1 / 256)
-            for length, contexts in enumerate(kept):
-                context = grams >> 8 & (1 << 8 * length) - 1
-                row = np.minimum(np.searchsorted(contexts, context), max(0, len(contexts) - 1))
-                known = contexts[row] == context if len(contexts) else np.zeros(len(grams), bool)
-                times = np.bincount(row[known] << 8 | grams[known] & 255, n[known], len(contexts) * 256).reshape(-1, 256)
-                below = kept[length - 1] if length else contexts
-                base = shorter[np.searchsorted(below, contexts & (1 << 8 * max(0, length - 1)) - 1)]
-                distinct = (times > 0).sum(1, keepdims=True)
-                total = times.sum(1, keepdims=True) + distinct
-                left = np.where(times > 0, 0, base).sum(1, keepdims=True)
-                escaped = np.where(total > 0, distinct / np.maximum(total, 1), 1.0) * base / np.maximum(left, 1e-300)
-                shorter = np.where(times > 0, times / np.maximum(total, 1), np.where(total > 0, escaped, base))
-                cost[first[length] : first[length + 1], :, k] = -np.log2(np.maximum(shorter, 1e-30))
-        pairs = np.zeros(1 << 16, np.uint32)
-        for length in range(1, ORDER):
-            low = np.arange(1 << 16) & (1 << 8 * length) - 1
-            at = np.minimum(np.searchsorted(kept[length], low), max(0, len(kept[length]) - 1))
-            match = kept[length][at] == low if len(kept[length]) else np.zeros(1 << 16, bool)
-            pairs[match] = first[length] + at[match]
-        state = np.tile(pairs, 256)
-        state[kept[ORDER]] = np.arange(first[ORDER], first[ORDER + 1])
-        self.state, self.cost = state, cost.reshape(-1, len(self.languages))
+        kept = np.zeros(0, np.int64)
+        for grams, n in self.counts.values():
+            context, at = np.unique(grams.astype(np.int64) >> 8, return_inverse=True)
+            kept = np.union1d(kept, context[np.bincount(at, n, len(context)) >= self.min_count])
+        self.trees = [ByteTree(*self.counts[lang], kept) for lang in self.languages]
 
     def code_lengths(self, texts: list[bytes]) -> np.ndarray:
-        """Bits of each folded text under each language. An empty text has none."""
-        if self.cost is None:
+        """Bits of each folded text under each language. An empty text has none.
+
+        Each gram that occurs in a stretch of texts is looked up once per language.
+        """
+        if self.trees is None:
             self._build()
         bits = np.zeros((len(texts), len(self.languages)))
-        for i, text in enumerate(texts):
-            for at in range(0, len(text) - ORDER, CHUNK):
-                grams = _grams(np.frombuffer(text[at : at + CHUNK + ORDER], np.uint8))
-                bits[i] += self.cost.take(self.state[grams >> 8].astype(np.int64) << 8 | (grams & 255), axis=0).sum(axis=0, dtype=np.float64)
+        for stretch in _stretches(texts):
+            grams = [_grams(np.frombuffer(part, np.uint8)) for _, part in stretch]
+            text = np.repeat([i for i, _ in stretch], list(map(len, grams)))
+            distinct, at = np.unique(np.concatenate(grams), return_inverse=True)
+            first = stretch[0][0]
+            for k, tree in enumerate(self.trees):
+                cost = -np.log2(np.maximum(tree.probabilities(distinct.astype(np.int64)), 1e-30))
+                sums = np.bincount(text - first, cost[at])
+                bits[first : first + len(sums), k] += sums
         return bits
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:

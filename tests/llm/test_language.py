@@ -49,6 +49,21 @@ def test_code_lengths_equal_plain_tree():
             assert math.isclose(got[i][k], want, rel_tol=1e-5)
 
 
+def test_memory_grows_with_what_each_language_has_seen():
+    rnd = np.random.default_rng(4)
+
+    def stored(languages):
+        counts = {}
+        for k in range(languages):  # scripts of their own: no language shares contexts with another
+            data = rnd.integers(128 + 4 * k, 132 + 4 * k, 20_000).astype(np.uint8)
+            counts[f"l{k}"] = np.unique(language._grams(data), return_counts=True)
+        model = language.ContextModel(counts, 8)
+        model.code_lengths([b"   abc "])
+        return sum(part.nbytes for tree in model.trees for level in tree.levels for part in level)
+
+    assert stored(24) < 13 * stored(2)
+
+
 def test_odd_texts(spark):
     rows = [(i, t, x, "clash") for i, (t, x) in enumerate([*((v, k) for k, v in SAMPLES.items()), (None, "en"), ("", None), ("12 34 !?", "de"), ("٣٤", None), ("der hund", None), ("東京", None), ("the " * 90000, None)])]
     df = spark.createDataFrame(rows, "doc_id long, text string, lang string, score string")
