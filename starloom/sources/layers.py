@@ -52,6 +52,7 @@ class Layer:
         self.spark = spark
         self.root = root.rstrip("/")
         self.fmt = fmt
+        self._written: set[str] = set()  # version folders that this object made
 
     @property
     def manifest_path(self) -> str:
@@ -89,6 +90,7 @@ class Layer:
         writer = df.write.mode("errorifexists").format(self.fmt)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
+        self._written.add(path)
         writer.save(path)
         return {"table_name": name, "version": version, "path": path, "schema_json": df.schema.json()}
 
@@ -155,6 +157,29 @@ class Layer:
         parts = kept + sorted(f"{new['path']}/_bucket={r[0]}" for r in written)
         return {**new, "path": "", "schema_json": v["schema_json"], "parts": parts or None}
 
+    def drop_earlier_copies(self, names: list[str]) -> list[str]:
+        """Delete the folders of earlier versions of these tables that this object has written.
+
+        Folders that a current version of any table uses stay. Returns the unused folders that other runs wrote: they stay
+        too, and whoever keeps the layer has to delete them.
+        """
+        def version_folder(path: str) -> str:
+            head, _, tail = path.partition("/v=")
+            return f"{head}/v={tail.split('/', 1)[0]}"
+
+        rows = self._manifest().where(F.col("table_name").isin(names)).select("path", "parts").collect()  # one row a version
+        used = {version_folder(f) for v in self.current().values() for f in self.folders(v)}
+        unused = {version_folder(f) for r in rows for f in self.folders(r.asDict())} - used
+        left = []
+        for folder in sorted(unused):
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
+            files = path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
+            if folder in self._written:
+                files.delete(path, True)
+            elif files.exists(path):
+                left.append(folder)
+        return left
+
     def committed_versions(self, prefix: str) -> dict[str, str]:
         """Committed versions whose name starts with ``prefix``: ``{table@version-name: path}``.
 
