@@ -18,13 +18,13 @@ from starloom.sources.tables import SOURCES
 
 def table_stream(spark: SparkSession, folder: str, name: str, fmt: str = "parquet",
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the files of source ``name`` arriving in ``folder`` (``<name>*.<fmt>``), declared schema."""
-    reader = spark.readStream.schema(SOURCES[name].schema).option("pathGlobFilter", f"{name}*.{fmt}")
+    """Stream source ``name`` arriving in ``folder`` as ``<name>*.<fmt>``, files or folders of files, declared schema."""
+    reader = spark.readStream.schema(SOURCES[name].schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if fmt == "csv":
         reader = reader.options(**_csv_options(False))
-    return reader.format(fmt).load(folder)
+    return reader.format(fmt).load(f"{folder.rstrip('/')}/{name}*.{fmt}")
 
 
 def csv_export_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:

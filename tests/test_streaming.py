@@ -46,6 +46,16 @@ def test_latest_milestones_with_restart(spark, workdir):
     assert_same(layer.read("staging/milestones").select(*LATEST_COLUMNS), MILESTONES_STREAM_LATEST_SQL, src)
 
 
+def test_table_stored_as_a_folder_of_files(spark, workdir):
+    src = data_dir("sf0.01")
+    table = read_table_files(spark, src, "milestones")
+    table.repartition(3).write.parquet(f"{workdir}/in/milestones.parquet")
+    table.limit(5).write.parquet(f"{workdir}/in/people.parquet")  # another table beside it
+    layer = Layer(spark, f"{workdir}/tables")
+    stream_latest_milestones(table_stream(spark, f"{workdir}/in", "milestones", max_files_per_trigger=1), layer, f"{workdir}/ck")
+    assert_same(layer.read("staging/milestones").select(*LATEST_COLUMNS), MILESTONES_STREAM_LATEST_SQL, src)
+
+
 def test_daily_counts_independent_of_batching(spark, workdir):
     src = data_dir("sf0.01")
     incoming = f"{workdir}/incoming"
