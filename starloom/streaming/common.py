@@ -7,7 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from starloom.session import checkpoint_root
 from starloom.sources.layers import Layer
@@ -35,6 +35,20 @@ def csv_export_stream(spark: SparkSession, folder: str, name: str, max_files_per
     return reader.csv(folder)
 
 
+def start_with_state_on_disk(writer: DataStreamWriter, spark: SparkSession) -> StreamingQuery:
+    """Start a query whose state may outgrow the executors' memory: RocksDB keeps it on their disks.
+
+    A query keeps the settings it was started with, and a restart those of its checkpoint.
+    """
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, before)
+
+
 def run_available(query: StreamingQuery) -> None:
     """Wait for a query started with ``trigger(availableNow=True)``; re-raise its failure."""
     query.awaitTermination()

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.merge import replace_keys
 from starloom.sources.layers import Layer
-from starloom.streaming.common import run_available, upsert_published
+from starloom.streaming.common import run_available, start_with_state_on_disk, upsert_published
 
 TOTALS_COLUMNS = ["investor_object_id", "investments", "rounds", "companies", "last_created_at"]
 
@@ -50,7 +50,7 @@ def stream_investor_totals(stream: DataFrame, layer: Layer, checkpoint: str, tab
 
     writer = investor_totals(stream).writeStream.outputMode("update").foreachBatch(apply) \
         .option("checkpointLocation", checkpoint)
-    q = (writer.trigger(availableNow=True) if available_now else writer).start()
+    q = start_with_state_on_disk(writer.trigger(availableNow=True) if available_now else writer, layer.spark)
     if available_now:
         run_available(q)
     return q

@@ -83,3 +83,12 @@ def test_investor_totals_survive_restart(spark, workdir):
     stream_investor_totals(table_stream(spark, incoming, "investments", max_files_per_trigger=1), layer, ck)
     assert_same(layer.read("streaming/investor_totals").select(*TOTALS_COLUMNS),
                 INVESTMENTS_STREAM_RUNNING_TOTALS_SQL, src)
+
+
+def test_investor_totals_of_a_folder_keep_their_state_on_disk(spark, workdir):
+    src = data_dir("sf0.01")
+    read_table_files(spark, src, "investments").repartition(2).write.parquet(f"{workdir}/in/investments.parquet")
+    layer = Layer(spark, f"{workdir}/tables")
+    q = stream_investor_totals(table_stream(spark, f"{workdir}/in", "investments"), layer, f"{workdir}/ck")
+    assert any(k.startswith("rocksdb") for s in q.lastProgress["stateOperators"] for k in s["customMetrics"])
+    assert_same(layer.read("streaming/investor_totals").select(*TOTALS_COLUMNS), INVESTMENTS_STREAM_RUNNING_TOTALS_SQL, src)
