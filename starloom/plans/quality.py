@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.money import has_usd_rate, to_usd
@@ -188,48 +188,67 @@ def duplicate_row_report(spark: SparkSession, source_dir: str) -> DataFrame:
 SCORECARD_RULES = ["repeated_key", "null_key", "overflow", "too_long", "orphan"]
 
 
-def _flag_repeated(df: DataFrame, key: list[str], flag: str) -> DataFrame:
-    dup = (df.where(F.expr(" AND ".join(f"`{c}` IS NOT NULL" for c in key)))
-           .groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-           .select(*key, F.lit(True).alias(flag)))
-    cond = [df[c] == dup[c] for c in key]
-    return df.join(dup, cond, "left").select(df["*"], F.coalesce(dup[flag], F.lit(False)).alias(flag))
+def row_group(name: str) -> F.Column:
+    """A number that rows with equal primary keys share. Rows dealt by it need no other shuffle for checks by key."""
+    return F.xxhash64(*SOURCES[name].primary_key)
 
 
-def _flag_orphan(df: DataFrame, fk: str, parent: DataFrame, pk: str, flag: str) -> DataFrame:
-    keys = parent.select(F.col(pk).alias("_pk")).where(F.col("_pk").isNotNull()).distinct().withColumn(flag, F.lit(True))
-    joined = df.join(keys, df[fk] == keys["_pk"], "left")
-    return joined.select(df["*"], (F.col(fk).isNotNull() & F.col(flag).isNull()).alias(flag))
+def _all_set(columns) -> F.Column:
+    return reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in columns])
 
 
-def row_violation_flags(name: str, tables: dict[str, DataFrame], parents: dict[str, DataFrame] | None = None) -> DataFrame:
+def _broken_values(name: str, df: DataFrame, source: DataFrame, parents: dict[str, DataFrame]) -> DataFrame | None:
+    """(_group, _broken): the values of each row group that break a unique key or a reference, as (column, value).
+
+    Only row groups and checked values are shuffled, never whole rows.
+    """
+    found = []
+    for (column,) in SOURCES[name].unique_keys:
+        values = df.where(F.col(column).isNotNull()).select("_group", F.lit(f"unique {column}").alias("rule"), F.col(column).cast("string").alias("value"))
+        found.append(values.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("value"))).where("_n > 1").drop("_n"))
+    references = [r for r in REFERENCES if r.child_table == name]
+    for parent, pk in sorted({(r.parent_table, r.parent_column) for r in references}):
+        columns = [r.child_column for r in references if (r.parent_table, r.parent_column) == (parent, pk)]
+        values = source.select("_group", F.explode(F.array(*[F.struct(F.lit(c).alias("rule"), F.col(c).alias("value")) for c in columns])).alias("v"))
+        values = values.select("_group", "v.rule", "v.value").where("value IS NOT NULL")
+        keys = parents[parent].select(F.col(pk).alias("_pk")).where("_pk IS NOT NULL")
+        found.append(values.join(keys, values["value"] == keys["_pk"], "left_anti").withColumn("value", F.col("value").cast("string")))
+    return _union(found).groupBy("_group").agg(F.collect_set(F.struct("rule", "value")).alias("_broken")) if found else None
+
+
+def row_violation_flags(name: str, tables: dict[str, DataFrame], parents: dict[str, DataFrame] | None = None,
+                        source: DataFrame | None = None) -> DataFrame:
     """The table's rows with one boolean per scorecard rule (``_repeated_key`` ... ``_orphan``).
 
-    ``parents`` names the frames references are checked against (defaults to ``tables``).
+    ``parents`` names the frames references are checked against (defaults to ``tables``). Rows that were dealt by a column
+    ``_group``, their :func:`row_group`, stay where they are. ``source`` may name a frame that is cheaper to read and holds at
+    least the same references.
     """
     spec = SOURCES[name]
     parents = parents or tables
     df = tables[name]
-    base_cols = df.columns
-    df = _flag_repeated(df, list(spec.primary_key), "_rk0")
-    rk = [F.col("_rk0")]
-    for i, uk in enumerate(spec.unique_keys):
-        df = _flag_repeated(df, list(uk), f"_rk{i + 1}")
-        rk.append(F.col(f"_rk{i + 1}"))
-    orphan_flags = []
-    for i, r in enumerate(x for x in REFERENCES if x.child_table == name):
-        df = _flag_orphan(df, r.child_column, parents[r.parent_table], r.parent_column, f"_or{i}")
-        orphan_flags.append(F.col(f"_or{i}"))
+    base_cols = [c for c in df.columns if c != "_group"]
     overflow, too_long = quality.fit_flags(df, spec.int32_columns, spec.text_limits)
     null_key = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in spec.not_null])
-    return df.select(
-        *base_cols,
-        reduce(lambda a, b: a | b, rk).alias("_repeated_key"),
-        null_key.alias("_null_key"),
-        overflow.alias("_overflow"),
-        too_long.alias("_too_long"),
-        (reduce(lambda a, b: a | b, orphan_flags) if orphan_flags else F.lit(False)).alias("_orphan"),
-    )
+    dealt = "_group" in df.columns
+    df = df.withColumns({"_null_key": null_key, "_overflow": overflow, "_too_long": too_long})
+    df = df if dealt else df.withColumn("_group", row_group(name))
+    broken = _broken_values(name, df, df if source is None else source.withColumn("_group", row_group(name)), parents)
+    df = df if dealt else df.repartition("_group")
+    same_key = F.count(F.lit(1)).over(Window.partitionBy("_group", *spec.primary_key))
+    df = df.withColumn("_repeated_key", _all_set(spec.primary_key) & (same_key > 1))
+    if broken is None:
+        return df.select(*base_cols, "_repeated_key", "_null_key", "_overflow", "_too_long", F.lit(False).alias("_orphan"))
+
+    def breaks(rule: str, column: str) -> F.Column:
+        pair = F.struct(F.lit(rule).alias("rule"), F.col(column).cast("string").alias("value"))
+        return F.col(column).isNotNull() & F.coalesce(F.array_contains("_broken", pair), F.lit(False))
+
+    repeated = [F.col("_repeated_key"), *[breaks(f"unique {c}", c) for (c,) in spec.unique_keys]]
+    orphans = [breaks(r.child_column, r.child_column) for r in REFERENCES if r.child_table == name]
+    return df.join(broken, "_group", "left").select(
+        *base_cols, reduce(lambda a, b: a | b, repeated).alias("_repeated_key"), "_null_key", "_overflow", "_too_long",
+        reduce(lambda a, b: a | b, orphans, F.lit(False)).alias("_orphan"))
 
 
 def build_quality_scorecard(tables: dict[str, DataFrame]) -> DataFrame:

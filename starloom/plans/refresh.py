@@ -26,14 +26,14 @@ from functools import reduce
 from concurrent.futures import ThreadPoolExecutor
 from typing import Callable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom.functions.dates import dim_date
 from starloom.operators import quality
 from starloom.plans import warehouse as wh
-from starloom.plans.quality import SCORECARD_RULES, row_violation_flags
+from starloom.plans.quality import SCORECARD_RULES, row_group, row_violation_flags
 from starloom.session import new_work_dir, run_time as default_run_time
 from starloom.sources.audit import AuditLog
 from starloom.sources.layers import Layer
@@ -106,18 +106,14 @@ def _dedupe(name: str, df: DataFrame) -> DataFrame:
     """Distinct rows with ``_copies``, the number of source rows each stands for.
 
     Exact repeats count once; of milestone revisions only the latest
-    updated_at stays (their copies then count as repeats too).
+    updated_at stays (their copies then count as repeats too). Rows are dealt
+    by ``_group``, so that whole rows are shuffled once for all checks.
     """
-    rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    if name == "milestones":
-        latest = rows.groupBy("milestone_id").agg(F.max("updated_at").alias("_latest")).withColumn("_matched", F.lit(True))
-        rows = rows.join(
-            latest, (rows["milestone_id"].eqNullSafe(latest["milestone_id"]))
-            & rows["updated_at"].eqNullSafe(latest["_latest"]), "left"
-        ).select(rows["*"], F.col("_matched").isNotNull().alias("_keep"))
-    else:
-        rows = rows.withColumn("_keep", F.lit(True))
-    return rows
+    rows = df.withColumn("_group", row_group(name)).repartition("_group").groupBy("_group", *df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    if name != "milestones":
+        return rows.withColumn("_keep", F.lit(True))
+    latest = F.max("updated_at").over(Window.partitionBy("_group", "milestone_id"))
+    return rows.withColumn("_keep", F.col("updated_at").eqNullSafe(latest))
 
 
 def _staging_cols(name: str) -> list:
@@ -150,7 +146,7 @@ def stage_table(
     spec = SOURCES[name]
     rows = _dedupe(name, extract)
     kept = rows.where("_keep")
-    flags = row_violation_flags(name, {name: kept}, parents={**staged_parents, name: kept})
+    flags = row_violation_flags(name, {name: kept}, parents={**staged_parents, name: kept}, source=extract)
     broken = F.concat_ws(",", *[F.when(F.col(f"_{r}"), F.lit(r)) for r in SCORECARD_RULES])
     flagged = flags.withColumn("_rules", broken).withColumn(
         "_outcome", F.when(F.col("_rules") == "", F.lit("staged")).otherwise(F.lit("quarantined"))
