@@ -2,14 +2,17 @@
 
 Places are points on the unit sphere, so neither the 180th meridian nor the
 poles are special. Sorted along a space-filling curve, every 16 neighbours
-share a box, every 16 boxes a larger one, up to a single root. Each query
-starts at the root and on each level keeps only the boxes that may still hold
-one of its nearest owners, so dense regions are opened only where it matters
-and no query meets all places.
+share a box, every 16 boxes a larger one, up to a single root. Queries that
+are neighbours on the curve go down together: from the root on, each block of
+them keeps on each level only the boxes that may still hold one of its nearest
+owners, so dense regions are opened only where it matters and no query meets
+all places. Where a block lies so that it would open too many boxes, its
+queries go down one by one.
 """
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,6 +24,9 @@ EARTH_RADIUS_KM = 6371.0
 BRANCHES = 16
 #: Levels with at most so many boxes are sent to all tasks; larger ones are joined by shuffling.
 SMALL_LEVEL = 4096
+#: Queries that go down the tree together, as long as they keep at most so many boxes on each level.
+BLOCK = 16
+BLOCK_BOXES = 256
 PLACE = ["lat", "lon"]
 AXES = ["x", "y", "z"]
 CURVE_BITS = 16
@@ -64,14 +70,39 @@ def _levels(places: DataFrame) -> list[tuple[DataFrame, int]]:
             F.sum("owners").alias("owners"), *[F.min(f"low_{a}").alias(f"low_{a}") for a in AXES], *[F.max(f"high_{a}").alias(f"high_{a}") for a in AXES])
 
 
-def _closest(found: DataFrame, least: int) -> DataFrame:
-    """Per query, the boxes no farther than the distance within which ``least`` owners are certain."""
-    query = Window.partitionBy(*PLACE)
-    sure = F.sum("owners").over(query.orderBy("far", "node").rowsBetween(Window.unboundedPreceding, 0))
-    bound = F.min(F.when(F.col("_sure") >= least, F.col("far"))).over(query)
+def _closest(met: DataFrame, least: int, most: int | None) -> DataFrame:
+    """Per block, the boxes no farther than the distance within which ``least`` owners are certain for each of its queries.
+
+    Blocks that keep more than ``most`` boxes are left out.
+    """
+    block = Window.partitionBy("block")
+    sure = F.sum("owners").over(block.orderBy("far", "node").rowsBetween(Window.unboundedPreceding, 0))
+    bound = F.min(F.when(F.col("_sure") >= least, F.col("far"))).over(block)
+    kept = met.withColumn("_sure", sure).withColumn("bound", F.coalesce(bound, F.lit(math.inf))).where(_within_bound())
+    if most is not None:
+        kept = kept.withColumn("_kept", F.count(F.lit(1)).over(block)).where(F.col("_kept") <= most)
+    return kept
+
+
+def _within_bound() -> Column:
     rounding = 1e-15  # of squared distances on the unit sphere: a few decimetres
-    return found.withColumn("_sure", sure).withColumn("_bound", bound).where(
-        F.col("_bound").isNull() | (F.col("near") <= F.col("_bound") * (1 + 1e-9) + rounding)).drop("_sure", "_bound")
+    return F.col("near") <= F.col("bound") * (1 + 1e-9) + rounding
+
+
+def _places_near(asked: DataFrame, levels: list[tuple[DataFrame, int]], least: int, most: int | None = None) -> DataFrame:
+    """(block, _lat, _lon): the places that may hold one of the ``least`` nearest owners of a query in the block."""
+    edges = [f"{end}_{a}" for end in ("from", "to") for a in AXES]
+    found = asked.groupBy("block").agg(*[F.min(a).alias(f"from_{a}") for a in AXES], *[F.max(a).alias(f"to_{a}") for a in AXES]) \
+        .withColumns({"node": F.lit(0).cast("long"), "bound": F.lit(math.inf)})
+    for boxes, size in reversed(levels):
+        box = boxes.withColumnsRenamed({"node": "_child", "parent": "node", "lat": "_lat", "lon": "_lon"})
+        near = sum(F.pow(F.greatest(F.col(f"low_{a}") - F.col(f"to_{a}"), F.col(f"from_{a}") - F.col(f"high_{a}"), F.lit(0.0)), 2) for a in AXES)
+        far = sum(F.pow(F.greatest(F.col(f"to_{a}") - F.col(f"low_{a}"), F.col(f"high_{a}") - F.col(f"from_{a}")), 2) for a in AXES)
+        place = [c for c in ("_lat", "_lon") if c in box.columns]
+        met = found.select("block", *edges, "node", "bound").join(F.broadcast(box) if size <= SMALL_LEVEL else box, "node")
+        met = met.select("block", *edges, "bound", F.col("_child").alias("node"), "owners", near.alias("near"), far.alias("far"), *place)
+        found = _closest(met.where(_within_bound()).drop("bound"), least, most)  # the level above has ruled most boxes out
+    return found.select("block", "_lat", "_lon")
 
 
 def nearest_owners(queries: DataFrame, offices: DataFrame, owner: str, k: int) -> DataFrame:
@@ -86,17 +117,17 @@ def nearest_owners(queries: DataFrame, offices: DataFrame, owner: str, k: int) -
     home = offices.groupBy(owner).agg(F.min(F.struct(*PLACE)).alias("_home")).groupBy("_home.lat", "_home.lon").agg(F.count(F.lit(1)).alias("owners"))
     places = offices.select(*PLACE).distinct().join(home, PLACE, "left").fillna(0, ["owners"])
     levels = _levels(places)
-    found = _on_sphere(queries.select(*PLACE).distinct()).withColumn("node", F.lit(0).cast("long"))
-    for boxes, size in reversed(levels):
-        box = boxes.withColumnsRenamed({"node": "_child", "parent": "node", "lat": "_lat", "lon": "_lon"})
-        near = sum(F.pow(F.greatest(F.col(f"low_{a}") - F.col(a), F.col(a) - F.col(f"high_{a}"), F.lit(0.0)), 2) for a in AXES)
-        far = sum(F.pow(F.greatest(F.col(a) - F.col(f"low_{a}"), F.col(f"high_{a}") - F.col(a)), 2) for a in AXES)
-        place = [c for c in ("_lat", "_lon") if c in box.columns]
-        met = found.select(*PLACE, *AXES, "node").join(F.broadcast(box) if size <= SMALL_LEVEL else box, "node")
-        found = _closest(met.select(*PLACE, *AXES, F.col("_child").alias("node"), "owners", near.alias("near"), far.alias("far"), *place), k)
+    asked = assign_surrogate_key(_on_sphere(queries.select(*PLACE).distinct()).withColumn("_curve", _curve()), "_number", ["_curve", *PLACE])
+    asked = asked.withColumn("block", F.floor(F.col("_number") / BLOCK))
+    found = _places_near(asked, levels, k, BLOCK_BOXES).checkpoint()
+    alone = asked.join(found.select("block").distinct(), "block", "left_anti").withColumn("block", -F.col("_number")).checkpoint()
+    if not alone.isEmpty():
+        found, asked = found.unionByName(_places_near(alone, levels, k)), asked.unionByName(alone, allowMissingColumns=True)
     # of owners at the same place only the first k can be among the nearest
     first = offices.withColumn("_rank", F.row_number().over(Window.partitionBy(*PLACE).orderBy(owner))).where(F.col("_rank") <= k)
     at_place = first.select(F.col("lat").alias("_lat"), F.col("lon").alias("_lon"), owner)
     km = great_circle_km("lat", "lon", "_lat", "_lon")
-    each = found.select(*PLACE, "_lat", "_lon").join(at_place, ["_lat", "_lon"]).groupBy(*PLACE, owner).agg(F.min(km).alias("km"))
-    return each.groupBy(*PLACE).agg(F.slice(F.array_sort(F.collect_list(F.struct("km", owner))), 1, k).alias("nearest"))
+    # rows are dealt by block once; all pairs of a block are compared where they meet
+    near = found.join(at_place, ["_lat", "_lon"]).join(asked.select("block", *PLACE), "block")
+    each = near.groupBy("block", *PLACE, owner).agg(F.min(km).alias("km"))
+    return each.groupBy("block", *PLACE).agg(F.slice(F.array_sort(F.collect_list(F.struct("km", owner))), 1, k).alias("nearest")).drop("block")

@@ -24,8 +24,9 @@ def brute(queries, offices, k):
     return out
 
 
-@pytest.mark.parametrize("owners", [3, 700])
-def test_equals_all_pairs(spark, owners):
+@pytest.mark.parametrize("owners,boxes", [(3, 1024), (700, 1024), (700, 40)])  # with few boxes allowed, some queries go alone
+def test_equals_all_pairs(spark, monkeypatch, owners, boxes):
+    monkeypatch.setattr(nearest, "BLOCK_BOXES", boxes)
     rnd = random.Random(owners)
 
     def place():  # a dense town, both sides of the 180th meridian, the poles, and anywhere
