@@ -190,7 +190,10 @@ SCORECARD_RULES = ["repeated_key", "null_key", "overflow", "too_long", "orphan"]
 
 def row_group(name: str) -> F.Column:
     """A number that rows with equal primary keys share. Rows dealt by it need no other shuffle for checks by key."""
-    return F.xxhash64(*SOURCES[name].primary_key)
+    key, types = SOURCES[name].primary_key, dict(SOURCES[name].columns)
+    if len(key) == 1 and types[key[0]] == "bigint":  # takes less room in a shuffle than a hash
+        return F.coalesce(F.col(key[0]), F.lit(0)).cast("long")
+    return F.xxhash64(*key)
 
 
 def _all_set(columns) -> F.Column:
@@ -204,8 +207,10 @@ def _broken_values(name: str, df: DataFrame, source: DataFrame, parents: dict[st
     """
     found = []
     for (column,) in SOURCES[name].unique_keys:
-        values = df.where(F.col(column).isNotNull()).select("_group", F.lit(f"unique {column}").alias("rule"), F.col(column).cast("string").alias("value"))
-        found.append(values.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("value"))).where("_n > 1").drop("_n"))
+        values = df.select("_group", F.lit(f"unique {column}").alias("rule"), F.col(column).cast("string").alias("value"))
+        # nulls are spread and not counted; a filter on them would reach the table's scan, which the rows' own shuffle could not share then
+        same = Window.partitionBy("value", F.when(F.col("value").isNull(), F.col("_group")))
+        found.append(values.withColumn("_n", F.count("value").over(same)).where("_n > 1").drop("_n"))
     references = [r for r in REFERENCES if r.child_table == name]
     for parent, pk in sorted({(r.parent_table, r.parent_column) for r in references}):
         columns = [r.child_column for r in references if (r.parent_table, r.parent_column) == (parent, pk)]

@@ -64,9 +64,10 @@ def _tiebreak(df: DataFrame, first: list[str]) -> list[str]:
     return first + [c for c in df.columns if c not in first and not c.startswith("_")]
 
 
-def company_attributes(rows: DataFrame) -> DataFrame:
-    """Cleaned company attributes of office rows, keeping office_id (and ``_row`` for ordering)."""
+def company_attributes(rows: DataFrame, *keep: str) -> DataFrame:
+    """Cleaned company attributes of office rows, keeping office_id and the columns ``keep`` (and ``_row`` for ordering)."""
     return rows.select(
+        *keep,
         "office_id",
         F.col("object_id").alias("nk_company_id"),
         text.entity_type("object_id").alias("entity_type"),
@@ -81,23 +82,21 @@ def company_attributes(rows: DataFrame) -> DataFrame:
 
 def build_dim_company(company: DataFrame, run_time=None) -> DataFrame:
     """One cleaned row per distinct office row, keyed by office_id order."""
-    cleaned = company_attributes(company.distinct())
-    keyed = keys.assign_surrogate_key(cleaned, "sk_company_id", ["office_id", "nk_company_id", "_row"])
-    return _stamp(keyed, run_time).select(DIM_COMPANY_COLUMNS)
+    keyed = keys.assign_surrogate_key(company.distinct(), "sk_company_id", _tiebreak(company, ["office_id", "object_id"]))
+    return _stamp(company_attributes(keyed, "sk_company_id"), run_time).select(DIM_COMPANY_COLUMNS)
 
 
 def build_dim_people(people: DataFrame, run_time=None) -> DataFrame:
     """One row per distinct person row, keyed by (people_id, object_id) order."""
-    rows = people.distinct()
-    cleaned = rows.select(
+    keyed = keys.assign_surrogate_key(people.distinct(), "sk_people_id", _tiebreak(people, ["people_id", "object_id"]))
+    cleaned = keyed.select(
+        "sk_people_id",
         "people_id",
         F.col("object_id").alias("nk_people_id"),
         text.concat_present(" ", text.clean_name("first_name"), text.clean_name("last_name")).alias("full_name"),
         text.lower_trim("affiliation_name").alias("affiliation_name"),
-        F.struct(*[F.col(c) for c in people.columns if c not in ("people_id", "object_id")]).alias("_row"),
     )
-    keyed = keys.assign_surrogate_key(cleaned, "sk_people_id", ["people_id", "nk_people_id", "_row"])
-    return _stamp(keyed, run_time).select(DIM_PEOPLE_COLUMNS)
+    return _stamp(cleaned, run_time).select(DIM_PEOPLE_COLUMNS)
 
 
 def build_dim_funds(funds: DataFrame, run_time=None) -> DataFrame:
