@@ -13,11 +13,12 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.recommendation import ALS
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.keys import assign_surrogate_key
 from starloom.operators.ordered import ordered_running
+from starloom.operators.products import greatest_products
 from starloom.plans.analytics import exited_companies
 from starloom.sources.readers import read_table_files
 
@@ -182,9 +183,10 @@ def build_investor_recommendations(investments: DataFrame, k: int = 10, rank: in
     """Top-k companies per investor that it has not backed, from implicit-feedback ALS.
 
     Investor-company strengths are investment counts. Ids are numbered with
-    the distributed dense key assignment (no label list on the driver). Each
-    investor gets at least k plus its portfolio size candidates, so after
-    removing backed companies k remain whenever enough companies exist.
+    the distributed dense key assignment (no label list on the driver). Groups
+    of companies that cannot be among an investor's best are not compared with
+    it. Each investor gets k companies whenever so many exist that it has not
+    backed.
     """
     pairs = investments.where(F.col("investor_object_id").isNotNull() & F.col("funded_object_id").isNotNull()) \
         .groupBy("investor_object_id", "funded_object_id").agg(F.count(F.lit(1)).cast("float").alias("strength"))
@@ -195,24 +197,9 @@ def build_investor_recommendations(investments: DataFrame, k: int = 10, rank: in
     als = ALS(userCol="u", itemCol="i", ratingCol="strength", implicitPrefs=True, rank=rank, maxIter=max_iter,
               regParam=0.05, alpha=10.0, seed=seed, coldStartStrategy="drop", nonnegative=True)
     model = als.fit(data)
-    # Investors are tiered by portfolio size (power-of-two bounds); each tier asks for k plus
-    # its bound, so removing backed companies still leaves k, and no investor over-fetches by
-    # the largest portfolio. Tiers number log2 of the largest portfolio.
-    tiers = data.groupBy("u").agg(F.count(F.lit(1)).alias("n")).select(
-        "u", F.ceil(F.log2(F.greatest(F.col("n"), F.lit(1)))).cast("int").alias("tier"))
-    tier_ids = sorted(r["tier"] for r in tiers.select("tier").distinct().collect())
-    parts = []
-    for t in tier_ids:
-        users = tiers.where(F.col("tier") == t).select(F.col("u").alias(als.getUserCol()))
-        parts.append(model.recommendForUserSubset(users, k + (1 << t)))
-    recs = parts[0]
-    for p in parts[1:]:
-        recs = recs.unionByName(p)
-    recs = recs.select("u", F.posexplode("recommendations").alias("pos", "r")) \
-        .select("u", "pos", F.col("r.i").alias("i"), F.col("r.rating").alias("score"))
-    fresh = recs.join(data.select("u", "i"), ["u", "i"], "left_anti")
-    w = Window.partitionBy("u").orderBy(F.col("score").desc(), F.col("i"))
-    top = fresh.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    users, items = (f.select(F.col("id").alias(n), F.col("features").alias("factors")) for f, n in ((model.userFactors, "user"), (model.itemFactors, "item")))
+    known = data.select(F.col("u").alias("user"), F.col("i").alias("item"))
+    top = greatest_products(users, items, known, k, seed).withColumnsRenamed({"user": "u", "item": "i"})
     return top.join(inv_ids, "u").join(co_ids, "i").select(
         "investor_object_id", F.col("funded_object_id").alias("company_object_id"), F.col("rank").cast("int"), "score"
     )
