@@ -19,19 +19,22 @@ from starloom.session import checkpoint_root
 _POS_BITS = 33  # monotonically_increasing_id keeps the in-partition row number in the low 33 bits
 
 
-def range_slices(df: DataFrame, order_by: list, num_partitions: int | None = None) -> DataFrame:
+def range_slices(df: DataFrame, order_by: list, num_partitions: int | None = None, distinct: bool = False) -> DataFrame:
     """Range-partition and sort ``df`` by ``order_by`` and fix the result with a reliable checkpoint.
 
     Adds ``_sk_part`` (the slice number, slices in order) and ``_sk_pos``
     (``monotonically_increasing_id``, increasing within a slice). Hot values of
     a leading order column spread over consecutive slices instead of one task.
+    With ``distinct``, repeated rows count once; as they meet in a slice, this
+    takes no shuffle of its own.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(c) if isinstance(c, str) else c for c in order_by]
+    ranged = df.repartitionByRange(n, *order)
     return (
-        df.repartitionByRange(n, *order)
+        (ranged.distinct() if distinct else ranged)
         .sortWithinPartitions(*order)
         .withColumn("_sk_part", F.spark_partition_id())
         .withColumn("_sk_pos", F.monotonically_increasing_id())
@@ -44,14 +47,16 @@ def assign_surrogate_key(
     key_name: str,
     order_by: list,
     num_partitions: int | None = None,
+    distinct: bool = False,
 ) -> DataFrame:
     """Add ``key_name`` numbering rows 1..N by ``order_by`` (ascending, NULLs first).
 
     ``order_by`` must be a total order for the keys to be repeatable; callers add
-    tie-breaking columns where the natural order has ties. The result is
-    range-partitioned and sorted by the order.
+    tie-breaking columns where the natural order has ties. With ``distinct``,
+    repeated rows are numbered once. The result is range-partitioned and sorted
+    by the order.
     """
-    ranged = range_slices(df, order_by, num_partitions)
+    ranged = range_slices(df, order_by, num_partitions, distinct)
     counts = ranged.groupBy("_sk_part").agg(F.count(F.lit(1)).alias("_sk_rows"))
     # One row per range partition: a single-partition window over it is bounded by n.
     offsets = counts.select(

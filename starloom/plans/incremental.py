@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import dim_date
@@ -64,9 +64,12 @@ STAR_SOURCES = ["company", "people", "funds", "funding_rounds", "relationships",
 
 def not_staged(arrivals: DataFrame, staged: DataFrame, primary_key: tuple[str, ...]) -> DataFrame:
     """Distinct arrivals whose primary key is not staged yet, so that a batch can be applied again."""
-    known = staged.select(*[F.col(c).alias(f"_{c}") for c in primary_key])
-    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in primary_key]
-    return arrivals.select(staged.columns).distinct().join(known, same, "left_anti")
+    rows = arrivals.select(*staged.columns, F.lit(False).alias("_staged"))
+    known = staged.select(*primary_key, F.lit(True).alias("_staged"))
+    # dealt by their keys once, for both the repeats and the look-up
+    both = rows.unionByName(known, allowMissingColumns=True).repartition(*primary_key).distinct()
+    found = F.max("_staged").over(Window.partitionBy(*primary_key))
+    return both.withColumn("_staged", found).where(~F.col("_staged")).drop("_staged")
 
 
 def naming_new(rows: DataFrame, roles: list[Role], new_dims: dict[str, DataFrame]) -> DataFrame:

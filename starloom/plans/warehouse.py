@@ -82,13 +82,13 @@ def company_attributes(rows: DataFrame, *keep: str) -> DataFrame:
 
 def build_dim_company(company: DataFrame, run_time=None) -> DataFrame:
     """One cleaned row per distinct office row, keyed by office_id order."""
-    keyed = keys.assign_surrogate_key(company.distinct(), "sk_company_id", _tiebreak(company, ["office_id", "object_id"]))
+    keyed = keys.assign_surrogate_key(company, "sk_company_id", _tiebreak(company, ["office_id", "object_id"]), distinct=True)
     return _stamp(company_attributes(keyed, "sk_company_id"), run_time).select(DIM_COMPANY_COLUMNS)
 
 
 def build_dim_people(people: DataFrame, run_time=None) -> DataFrame:
     """One row per distinct person row, keyed by (people_id, object_id) order."""
-    keyed = keys.assign_surrogate_key(people.distinct(), "sk_people_id", _tiebreak(people, ["people_id", "object_id"]))
+    keyed = keys.assign_surrogate_key(people, "sk_people_id", _tiebreak(people, ["people_id", "object_id"]), distinct=True)
     cleaned = keyed.select(
         "sk_people_id",
         "people_id",

@@ -48,3 +48,9 @@ def test_ordered_running_matches_window_with_a_hot_key(spark):
             expected[(g, o)] = (i + 1, total, prev)
             prev = o
     assert got == expected
+
+
+def test_repeated_rows_are_numbered_once(spark):
+    rows = spark.createDataFrame([(k % 7, None if k % 3 else "x") for k in range(200)], "a int, b string").repartition(5)
+    keyed = assign_surrogate_key(rows, "sk", ["a", "b"], distinct=True).orderBy("sk").collect()
+    assert [(r["sk"], r["a"], r["b"]) for r in keyed] == [(2 * a + k + 1, a, b) for a in range(7) for k, b in enumerate((None, "x"))]
