@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starloom.plans.refresh import WarehouseStore
@@ -30,27 +30,25 @@ def erase_people(store: WarehouseStore, requests: DataFrame) -> tuple[DataFrame,
     def stored(name: str) -> DataFrame:
         return tables.read_version(current[name])
 
-    def without(name: str, person) -> DataFrame:
-        rows = stored(name).withColumn("_person", person)
-        return rows.join(requests, F.col("_person") == F.col("person_id"), "left_anti").drop("_person")
+    versions, counts = [], []
+
+    def rewrite(name: str, person: Column, erased: DataFrame = requests) -> None:
+        """Writes a table without the rows whose ``person`` is ``erased`` (one column of ids); both kinds are counted on the way."""
+        (key,), rows, seen = erased.columns, stored(name), Observation(f"erase-{name}")
+        flagged = rows.join(erased, person == F.col(key), "left").select(*rows.columns, F.col(key).isNotNull().alias("_erased"))
+        flagged = flagged.observe(seen, F.count(F.lit(1)).alias("rows"), F.count_if("_erased").alias("erased"))
+        versions.append(tables.write_version(name, flagged.where("NOT _erased").drop("_erased")))
+        before, gone = seen.get["rows"], seen.get["erased"]
+        layer, _, table = name.partition("/")
+        counts.append((layer, table, before, gone, before - gone))
 
-    kept = {}
     for source, column in PERSON_COLUMN.items():
-        kept[f"raw/{source}"] = without(f"raw/{source}", F.col(column))
-        kept[f"staging/{source}"] = without(f"staging/{source}", F.col(column))
-        kept[f"quarantine/{source}"] = without(f"quarantine/{source}", F.get_json_object("row_json", f"$.{column}"))
-    people = stored("warehouse/dim_people")
-    erased = people.join(requests, F.col("nk_people_id") == F.col("person_id"), "left_semi").select("sk_people_id")
-    kept["warehouse/dim_people"] = without("warehouse/dim_people", F.col("nk_people_id"))
-    kept["warehouse/bridge_company_people"] = stored("warehouse/bridge_company_people").join(erased, "sk_people_id", "left_anti").select(
-        stored("warehouse/bridge_company_people").columns)
-
-    versions = [tables.write_version(name, rows) for name, rows in kept.items()]
-    counts = []
-    for v in versions:
-        layer, _, table = v["table_name"].partition("/")
-        before, after = stored(v["table_name"]).count(), tables.read_version(v).count()
-        counts.append((layer, table, before, before - after, after))
+        rewrite(f"raw/{source}", F.col(column))
+        rewrite(f"staging/{source}", F.col(column))
+        rewrite(f"quarantine/{source}", F.get_json_object("row_json", f"$.{column}"))
+    rewrite("warehouse/dim_people", F.col("nk_people_id"))
+    keys = stored("warehouse/dim_people").join(requests, F.col("nk_people_id") == F.col("person_id"), "left_semi")
+    rewrite("warehouse/bridge_company_people", F.col("sk_people_id"), keys.select(F.col("sk_people_id").alias("_key")))
     tables.publish(versions, tag="erasure")
     report = rows_frame(store.spark, counts, "layer string, table_name string, rows_before long, erased_rows long, rows_after long")
-    return report, tables.drop_earlier_copies(list(kept))
+    return report, tables.drop_earlier_copies([v["table_name"] for v in versions])

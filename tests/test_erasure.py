@@ -48,3 +48,32 @@ def test_erasure(spark, odd, workdir):
     assert all(r["erased_rows"] == 0 for r in again.collect()) and not left and rows() == after
     _, left = erasure.erase_people(WarehouseStore(spark, workdir), requests)
     assert len(left) == len(TABLES) and all(os.path.isdir(f) for f in left)  # written by another run, so only named
+
+
+def test_counts_come_from_the_rewrite(spark, workdir, monkeypatch):
+    # made-up people: ids that are null, repeated rows, an empty quarantine, and a person asked for twice
+    store = WarehouseStore(spark, workdir)
+    ids = [("p:1",), ("p:1",), ("p:2",), (None,), (None,)]
+    for layer in ("raw", "staging"):
+        store.tables.replace(f"{layer}/people", spark.createDataFrame(ids, "object_id string"))
+        store.tables.replace(f"{layer}/relationships", spark.createDataFrame(ids[1:], "person_object_id string"))
+    store.tables.replace("quarantine/people", spark.createDataFrame([('{"object_id":"p:1"}',), ("{}",), (None,)], "row_json string"))
+    store.tables.replace("quarantine/relationships", spark.createDataFrame([], "row_json string"))
+    store.tables.replace("warehouse/dim_people", spark.createDataFrame([(1, "p:1"), (2, "p:1"), (3, "p:2"), (4, None)], "sk_people_id long, nk_people_id string"))
+    store.tables.replace("warehouse/bridge_company_people", spark.createDataFrame([(1, 1), (2, 1), (3, 3), (4, 4), (5, 2)], "sk_company_people_id long, sk_people_id long"))
+    reads, read_version = Counter(), store.tables.read_version
+
+    def counting(version):
+        reads[version["table_name"]] += 1
+        return read_version(version)
+
+    monkeypatch.setattr(store.tables, "read_version", counting)
+    report, _ = erasure.erase_people(store, spark.createDataFrame([("p:1",), ("p:1",), (None,), ("p:9",)], "person_id string"))
+    assert reads == Counter(TABLES) + Counter(["warehouse/dim_people"])  # once more for the keys that the bridge holds
+    monkeypatch.undo()
+    assert {f"{r['layer']}/{r['table_name']}": tuple(r)[2:] for r in report.collect()} == {
+        "raw/people": (5, 2, 3), "staging/people": (5, 2, 3), "quarantine/people": (3, 1, 2),
+        "raw/relationships": (4, 1, 3), "staging/relationships": (4, 1, 3), "quarantine/relationships": (0, 0, 0),
+        "warehouse/dim_people": (4, 2, 2), "warehouse/bridge_company_people": (5, 3, 2)}
+    assert sorted(map(tuple, store.read("warehouse", "bridge_company_people").collect())) == [(3, 3), (4, 4)]
+    assert store.read("raw", "people").columns == ["object_id"] and store.read("raw", "people").count() == 3
