@@ -20,11 +20,10 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import dim_date
-from starloom.operators.keys import assign_surrogate_key
 from starloom.plans import warehouse as wh
 from starloom.plans.refresh import DEPENDENT_TABLES, DIMENSIONS, WarehouseStore, _run_wave
 from starloom.session import checkpoint_root, run_time as default_run_time
@@ -118,17 +117,17 @@ def incremental_refresh(
     old = {n: layer.read_version(current[f"staging/{n}"]) for n in STAR_SOURCES}
     versions: dict[str, dict] = {}
 
-    def append(name: str, rows: DataFrame) -> DataFrame:
-        """Adds rows to a table of the layer and returns them as written."""
-        version = layer.append_version(current[name], rows)
-        written = layer.read_version({**version, "parts": None})
-        if not written.isEmpty():
+    def append(name: str, rows: DataFrame) -> tuple[DataFrame, int]:
+        """Adds rows to a table of the layer; returns them as written, and how many they are."""
+        written = Observation(f"append-{name}")
+        version = layer.append_version(current[name], rows.observe(written, F.count(F.lit(1)).alias("rows")))
+        if written.get["rows"]:
             versions[name] = version
-        return written
+        return layer.read_version({**version, "parts": None}), written.get["rows"]
 
     def stage(name: str) -> DataFrame:
         with store.audit.step("staging", "load", SOURCES[name].source_label, name):
-            return append(f"staging/{name}", not_staged(arrivals[name], old[name], SOURCES[name].primary_key))
+            return append(f"staging/{name}", not_staged(arrivals[name], old[name], SOURCES[name].primary_key))[0]
 
     arrived = [n for n in STAR_SOURCES if n in arrivals]
     new = {n: old[n].limit(0) for n in STAR_SOURCES} | _run_wave(stage, arrived, threads)
@@ -136,60 +135,62 @@ def incremental_refresh(
     def existing(name: str) -> DataFrame:
         return layer.read_version(current[f"warehouse/{name}"])
 
-    def last_key(name: str, key: str) -> int:
-        return existing(name).agg(F.max(key)).first()[0] or 0
+    def size(name: str, key: str) -> tuple[int, int]:
+        """The number of rows and the greatest key of an existing table."""
+        rows, last = existing(name).agg(F.count(F.lit(1)), F.max(key)).first()
+        return rows, last or 0
+
+    report: dict[str, tuple] = {}
 
     def extend_dimension(name: str) -> tuple[int, DataFrame]:
         """The former maximum key and the new rows."""
         source, key, _, build = DIMENSION_SOURCES[name]
-        last = last_key(name, key)
+        before, last = size(name, key)
         with store.audit.step("warehouse", "transform", "staging", name):
             rows = build(new[source], run_time)
         with store.audit.step("warehouse", "load", "staging_db", name):
-            return last, append(f"warehouse/{name}", rows.withColumn(key, F.col(key) + last))
+            new_rows, added = append(f"warehouse/{name}", rows.withColumn(key, F.col(key) + last))
+        report[name] = (name, before, 0, added, before + added)
+        return last, new_rows
 
     extended = _run_wave(extend_dimension, DIMENSIONS, threads)
     last_keys, new_dims = {n: last for n, (last, _) in extended.items()}, {n: rows for n, (_, rows) in extended.items()}
     dims = {n: existing(n).unionByName(new_dims[n]) for n in DIMENSIONS}
     rounds = old["funding_rounds"].unionByName(new["funding_rounds"])
 
-    def build(name: str, rows: DataFrame) -> DataFrame:
+    def build(name: str, rows: DataFrame, part: Column) -> DataFrame:
         if name == "bridge_company_people":
-            return wh.build_bridge_company_people(rows, dims["dim_company"], dims["dim_people"], calendar, run_time)
+            return wh.build_bridge_company_people(rows, dims["dim_company"], dims["dim_people"], calendar, run_time, part=part)
         if name == "fct_investments":
-            return wh.build_fct_investments(rows, rounds, dims["dim_company"], dims["dim_funds"], calendar, run_time)
+            return wh.build_fct_investments(rows, rounds, dims["dim_company"], dims["dim_funds"], calendar, run_time, part)
         if name == "fct_ipos":
-            return wh.build_fct_ipos(rows, dims["dim_company"], run_time)
-        return wh.build_fct_acquisition(rows, dims["dim_company"], run_time)
+            return wh.build_fct_ipos(rows, dims["dim_company"], run_time, part)
+        return wh.build_fct_acquisition(rows, dims["dim_company"], run_time, part)
 
-    def extend_dependent(name: str) -> int:
-        """Adds rows and fills in late rounds; returns how many existing rows changed."""
+    def extend_dependent(name: str) -> None:
+        """Adds rows and fills in late rounds."""
         source, key, roles = DEPENDENT_SOURCES[name]
+        before, last = size(name, key)
         with store.audit.step("warehouse", "transform", "staging", name):
+            old_rows = naming_new(old[source], roles, new_dims).withColumn("_arrived", F.lit(False))
             names_new = reduce(or_, [F.col(r.key) > last_keys[r.dimension] for r in roles])
-            from_old = build(name, naming_new(old[source], roles, new_dims)).where(names_new)
-            rows = build(name, new[source]).withColumn("_late", F.lit(0)).unionByName(from_old.withColumn("_late", F.lit(1)))
-            numbered = assign_surrogate_key(rows.withColumnRenamed(key, "_key"), key, ["_late", "_key"])
-            last = last_key(name, key)
-            rows = numbered.withColumn(key, F.col(key) + last).select(existing(name).columns)
+            # one look-up for both: every match of arrived rows is new, but only those of old rows that name a new dimension row
+            part = F.when(F.col("_arrived"), 0).when(names_new, 1)
+            rows = build(name, new[source].withColumn("_arrived", F.lit(True)).unionByName(old_rows), part)
+            rows = rows.withColumn(key, F.col(key) + last).select(existing(name).columns)
         with store.audit.step("warehouse", "load", "staging_db", name):
-            changed, table = 0, f"warehouse/{name}"
+            changed, repeats, table = 0, 0, f"warehouse/{name}"
             if name == "fct_investments":
                 late = late_rounds(existing(name), old[source], wh.round_attributes(new["funding_rounds"], calendar)).checkpoint()
-                changed = late.count()
+                changed, facts = late.agg(F.count(F.lit(1)), F.count_distinct("sk_investment_id")).first()
+                repeats = changed - facts  # of facts whose round has arrived more than once
                 if changed:
                     current[table] = versions[table] = layer.upsert_version(current[table], late, "dd_investment_id", with_rounds(run_time))
-            append(table, rows)
-        return changed
-
-    before = {n: existing(n) for n in DIMENSIONS + DEPENDENT_TABLES}
-    changed = _run_wave(extend_dependent, DEPENDENT_TABLES, threads)
-    report = []
-    for name, rows in before.items():
-        n_before, after = rows.count(), versions.get(f"warehouse/{name}")
-        n_after = layer.read_version(after).count() if after else n_before
-        report.append((name, n_before, changed.get(name, 0), n_after - n_before, n_after))
+            added = append(table, rows)[1] + repeats
+        report[name] = (name, before, changed, added, before + added)
+
+    _run_wave(extend_dependent, DEPENDENT_TABLES, threads)
     if versions:
         layer.publish(list(versions.values()), tag="incremental-refresh")
     store.audit.flush()
-    return rows_frame(spark, report, "table_name string, existing_rows bigint, changed_rows bigint, added_rows bigint, row_count bigint")
+    return rows_frame(spark, [report[n] for n in DIMENSIONS + DEPENDENT_TABLES], "table_name string, existing_rows bigint, changed_rows bigint, added_rows bigint, row_count bigint")

@@ -4,13 +4,17 @@ Builders take source DataFrames (and the keyed dimensions they look up) and
 return keyed tables; they do no I/O. Every table gets a dense surrogate key
 1..N over a stated total order and the run time as ``created_at`` and
 ``updated_at``.
+
+Builders that look up dimensions take ``part``, a number made from source columns
+and dimension keys. Rows are numbered part by part, and those without a part are
+left out, so that a table can be extended by just the rows it lacks.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions import text
@@ -64,6 +68,13 @@ def _tiebreak(df: DataFrame, first: list[str]) -> list[str]:
     return first + [c for c in df.columns if c not in first and not c.startswith("_")]
 
 
+def _in_parts(rows: DataFrame, part: Column | None) -> tuple[DataFrame, list[str]]:
+    """``rows`` without those whose ``part`` is null, and the columns that put one part after the other."""
+    if part is None:
+        return rows, []
+    return rows.withColumn("_part", part).where(F.col("_part").isNotNull()), ["_part"]
+
+
 def company_attributes(rows: DataFrame, *keep: str) -> DataFrame:
     """Cleaned company attributes of office rows, keeping office_id and the columns ``keep`` (and ``_row`` for ordering)."""
     return rows.select(
@@ -122,6 +133,7 @@ def build_bridge_company_people(
     calendar: DataFrame | None,
     run_time=None,
     finished_only: bool = True,
+    part: Column | None = None,
 ) -> DataFrame:
     """Roles linking people to organisations, with both dimension keys.
 
@@ -132,7 +144,9 @@ def build_bridge_company_people(
     rows = relationships.distinct()
     joined = lookup_surrogate(rows, dim_company, "relationship_object_id", "nk_company_id", "sk_company_id")
     joined = lookup_surrogate(joined, dim_people, "person_object_id", "nk_people_id", "sk_people_id")
+    joined, parts = _in_parts(joined, part)
     shaped = joined.select(
+        *parts,
         "relationship_id",
         "sk_company_id",
         "sk_people_id",
@@ -145,7 +159,7 @@ def build_bridge_company_people(
     if finished_only:
         shaped = require_calendar(shaped, calendar, ["relationship_start_at", "relationship_end_at"])
     keyed = keys.assign_surrogate_key(
-        shaped, "sk_company_people_id", ["relationship_id", "sk_people_id", "sk_company_id", "_row"]
+        shaped, "sk_company_people_id", [*parts, "relationship_id", "sk_people_id", "sk_company_id", "_row"]
     )
     return _stamp(keyed, run_time).select(BRIDGE_COLUMNS)
 
@@ -177,6 +191,7 @@ def build_fct_investments(
     dim_funds: DataFrame,
     calendar: DataFrame,
     run_time=None,
+    part: Column | None = None,
 ) -> DataFrame:
     """One row per investment and matching fund of its investor, with the round's attributes.
 
@@ -184,23 +199,26 @@ def build_fct_investments(
     other investments keep their row with NULL round attributes. Round amounts
     are copied, not converted, and repeat on every investor's row.
     """
-    inv = investments.select("investment_id", "funding_round_id", "funded_object_id", "investor_object_id")
-    inv = lookup_surrogate(inv, dim_company, "funded_object_id", "nk_company_id", "sk_company_id")
+    inv = lookup_surrogate(investments, dim_company, "funded_object_id", "nk_company_id", "sk_company_id")
     inv = lookup_surrogate(inv, dim_funds, "investor_object_id", "nk_fund_id", "sk_fund_id")
+    inv, parts = _in_parts(inv, part)
+    inv = inv.select(*parts, "investment_id", "funding_round_id", "funded_object_id", "investor_object_id", "sk_company_id", "sk_fund_id")
     enriched = enrich_left(inv, round_attributes(funding_rounds, calendar), "funding_round_id", ROUND_ATTRIBUTES)
     shaped = enriched.withColumn("dd_investment_id", F.col("investment_id").cast("long"))
     keyed = keys.assign_surrogate_key(
         shaped, "sk_investment_id",
-        ["investment_id", "sk_fund_id", "sk_company_id", "funding_round_id", "funded_object_id",
+        [*parts, "investment_id", "sk_fund_id", "sk_company_id", "funding_round_id", "funded_object_id",
          "investor_object_id", *ROUND_ATTRIBUTES],
     )
     return _stamp(keyed, run_time).select(FCT_INVESTMENTS_COLUMNS)
 
 
-def build_fct_ipos(ipos: DataFrame, dim_company: DataFrame, run_time=None) -> DataFrame:
+def build_fct_ipos(ipos: DataFrame, dim_company: DataFrame, run_time=None, part: Column | None = None) -> DataFrame:
     """One row per offering and matching company; amounts in US dollars, cleaned symbol."""
     joined = lookup_surrogate(ipos, dim_company, "object_id", "nk_company_id", "sk_company_id")
+    joined, parts = _in_parts(joined, part)
     shaped = joined.select(
+        *parts,
         "ipo_id",
         F.trim(F.col("ipo_id")).try_cast("int").alias("dd_ipo_id"),
         "sk_company_id",
@@ -211,11 +229,11 @@ def build_fct_ipos(ipos: DataFrame, dim_company: DataFrame, run_time=None) -> Da
         text.lower_trim("source_description").alias("ipo_description"),
         F.struct(*[F.col(c) for c in ipos.columns if c != "ipo_id"]).alias("_row"),
     )
-    keyed = keys.assign_surrogate_key(shaped, "sk_ipo_id", ["ipo_id", "sk_company_id", "_row"])
+    keyed = keys.assign_surrogate_key(shaped, "sk_ipo_id", [*parts, "ipo_id", "sk_company_id", "_row"])
     return _stamp(keyed, run_time).select(FCT_IPOS_COLUMNS)
 
 
-def build_fct_acquisition(acquisition: DataFrame, dim_company: DataFrame, run_time=None) -> DataFrame:
+def build_fct_acquisition(acquisition: DataFrame, dim_company: DataFrame, run_time=None, part: Column | None = None) -> DataFrame:
     """One row per acquisition and pair of matching companies (acquirer, acquired)."""
     joined = lookup_roles(
         acquisition,
@@ -224,7 +242,9 @@ def build_fct_acquisition(acquisition: DataFrame, dim_company: DataFrame, run_ti
         "nk_company_id",
         "sk_company_id",
     )
+    joined, parts = _in_parts(joined, part)
     shaped = joined.select(
+        *parts,
         "acquisition_id",
         F.col("acquisition_id").cast("long").alias("dd_acquisition_id"),
         "sk_acquiring_company_id",
@@ -236,7 +256,7 @@ def build_fct_acquisition(acquisition: DataFrame, dim_company: DataFrame, run_ti
         F.struct(*[F.col(c) for c in acquisition.columns if c != "acquisition_id"]).alias("_row"),
     )
     keyed = keys.assign_surrogate_key(
-        shaped, "sk_acquisition_id", ["acquisition_id", "sk_acquiring_company_id", "sk_acquired_company_id", "_row"]
+        shaped, "sk_acquisition_id", [*parts, "acquisition_id", "sk_acquiring_company_id", "sk_acquired_company_id", "_row"]
     )
     return _stamp(keyed, run_time).select(FCT_ACQUISITION_COLUMNS)
 

@@ -83,6 +83,41 @@ def test_failed_step_publishes_nothing(spark, workdir, monkeypatch):
     assert [(r.process, r.table_name) for r in failed] == [("transform", "fct_ipos")]
 
 
+def test_tables_are_built_once_and_counted_as_written(spark, workdir, monkeypatch):
+    store = R.WarehouseStore(spark, workdir)
+    R.staging_refresh(spark, R.file_sources(data_dir("sf0.001")), store)
+    staged = {n: store.read("staging", n) for n in I.STAR_SOURCES}
+    late = {"funding_rounds": "true", "company": "office_id % 2 = 0"}
+    store.tables.publish([store.tables.write_version(f"staging/{n}", df.where(f"NOT ({late.get(n, 'false')})")) for n, df in staged.items()])
+    R.warehouse_refresh(spark, store)
+    built = []
+
+    def counting(name, build):
+        return lambda *given, **named: built.append(name) or build(*given, **named)
+
+    for name in I.DEPENDENT_SOURCES:
+        monkeypatch.setattr(wh, f"build_{name}", counting(name, getattr(wh, f"build_{name}")))
+    rounds = staged["funding_rounds"]  # made-up: every round comes twice, with another type
+    staged["funding_rounds"] = rounds.unionByName(rounds.withColumn("funding_round_type", F.lit("again")))
+    report = I.incremental_refresh(spark, store, {n: staged[n] for n in late}).collect()
+    assert sorted(built) == sorted(I.DEPENDENT_SOURCES)
+    assert {r.table_name: r.row_count for r in report} == {n: store.read("warehouse", n).count() for n in KEYS}
+    assert all(r.row_count == r.existing_rows + r.added_rows for r in report)
+    assert [r.changed_rows > 0 for r in report if r.table_name == "fct_investments"] == [True]
+
+
+def test_parts_are_numbered_in_turn(spark):
+    ipos = spark.createDataFrame(
+        [("1", "c:1", True), ("2", "c:2", False), ("3", "c:2", True), ("4", None, True), (None, "c:1", False), ("5", "c:1", False)],
+        "ipo_id string, object_id string, arrived boolean")
+    money = {f"{c}_amount": F.lit(None).cast("decimal(15,2)") for c in ("valuation", "raised")} | {
+        c: F.lit(None).cast("string") for c in ("valuation_currency_code", "raised_currency_code", "stock_symbol", "source_description")}
+    companies = spark.createDataFrame([(1, "c:1"), (2, "c:2"), (3, "c:2")], "sk_company_id long, nk_company_id string")
+    part = F.when(F.col("arrived"), 0).when(F.col("sk_company_id") > 2, 1)
+    rows = wh.build_fct_ipos(ipos.withColumns(money | {"public_at": F.lit(None).cast("date")}), companies, None, part).orderBy("sk_ipo_id")
+    assert [tuple(r)[:3] for r in rows.collect()] == [(1, 1, 1), (2, 3, 2), (3, 3, 3), (4, 2, 3)]
+
+
 def test_upsert_keeps_untouched_buckets(spark, workdir):
     layer = R.WarehouseStore(spark, workdir).tables
 
