nearest_investors: stop holding every pair of place and investor

Symptom: the last step of the search spilled to disk, as each task aggregated a row for every company place and every investor near its block.
Evidence: on ten times the sf0.1 tables with a 2 GB heap, an event log shows 345 MB spilled, all in that stage, and up to 307 MB of execution memory in a task.
Fix: the investors near a block are gathered once per block, and each place of the block measures and sorts them in its own row.
Effect: at 1 GB of input CPU 1841 -> 1605 s, shuffle 4.80 -> 4.80 GB, spill 7.24 -> 0.30 GB, read 0.14 -> 0.14 GB, longest task 55 -> 41 s, peak JVM execution memory of a task 1971 -> 1971 MB; at 6 GB of input CPU 8551 -> 7131 s, shuffle 44.45 -> 44.45 GB, spill 60.85 -> 4.98 GB, read 0.86 -> 0.86 GB, longest task 128 -> 65 s, peak JVM execution memory of a task 3885 -> 2932 MB; with hot keys, at 1 GB of input CPU 1638 -> 1584 s, shuffle 4.57 -> 4.57 GB, spill 7.57 -> 0.46 GB, read 0.14 -> 0.14 GB, longest task 49 -> 33 s, peak JVM execution memory of a task 1935 -> 1927 MB.

@@ -126,8 +126,12 @@ def nearest_owners(queries: DataFrame, offices: DataFrame, owner: str, k: int) -
     # of owners at the same place only the first k can be among the nearest
     first = offices.withColumn("_rank", F.row_number().over(Window.partitionBy(*PLACE).orderBy(owner))).where(F.col("_rank") <= k)
     at_place = first.select(F.col("lat").alias("_lat"), F.col("lon").alias("_lon"), owner)
-    km = great_circle_km("lat", "lon", "_lat", "_lon")
-    # rows are dealt by block once; all pairs of a block are compared where they meet
-    near = found.join(at_place, ["_lat", "_lon"]).join(asked.select("block", *PLACE), "block")
-    each = near.groupBy("block", *PLACE, owner).agg(F.min(km).alias("km"))
-    return each.groupBy("block", *PLACE).agg(F.slice(F.array_sort(F.collect_list(F.struct("km", owner))), 1, k).alias("nearest")).drop("block")
+    # owners are gathered once per block and measured from each of its queries in turn, so no task holds all pairs of both
+    near = found.join(at_place, ["_lat", "_lon"]).repartition("block").groupBy("block", owner).agg(F.collect_list(F.struct("_lat", "_lon")).alias("places"))
+    owners = near.groupBy("block").agg(F.collect_list(F.struct(owner, "places")).alias("owners"))
+
+    def distance(to: Column) -> Column:
+        km = F.transform(to["places"], lambda place: great_circle_km(F.col("lat"), F.col("lon"), place["_lat"], place["_lon"]))
+        return F.struct(F.array_min(km).alias("km"), to[owner].alias(owner))
+
+    return asked.join(owners, "block").select(*PLACE, F.slice(F.sort_array(F.transform("owners", distance)), 1, k).alias("nearest"))

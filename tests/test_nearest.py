@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 
 import pytest
 
@@ -51,3 +52,14 @@ def test_no_offices_or_queries(spark):
     places, offices = spark.createDataFrame([(1.0, 2.0)], "lat double, lon double"), spark.createDataFrame([("f:1", 1.0, 3.0)], "owner string, lat double, lon double")
     assert nearest.nearest_owners(places, offices.limit(0), "owner", 2).count() == 0
     assert nearest.nearest_owners(places.limit(0), offices, "owner", 2).count() == 0
+
+
+def test_pairs_are_not_gathered(spark):
+    places = spark.createDataFrame([(1.0, 2.0), (1.0, 2.0), (1.5, 2.0)], "lat double, lon double")
+    # made-up offices: one owner with two of them, one that comes twice, and a tie
+    offices = spark.createDataFrame([("f:2", 1.0, 3.0), ("f:1", 1.0, 3.0), ("f:1", 1.0, 3.0), ("f:3", 1.0, 2.0), ("f:3", 1.5, 2.0)], "owner string, lat double, lon double")
+    got = nearest.nearest_owners(places, offices, "owner", 2)
+    assert {(r["lat"], r["lon"]): [(round(n["km"], 3), n["owner"]) for n in r["nearest"]] for r in got.collect()} == {
+        (1.0, 2.0): [(0.0, "f:3"), (round(km((1, 2), (1, 3)), 3), "f:1")], (1.5, 2.0): [(0.0, "f:3"), (round(km((1.5, 2), (1, 3)), 3), "f:1")]}
+    # an aggregate by query would hold a row for every query and owner that meet in a task
+    assert not re.search(r"Aggregate \[block#\d+L?, lat#", got._jdf.queryExecution().optimizedPlan().toString())
